@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import math
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.tables import SCHEMAS
+from wardsift import Store
 from wardsift.catalog import plain_sql
 
 
@@ -77,6 +81,23 @@ def settings(spark, changed):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stopped_at(table, write_no=1, *, published):
+    """Expect the block to be stopped at a write of ``table``, just before or after it shows."""
+    publish, writes = Store._publish, count(1)
+
+    def publish_or_stop(store, name, manifest):
+        is_last = name == table and next(writes) == write_no
+        if published or not is_last:
+            publish(store, name, manifest)
+        if is_last:
+            raise RuntimeError("stopped by the test")
+
+    with patch.object(Store, "_publish", publish_or_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def _sort_key(row):
     exact = [(value is not None, value) for value in row if not isinstance(value, float | list)]
     return repr(exact), repr(row)

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardsift.functions.codes import cleaned_code, code_prefix, filled_slots, matches_prefix
-from wardsift.functions.logic import any_of, holds
+from wardsift.functions.codes import code_prefix, filled_slots, loosely_starts_with, matches_prefix
+from wardsift.functions.logic import holds
 from wardsift.functions.records import valid_patient
 from wardsift.layout import (
     CCI,
@@ -75,11 +75,10 @@ def _near_misses(
     records: DataFrame, dataset: Dataset, found: Column, listed: Sequence[str]
 ) -> DataFrame:
     slots = F.posexplode(F.array(*dataset.diagnosis_slots)).alias("pos", "stored_code")
-    resembles = any_of(matches_prefix(cleaned_code("stored_code"), code) for code in listed)
     return (
         records.where(valid_patient() & ~holds(found))
         .select(F.col(dataset.record_id).alias("record_id"), slots)
-        .where(resembles)
+        .where(loosely_starts_with(F.col("stored_code"), listed))
         .groupBy(F.lit(dataset.name).alias("dataset"), "record_id")
         .agg(
             (F.min("pos") + 1).alias("slot_no"),

@@ -37,8 +37,10 @@ def write_csv(
     sets how far a reader can parallelise. The description is written last and marks the delivery
     as complete.
     """
-    rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(folder)
-    description = {"schema": rows.schema.jsonValue(), "arguments": dict(arguments)}
+    # A lone null would make a blank line, which readers skip. Only then is null spelt out.
+    null_text = _unused_text() if len(rows.columns) == 1 else ""
+    rows.write.options(**_DIALECT, nullValue=null_text, maxRecordsPerFile=rows_per_file).csv(folder)
+    description = {"schema": rows.schema.jsonValue(), "null": null_text, "arguments": {**arguments}}
     description |= _control_totals(rows)
     publish_json(rows.sparkSession, f"{folder}/{DESCRIPTION_FILE}", description)
 
@@ -46,9 +48,15 @@ def write_csv(
 def read_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read a delivery back. A malformed record, or a lost, added or altered one, is an error."""
     description = read_json(spark, f"{folder}/{DESCRIPTION_FILE}")
-    # Spark also reads quoted text as null if it equals nullValue, so that must occur nowhere.
     reader = spark.read.options(
-        **_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False, nullValue=uuid4().hex
+        **_DIALECT,
+        multiLine=True,
+        mode="FAILFAST",
+        enforceSchema=False,
+        # Empty fields are null in any case. Left at its default, this would turn "" into null too.
+        nullValue=description["null"] or _unused_text(),
+        # The default, NUL, is dropped where it stands next to a quote. U+FFFF is not a character.
+        charToEscapeQuoteEscaping="\uffff",
     )
     rows = reader.schema(StructType.fromJson(description["schema"])).csv(folder)
     for name, found in _control_totals(rows).items():
@@ -57,6 +65,10 @@ def read_csv(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
+def _unused_text() -> str:
+    return f"null-{uuid4().hex}"
+
+
 def _control_totals(rows: DataFrame) -> dict[str, int]:
     row_hash = F.xxhash64("*").cast("decimal(28,0)")
     row_count, checksum = rows.agg(F.count("*"), F.zeroifnull(F.sum(row_hash))).first()

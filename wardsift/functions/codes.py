@@ -21,8 +21,9 @@ Codes = str | Iterable[str] | None
 DIAGNOSIS_PUNCTUATION = "."
 INTERVENTION_PUNCTUATION = ".-"
 
-# Up to this many comparisons are spelt out, so that Parquet and databases can evaluate them.
-MAX_PUSHED_TERMS = 100
+# Up to this many comparisons are spelt out, so that the source can evaluate them. Twice as many
+# make the generated filter too long for the JVM to compile, and it runs three times slower.
+MAX_PUSHED_TERMS = 50
 
 _WILDCARDS = {"%": ".*", "_": "."}
 
@@ -52,9 +53,11 @@ def stored_intervention(code: Column | str) -> Column:
     return F.translate(code, INTERVENTION_PUNCTUATION, "")
 
 
-def cleaned_code(code: Column | str) -> Column:
-    """A stored code reduced to its ASCII letters and digits, in upper case."""
-    return F.upper(F.regexp_replace(code, "[^A-Za-z0-9]", ""))
+def loosely_starts_with(code: Column, prefixes: Sequence[str]) -> Column:
+    """Whether the ASCII letters and digits of ``code`` start with any prefix, in either case."""
+    noise, kept = "[^A-Z0-9]*+", {"%": ".*", "_": "[A-Z0-9]"}
+    branches = [noise.join(kept.get(char, re.escape(char)) for char in p) for p in prefixes]
+    return code.rlike(rf"(?is)\A{noise}(?:{'|'.join(branches)})") if branches else F.lit(False)
 
 
 def code_prefix(code: Column | str, length: int = 3) -> Column:

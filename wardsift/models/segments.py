@@ -35,7 +35,7 @@ def segment_patients(use: DataFrame, segments: int = 6, seed: int = 0) -> DataFr
     Segments are numbered from the lightest users of care to the heaviest.
     """
     use = materialize(use)
-    if use.isEmpty():
+    if not any(use.agg(*(F.min(name) < F.max(name) for name in MEASURES)).first()):
         return use.withColumn("segment", F.lit(0))
     logged = use.withColumn("logs", array_to_vector(F.array(*map(F.log1p, MEASURES))))
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)

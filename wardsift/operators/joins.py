@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 _LANE = "join_lane"
 _MAX_HOT_KEYS = 1_000
+# Lanes are hashed to partitions, so it takes several per partition to fill them evenly.
+_LANES_PER_PARTITION = 8
 
 
 def attach(
@@ -39,7 +41,7 @@ def attach_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot_share = 1 / min(2 * partitions, _MAX_HOT_KEYS)
     (hot_keys,) = rows.freqItems([key], hot_share).first()
-    lanes = F.when(F.col(key).isin(hot_keys), partitions).otherwise(1)
+    lanes = F.when(F.col(key).isin(hot_keys), _LANES_PER_PARTITION * partitions).otherwise(1)
     spread = rows.withColumn(_LANE, F.pmod(F.hash(spread_by), lanes))
     copies = lookup.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return spread.join(copies, [key, _LANE]).drop(_LANE)

@@ -1,4 +1,9 @@
-"""Finding owners of similar sets with MinHash banding, without comparing all of them."""
+"""Finding owners of similar sets by locality-sensitive hashing, without comparing all of them.
+
+A band shuffles the vocabulary and puts each set in the bucket named by its first few items (a
+bottom-k MinHash). Sets meet only if they share all of these, so a very common item cannot fill a
+bucket alone.
+"""
 
 from __future__ import annotations
 
@@ -10,44 +15,37 @@ from wardsift.sources.scratch import materialize
 
 
 def similar_pairs(
-    sets: DataFrame, min_jaccard: float, bands: int = 32, hashes_per_band: int = 5
+    sets: DataFrame, min_jaccard: float, bands: int = 32, items_per_band: int = 4
 ) -> DataFrame:
     """Pairs ``owner_a < owner_b`` of similar sets, with ``shared`` items and the true ``jaccard``.
 
-    ``sets`` has one row per ``owner``, with ``items`` sorted and distinct. Every pair is verified,
-    and one with similarity ``j`` is missed with probability ``(1 - j^hashes_per_band)^bands``: by
-    default 0.3% at 0.7. Equal sets are searched once, however many owners share them.
+    ``sets`` has one row per ``owner``, with ``items`` sorted and distinct. Equal sets are searched
+    once, however many owners share them, and every pair is verified. Sets with ``s`` of ``u``
+    items in common meet in a band with probability ``C(s, k) / C(u, k)``. With the defaults, a
+    pair of sets of eight or more items with similarity 0.7 is missed at most 0.3% of the time.
     """
-    owners = materialize(sets.withColumn("set_id", F.unhex(F.sha2(F.to_json("items"), 256))))
-    distinct = owners.select("set_id", "items").distinct()
-    signed = distinct.select(
-        "set_id",
-        F.size("items").alias("size"),
-        _item_bits().alias("bits"),
-        _band_hashes(bands, hashes_per_band).alias("buckets"),
+    sets = materialize(sets)
+    distinct = materialize(
+        sets.groupBy("items")
+        .agg(F.min("owner").alias("set_id"), F.count("*").alias("owners"))
+        .withColumns({"size": F.size("items"), "bits": _item_bits()})
+        .withColumn("buckets", _buckets(bands, items_per_band))
     )
-    candidates = _candidates(materialize(signed), min_jaccard)
-
-    shared = F.size(F.array_intersect("items_a", "items_b"))
-    jaccard = shared / (F.size("items_a") + F.size("items_b") - shared)
-    compared = attach(candidates, _side(distinct, "a"), ["set_id_a"])
-    compared = attach(compared, _side(distinct, "b"), ["set_id_b"])
-    similar = compared.where(jaccard >= min_jaccard).select(
-        "set_id_a", "set_id_b", shared.alias("shared"), jaccard.alias("jaccard")
-    )
-    shared_sets = owners.groupBy("set_id", F.size("items").alias("size")).count().where("count > 1")
-    equal = shared_sets.select("set_id", "set_id", "size", F.lit(1.0))
-    return _owner_pairs(similar.union(equal), owners.select("set_id", "owner"))
+    similar = _verified(_candidates(distinct, min_jaccard), distinct, min_jaccard)
+    equal = distinct.where(F.col("owners") > 1).select("set_id", "set_id", "size", F.lit(1.0))
+    set_pairs = materialize(similar.union(equal))
 
+    paired = set_pairs.select(F.explode(F.array("set_id_a", "set_id_b")).alias("set_id"))
+    owners = attach(sets, distinct.join(paired.distinct(), "set_id", "semi"), ["items"])
+    return _owner_pairs(set_pairs, materialize(owners.select("set_id", "owner")))
 
-def _band_hashes(bands: int, hashes_per_band: int) -> Column:
-    def band_hash(band: Column) -> Column:
-        def lowest(seed: int) -> Column:
-            return F.array_min(F.transform("items", lambda item: F.xxhash64(item, band, F.lit(seed))))
 
-        return F.xxhash64(*map(lowest, range(hashes_per_band)))
+def _buckets(bands: int, items_per_band: int) -> Column:
+    def bucket(band: Column) -> Column:
+        shuffled = F.sort_array(F.transform("items", lambda item: F.xxhash64(band, item)))
+        return F.xxhash64(F.slice(shuffled, 1, items_per_band))
 
-    return F.transform(F.sequence(F.lit(1), F.lit(bands)), band_hash)
+    return F.transform(F.sequence(F.lit(1), F.lit(bands)), bucket)
 
 
 def _item_bits() -> Column:
@@ -59,10 +57,13 @@ def _item_bits() -> Column:
     return F.aggregate("items", F.lit(0).cast("bigint"), add)
 
 
-def _candidates(signed: DataFrame, min_jaccard: float) -> DataFrame:
+def _candidates(distinct: DataFrame, min_jaccard: float) -> DataFrame:
     """Sets that share a bucket, unless their sizes or bits already prove them too different."""
-    bucketed = signed.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    left, right = (_side(bucketed, side, keep="bucket") for side in "ab")
+    placed = distinct.select("set_id", "size", "bits", F.explode("buckets").alias("bucket"))
+    shared_buckets = placed.groupBy("bucket").count().where(F.col("count") > 1)
+    in_company = materialize(attach(placed, shared_buckets, ["bucket"], "semi"))
+    left, right = (_side(in_company, side, keep="bucket") for side in "ab")
+
     size_a, size_b = F.col("size_a"), F.col("size_b")
     differing_bits = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
     differing_at_least = F.greatest(differing_bits, F.abs(size_a - size_b))
@@ -75,6 +76,17 @@ def _candidates(signed: DataFrame, min_jaccard: float) -> DataFrame:
     )
 
 
+def _verified(candidates: DataFrame, distinct: DataFrame, min_jaccard: float) -> DataFrame:
+    for side in "ab":
+        items = _side(distinct.select("set_id", "items"), side)
+        candidates = attach(candidates, items, [f"set_id_{side}"])
+    shared = F.size(F.array_intersect("items_a", "items_b"))
+    jaccard = shared / (F.size("items_a") + F.size("items_b") - shared)
+    return candidates.where(jaccard >= min_jaccard).select(
+        "set_id_a", "set_id_b", shared.alias("shared"), jaccard.alias("jaccard")
+    )
+
+
 def _owner_pairs(set_pairs: DataFrame, owners: DataFrame) -> DataFrame:
     halves = attach(_side(owners, "a"), set_pairs, ["set_id_a"])
     pairs = tiled_join(halves, _side(owners, "b"), "set_id_b", spread_by="owner_b")
@@ -88,4 +100,4 @@ def _owner_pairs(set_pairs: DataFrame, owners: DataFrame) -> DataFrame:
 
 
 def _side(rows: DataFrame, side: str, keep: str | None = None) -> DataFrame:
-    return rows.withColumnsRenamed({name: f"{name}_{side}" for name in rows.columns if name != keep})
+    return rows.toDF(*(name if name == keep else f"{name}_{side}" for name in rows.columns))

@@ -147,8 +147,11 @@ class StayExtract(Extract):
         return F.col(self._age_column)
 
     def code_match(self, max_pushed_terms: int = MAX_PUSHED_TERMS) -> Column:
+        terms = sum(len(SLOTS[system]) * len(prefixes) for system, prefixes in self.codes.items())
+        # A source can evaluate a disjunction only as a whole, so both lists take the same form.
+        allowed = terms if terms <= max_pushed_terms else 0
         return any_of(
-            any_slot_starts_with(SLOTS[system], prefixes, max_pushed_terms)
+            any_slot_starts_with(SLOTS[system], prefixes, allowed)
             for system, prefixes in self.codes.items()
         )
 

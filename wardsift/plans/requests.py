@@ -80,10 +80,17 @@ def match_stays(stays: DataFrame, accepted: DataFrame) -> DataFrame:
         separated <= F.col("last_day"),
         _in_age_band(F.col("age_year")),
         (F.size("icd_codes") + F.size("cci_codes") == 0)
-        | _starts_with_any(filled_slots(DIAGNOSIS_SLOTS), F.col("diagnoses"))
-        | _starts_with_any(filled_slots(INTERVENTION_SLOTS), F.col("interventions")),
+        | _starts_with_any(F.col("stored_diagnoses"), F.col("diagnoses"))
+        | _starts_with_any(F.col("stored_interventions"), F.col("interventions")),
     ]
-    pairs = stays.where(valid_patient()).withColumn("month_key", key).join(requests, "month_key")
+    keyed = stays.where(valid_patient()).withColumns(
+        {
+            "month_key": key,
+            "stored_diagnoses": filled_slots(DIAGNOSIS_SLOTS),
+            "stored_interventions": filled_slots(INTERVENTION_SLOTS),
+        }
+    )
+    pairs = keyed.join(requests, "month_key")
     return pairs.where(all_of(conditions)).select("request_id", *stays.columns)
 
 

@@ -10,6 +10,7 @@ from wardsift.functions.records import money_total, valid_patient
 from wardsift.layout import CLAIMS, PATIENT
 from wardsift.operators.joins import attach
 from wardsift.operators.records import distinct_records
+from wardsift.sources.scratch import materialize
 
 _SERVICE = [PATIENT, "serv_dt", "paye_num", "fitm"]
 
@@ -20,17 +21,16 @@ def repeat_billings(claims: DataFrame) -> DataFrame:
     A service is one patient, day, payee and fee item. Reversals are not netted.
     """
     paid = claims.where(valid_patient() & (F.col("expd_amt") > 0)).dropna(subset=_SERVICE)
-    once = paid.select("msp_id", *_SERVICE, "expd_amt").distinct()
-    repeated = (
-        once.groupBy(_SERVICE)
-        .agg(F.min("msp_id").alias("original_msp_id"), F.count("*").alias("billing_count"))
-        .where(F.col("billing_count") > 1)
-    )
-    return (
-        attach(once, repeated, _SERVICE)
-        .where(F.col("msp_id") != F.col("original_msp_id"))
-        .select("msp_id", "original_msp_id", "expd_amt", "billing_count")
+    # Lowest and highest id need no removal of copies, so only the few repeated services get one.
+    repeated = materialize(
+        paid.groupBy(_SERVICE)
+        .agg(F.min("msp_id").alias("original_msp_id"), F.max("msp_id").alias("last_msp_id"))
+        .where(F.col("original_msp_id") < F.col("last_msp_id"))
     )
+    billings = attach(paid, repeated, _SERVICE).select("msp_id", "original_msp_id", "expd_amt")
+    repeats = materialize(billings.where(F.col("msp_id") > F.col("original_msp_id")).distinct())
+    counts = repeats.groupBy("original_msp_id").agg((F.count("*") + 1).alias("billing_count"))
+    return attach(repeats, counts, ["original_msp_id"]).select(*repeats.columns, "billing_count")
 
 
 def payment_lags(claims: DataFrame) -> DataFrame:
