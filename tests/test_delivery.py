@@ -26,7 +26,7 @@ SECRET = b"not a real secret, only a test"
 
 
 def expected_pseudonym(key, secret=SECRET):
-    return hmac.new(secret, str(key).encode(), "sha256").hexdigest()
+    return hmac.new(secret, str(key).encode(), "sha256").digest()[:16].hex()
 
 
 def test_any_value_survives_csv(spark, tmp_path):

@@ -28,7 +28,7 @@ _WITHHELD = {PATIENT, STAYS.record_id, CLAIMS.record_id, "file_year", "clnt_birt
 
 
 def pseudonym(spark: SparkSession, key: Column, secret: bytes) -> Column:
-    """The HMAC-SHA256 (RFC 2104) of a key's text, in hexadecimal.
+    """The HMAC-SHA-256-128 (RFC 2104, RFC 4868) of a key's text, in hexadecimal.
 
     The secret travels as data and not as a literal, which keeps it out of plans and event logs.
     """
@@ -40,7 +40,7 @@ def pseudonym(spark: SparkSession, key: Column, secret: bytes) -> Column:
     pads = small_table(spark, pd.DataFrame({"inner": [inner], "outer": [outer]}))
     pad = pads.select(F.struct("inner", "outer")).scalar()
     digest = F.unhex(F.sha2(F.concat(pad["inner"], key.cast("string").cast("binary")), 256))
-    return F.sha2(F.concat(pad["outer"], digest), 256)
+    return F.sha2(F.concat(pad["outer"], digest), 256).substr(1, 32)
 
 
 def release_extracts(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardsift.functions.records import valid_patient
@@ -32,30 +32,40 @@ def suggest_codes(
     histories = materialize(stay_codes.union(claim_codes).select(PATIENT, *_CODE).distinct())
     population = float(histories.select(PATIENT).distinct().count())
 
-    vocabulary = materialize(histories.groupBy(_CODE).agg(F.count("*").alias("code_patients")))
+    vocabulary = materialize(histories.groupBy(_CODE).agg(_patients("code_patients")))
     hits = prefix_hits(vocabulary, code_lists).union(exact_hits(vocabulary, code_lists))
     listed = materialize(hits.select("list_name", *_CODE).distinct())
-    members = attach(histories, listed, _CODE).select(PATIENT, "list_name").distinct()
-    list_sizes = members.groupBy("list_name").agg(F.count("*").alias("list_patients"))
+    members = materialize(
+        attach(histories, listed, _CODE).groupBy(PATIENT).agg(F.collect_set("list_name").alias("on"))
+    )
+    list_name = F.explode("on").alias("list_name")
+    list_sizes = members.select(list_name).groupBy("list_name").agg(_patients("list_patients"))
 
     # A patient's codes meet the few lists they are on, never each other.
-    shared = (
-        attach(histories, members, [PATIENT])
+    well_formed = histories.where(F.col("code").rlike(r"\A[A-Z0-9]+\z"))
+    shared = materialize(
+        attach(well_formed, members, [PATIENT])
+        .select(list_name, *_CODE)
         .groupBy("list_name", *_CODE)
-        .agg(F.count("*").alias("shared_patients"))
+        .agg(_patients("shared_patients"))
         .where(F.col("shared_patients") >= min_shared_patients)
-        .where(F.col("code").rlike(r"\A[A-Z0-9]+\z"))
-        .join(listed, ["list_name", *_CODE], "anti")
     )
+    unlisted = shared.join(listed, ["list_name", *_CODE], "anti")
+    return _best(unlisted.join(vocabulary, _CODE).join(list_sizes, "list_name"), population, per_system)
+
+
+def _patients(name: str) -> Column:
+    return F.count("*").alias(name)
+
+
+def _best(candidates: DataFrame, population: float, per_system: int) -> DataFrame:
     counts = ["shared_patients", "code_patients", "list_patients"]
     both, with_code, on_list = (F.col(name).cast("double") for name in counts)
     excess = population * both - with_code * on_list
     spread = F.sqrt((with_code * (population - with_code)) * (on_list * (population - on_list)))
     best_first = Window.partitionBy("list_name", "code_system").orderBy(F.desc("similarity"), "code")
     return (
-        shared.join(vocabulary, _CODE)
-        .join(list_sizes, "list_name")
-        .withColumn("similarity", F.try_divide(excess, spread))
+        candidates.withColumn("similarity", F.try_divide(excess, spread))
         .where(F.col("similarity") > 0)
         .withColumn("suggestion_no", F.row_number().over(best_first))
         .where(F.col("suggestion_no") <= per_system)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardsift.functions.dates import DateWindow, date_literal
 from wardsift.models import phenotype, propensity, readmission, resource_weight, segments
+from wardsift.models.logistic import LogisticModel
 from wardsift.plans.definitions import COPD, STUDIED_INTERVENTION
 from wardsift.sources.scratch import materialize
 from wardsift.sources.store import Store
@@ -17,16 +18,16 @@ def readmission_risk_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, retrain: bool = False
 ) -> DataFrame:
     """Score the discharges of 2022 with the stored model, training it first if there is none."""
-    store = Store(spark, output_dir)
+    store, name = Store(spark, output_dir), "readmission_model"
     examples = materialize(readmission.discharge_examples(read_table(spark, data_dir, "stays")))
-    model = readmission.RiskModel.load(store)
+    model = LogisticModel.load(store, name)
     # Both periods end a month before their year does, so that their outcomes are known by then.
     if retrain or not model.is_trained:
         past = examples.where(F.col("separation_date") <= date_literal("2021-11-30"))
-        model = readmission.RiskModel.train(past)
-        model.save(store)
-    scored_period = DateWindow.of("2022-01-01", "2022-11-30")
-    return model.score(examples.where(scored_period.contains("separation_date")))
+        model = readmission.train_risk_model(past)
+        model.save(store, name)
+    recent = examples.where(DateWindow.of("2022-01-01", "2022-11-30").contains("separation_date"))
+    return readmission.score_discharges(recent, model)
 
 
 def resource_weight_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,9 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsift.cohorts.selection import with_case_flag
@@ -18,35 +14,44 @@ from wardsift.functions.codes import code_prefix
 from wardsift.functions.records import valid_patient
 from wardsift.layout import CLAIM_SLOTS, CLAIMS, PATIENT
 from wardsift.models.features import scaled_age
+from wardsift.models.logistic import LogisticModel
 from wardsift.operators.records import distinct_records
 from wardsift.plans.definitions import Disease
-from wardsift.sources.scratch import materialize, new_folder
+from wardsift.sources.scratch import materialize
+
+# A category becomes a predictor if its cases are four standard deviations from what chance gives.
+_MIN_CHI_SQUARE = 16.0
 
 
 def case_probabilities(
-    stays: DataFrame, claims: DataFrame, disease: Disease, folds: int = 3
+    stays: DataFrame, claims: DataFrame, disease: Disease, folds: int = 3, max_categories: int = 20
 ) -> DataFrame:
     """For each patient with a claim, ``is_case`` and its probability given their claims.
 
-    Patients are split into folds by key, and each fold is scored by a model trained on the others,
-    so that nobody's probability has seen their own label.
+    The predictors are age, number of claims and the diagnosis categories that best tell cases
+    from others. Patients are split into folds by key. Each fold is scored with categories chosen
+    and a model trained on the other folds, so nobody's probability has seen their own label.
     """
-    fold = F.pmod(F.xxhash64(PATIENT), F.lit(folds))
-    patients = materialize(with_case_flag(_claim_profiles(claims), stays, disease))
-    hashed = HashingTF(inputCol="categories", outputCol="seen", numFeatures=2**14, binary=True)
-    assembled = VectorAssembler(inputCols=["seen", "age", "log_claims"], outputCol="features")
-    examples = assembled.transform(hashed.transform(patients))
+    fold = F.col("fold")
+    profiles = _claim_profiles(claims).withColumn("fold", F.pmod(F.xxhash64(PATIENT), F.lit(folds)))
+    patients = materialize(with_case_flag(profiles, stays, disease))
+    counts = materialize(_category_counts(patients))
 
     @inheritable_thread_target(claims.sparkSession)
-    def score_fold(held_out: int) -> DataFrame:
-        return _scored(examples.where(fold != held_out), examples.where(fold == held_out))
+    def fold_probability(held_out: int) -> Column:
+        predictors = {"age": F.col("age"), "log_claims": F.col("log_claims")}
+        for category in _telling_categories(counts.where(fold != held_out), max_categories):
+            predictors[f"has {category}"] = F.array_contains("categories", category).cast("int")
+        model = LogisticModel.train(patients.where(fold != held_out), "is_case", predictors)
+        return F.when(fold == held_out, model.probability(predictors))
 
     with ThreadPoolExecutor(folds) as pool:
-        return reduce(DataFrame.unionByName, pool.map(score_fold, range(folds)))
+        probability = F.coalesce(*pool.map(fold_probability, range(folds)))
+    return patients.select(PATIENT, "is_case", probability.alias("case_probability"))
 
 
 def _claim_profiles(claims: DataFrame) -> DataFrame:
-    """Per patient: the diagnosis categories on their claims, their age and their use of care."""
+    """Per patient: the three-character categories on their claims, their age and use of care."""
     age = scaled_age(service_age()).alias("age")
     once = distinct_records(claims.where(valid_patient()), CLAIMS, age, *CLAIM_SLOTS)
     slots = once.select(PATIENT, "age", F.explode(F.array(*CLAIM_SLOTS)).alias("code"))
@@ -57,25 +62,22 @@ def _claim_profiles(claims: DataFrame) -> DataFrame:
     )
 
 
-def _scored(training: DataFrame, held_out: DataFrame) -> DataFrame:
-    probability = F.lit(0.5)
-    if size := training.count():
-        # The lasso picks the few telling categories; its penalty shrinks like the sampling error.
-        lasso = LogisticRegression(
-            family="binomial",
-            regParam=0.15 / size**0.5,
-            elasticNetParam=1.0,
-            standardization=False,
-            maxIter=30,
-        )
-        model = lasso.fit(training.withColumn("label", F.col("is_case").cast("int")))
-        held_out = _without_summary(model, held_out.sparkSession).transform(held_out)
-        probability = vector_to_array(F.col("probability"))[1]
-    return held_out.select(PATIENT, "is_case", probability.alias("case_probability"))
-
-
-def _without_summary(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
-    """A fresh model's summary holds on to the session, which cannot always be sent to tasks."""
-    folder = new_folder(spark, "model")
-    model.save(folder)
-    return LogisticRegressionModel.load(folder)
+def _category_counts(patients: DataFrame) -> DataFrame:
+    """Patients and cases by fold and category. The null category stands for the whole fold."""
+    category = F.explode(F.concat("categories", F.array(F.lit(None))))
+    return (
+        patients.withColumn("category", category)
+        .groupBy("fold", "category")
+        .agg(F.count("*").alias("patients"), F.count_if("is_case").alias("cases"))
+    )
+
+
+def _telling_categories(counts: DataFrame, limit: int) -> list[str]:
+    patients, cases = F.sum("patients"), F.sum("cases")
+    (share,) = counts.where(F.isnull("category")).agg(cases / patients).first()
+    if share in (None, 0, 1):
+        return []
+    chi_square = (cases - share * patients) ** 2 / (share * (1 - share) * patients)
+    scored = counts.groupBy("category").agg(chi_square.alias("chi_square"))
+    telling = scored.where(F.col("chi_square") >= _MIN_CHI_SQUARE)
+    return [row.category for row in telling.orderBy(F.desc("chi_square"), "category").take(limit)]

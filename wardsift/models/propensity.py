@@ -8,11 +8,9 @@ costs one pass, whatever the number of stays.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsift.functions.ages import PLAUSIBLE_AGES
@@ -20,7 +18,8 @@ from wardsift.functions.codes import INTERVENTION_PUNCTUATION, Codes, any_slot_s
 from wardsift.functions.logic import holds
 from wardsift.functions.records import valid_patient
 from wardsift.layout import DIAGNOSIS_SLOTS, INTERVENTION_SLOTS
-from wardsift.models.features import logistic_probability, slot_count
+from wardsift.models.features import slot_count
+from wardsift.models.logistic import LogisticModel
 from wardsift.operators.ordering import with_position
 from wardsift.sources.scratch import materialize
 from wardsift.sources.tables import small_table
@@ -30,41 +29,6 @@ _CELL = ["age_year", "is_female", "diagnoses"]
 _UNITS = np.array([10.0, 1.0, 1.0])
 
 
-@dataclass(frozen=True)
-class PropensityModel:
-    """A logistic model of treatment, and the cell counts it was fitted to."""
-
-    cells: pd.DataFrame
-    intercept: float
-    slopes: np.ndarray
-
-    @classmethod
-    def fit(cls, subjects: DataFrame) -> PropensityModel:
-        """Maximise the log-likelihood minus half the squared slopes, by Newton's method."""
-        treated = F.col("treated")
-        counts = [F.count_if(treated).alias("treated"), F.count_if(~treated).alias("controls")]
-        cells = subjects.groupBy(_CELL).agg(*counts).toPandas()
-        cells = cells.sort_values(_CELL, ignore_index=True)
-        if not (cells["treated"].any() and cells["controls"].any()):
-            return cls(cells, np.inf if cells["treated"].any() else -np.inf, np.zeros(len(_CELL)))
-        design = np.column_stack([np.ones(len(cells)), cells[_CELL].to_numpy() / _UNITS])
-        fitted = _ridge_logistic(design, cells["treated"].to_numpy(), cells["controls"].to_numpy())
-        return cls(cells, float(fitted[0]), fitted[1:] / _UNITS)
-
-    @property
-    def has_both_groups(self) -> bool:
-        """Whether there were treated and untreated stays to tell apart."""
-        return bool(np.isfinite(self.intercept))
-
-    def propensity(self) -> Column:
-        """The probability of treatment of each subject."""
-        return logistic_probability(self.intercept, dict(zip(_CELL, self.slopes.tolist())))
-
-    def cell_propensities(self) -> np.ndarray:
-        """The probability of treatment in each of ``cells``."""
-        return _logistic(self.intercept + self.cells[_CELL].to_numpy(float) @ self.slopes)
-
-
 def treatment_subjects(stays: DataFrame, interventions: Codes) -> DataFrame:
     """Each stay of a valid patient of plausible age, with ``treated`` and the covariates."""
     prefixes = as_codes(interventions, INTERVENTION_PUNCTUATION)
@@ -83,8 +47,8 @@ def inverse_probability_weights(subjects: DataFrame) -> DataFrame:
 
     Both are null if either group is empty.
     """
-    model = PropensityModel.fit(subjects)
-    propensity = F.when(F.lit(model.has_both_groups), model.propensity())
+    model = _fit(_cell_counts(subjects))
+    propensity = F.when(F.lit(model.is_trained), model.probability())
     own_group = F.when(F.col("treated"), propensity).otherwise(1 - propensity)
     weight = F.try_divide(F.lit(1.0), own_group)
     return subjects.select(
@@ -98,8 +62,7 @@ def matched_pairs(subjects: DataFrame, caliper: float = 0.02, seed: int = 0) ->
     The stays of each cell are numbered in a repeatable random order. The plan says which numbers
     of which cells go together, so the pairs come out of one equi-join on a unique key.
     """
-    model = PropensityModel.fit(subjects)
-    plan = small_table(subjects.sparkSession, _match_plan(model, caliper))
+    plan = small_table(subjects.sparkSession, _match_plan(_cell_counts(subjects), caliper))
     lot = F.xxhash64(F.lit(seed), "dad_id")
     numbered = with_position(subjects, [*_CELL, "treated"], [lot, "dad_id"])
 
@@ -120,24 +83,42 @@ def matched_pairs(subjects: DataFrame, caliper: float = 0.02, seed: int = 0) ->
     return pairs.select("dad_id", "propensity", "control_dad_id", "control_propensity")
 
 
-def _match_plan(model: PropensityModel, caliper: float) -> pd.DataFrame:
+def _cell_counts(subjects: DataFrame) -> pd.DataFrame:
+    treated = F.col("treated")
+    counts = [F.count_if(treated).alias("treated"), F.count_if(~treated).alias("controls")]
+    return subjects.groupBy(_CELL).agg(*counts).toPandas().sort_values(_CELL, ignore_index=True)
+
+
+def _fit(cells: pd.DataFrame) -> LogisticModel:
+    """The model that maximises the log-likelihood minus half the sum of the squared slopes.
+
+    If a group is empty there are no slopes to learn, and the probability is simply 0 or 1.
+    """
+    if not (cells["treated"].any() and cells["controls"].any()):
+        return LogisticModel(np.inf if cells["treated"].any() else -np.inf)
+    design = np.column_stack([np.ones(len(cells)), cells[_CELL].to_numpy() / _UNITS])
+    fitted = _ridge_logistic(design, cells["treated"].to_numpy(), cells["controls"].to_numpy())
+    return LogisticModel(float(fitted[0]), dict(zip(_CELL, (fitted[1:] / _UNITS).tolist())))
+
+
+def _match_plan(cells: pd.DataFrame, caliper: float) -> pd.DataFrame:
     """Runs of positions in cells. A treated and a control run with one ``match_no`` are paired.
 
     Stays are matched within their own cell first. The rest, from the highest propensity down,
     take the nearest controls left. Treated stays that find none form a run without a partner.
     """
-    scores = model.cell_propensities()
-    left = {
-        True: model.cells["treated"].to_numpy(int, copy=True),
-        False: model.cells["controls"].to_numpy(int, copy=True),
-    }
+    model = _fit(cells)
+    slopes = [model.slopes.get(name, 0.0) for name in _CELL]
+    scores = _logistic(model.intercept + cells[_CELL].to_numpy(float) @ slopes)
+    left = {True: np.array(cells["treated"], int), False: np.array(cells["controls"], int)}
     runs = []
 
-    def take(cells: dict[bool, int]) -> None:
-        size, match_no = min(left[side][cell] for side, cell in cells.items()), len(runs)
-        for side, cell in cells.items() if size else ():
-            left[side][cell] -= size
-            runs.append((cell, side, match_no, left[side][cell], size))
+    def take(cell_by_side: dict[bool, int]) -> None:
+        size, match_no = min(left[side][cell] for side, cell in cell_by_side.items()), len(runs)
+        if size > 0:
+            for side, cell in cell_by_side.items():
+                left[side][cell] -= size
+                runs.append((cell, side, match_no, left[side][cell], size))
 
     for cell in range(len(scores)):
         take({True: cell, False: cell})
@@ -149,7 +130,7 @@ def _match_plan(model: PropensityModel, caliper: float) -> pd.DataFrame:
 
     columns = ["cell", "treated", "match_no", "first_position", "size"]
     plan = pd.DataFrame(runs, columns=columns, dtype="int64").astype({"treated": bool})
-    described = model.cells[_CELL].astype("int32").assign(propensity=scores)
+    described = cells[_CELL].astype("int32").assign(propensity=scores)
     return plan.join(described, on="cell").drop(columns="cell")
 
 
@@ -158,7 +139,7 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _ridge_logistic(design: np.ndarray, hits: np.ndarray, misses: np.ndarray) -> np.ndarray:
-    """Coefficients for grouped outcomes; the first column is the intercept and has no penalty."""
+    """Newton's method on grouped outcomes. The first column is the intercept, without penalty."""
     penalty = np.diag([0.0] + [1.0] * (design.shape[1] - 1))
 
     def loss(beta: np.ndarray) -> float:

@@ -2,11 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
-import pandas as pd
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +9,11 @@ from wardsift.functions.logic import holds
 from wardsift.functions.records import dated_record
 from wardsift.journeys.around_stays import is_discharge, with_readmission
 from wardsift.layout import STAYS
-from wardsift.models.features import logistic_probability, stay_predictors
+from wardsift.models.features import stay_predictors
+from wardsift.models.logistic import LogisticModel
 from wardsift.operators.records import distinct_records
 from wardsift.operators.temporal import totals_between
 from wardsift.plans.definitions import CARDIAC, COPD
-from wardsift.sources.store import Store
-from wardsift.sources.tables import small_table
-
-MODEL_NAME = "readmission_model"
 
 _NOT_PREDICTORS = ("dad_id", "separation_date", "readmitted")
 
@@ -46,46 +38,12 @@ def discharge_examples(stays: DataFrame) -> DataFrame:
     return with_readmission(with_history, stays).select(*_NOT_PREDICTORS, *predictors, history)
 
 
-@dataclass(frozen=True)
-class RiskModel:
-    """A logistic model of ``readmitted``. Untrained, it gives every discharge a risk of 0.5."""
-
-    intercept: float = 0.0
-    slopes: dict[str, float] = field(default_factory=dict)
-
-    @classmethod
-    def train(cls, examples: DataFrame) -> RiskModel:
-        """Learn from ``discharge_examples``."""
-        if examples.isEmpty():
-            return cls()
-        predictors = [name for name in examples.columns if name not in _NOT_PREDICTORS]
-        labelled = examples.select(
-            array_to_vector(F.array(*predictors)).alias("features"),
-            F.col("readmitted").cast("double").alias("label"),
-        )
-        fitted = LogisticRegression(family="binomial", regParam=0.001).fit(labelled)
-        slopes = dict(zip(predictors, fitted.coefficients.toArray().tolist()))
-        return cls(fitted.intercept, slopes)
-
-    @classmethod
-    def load(cls, store: Store) -> RiskModel:
-        """The model that was saved last; an untrained one if there is none."""
-        if not store.version(MODEL_NAME):
-            return cls()
-        coefficients = store.read(MODEL_NAME).first().asDict()
-        return cls(coefficients.pop("intercept"), coefficients)
-
-    @property
-    def is_trained(self) -> bool:
-        """Whether the model has learnt from any example."""
-        return bool(self.slopes)
+def train_risk_model(examples: DataFrame) -> LogisticModel:
+    """Learn ``readmitted`` from ``discharge_examples``."""
+    predictors = {name: F.col(name) for name in examples.columns if name not in _NOT_PREDICTORS}
+    return LogisticModel.train(examples, "readmitted", predictors)
 
-    def save(self, store: Store) -> None:
-        """Keep the model for later runs, as a table with one row of coefficients."""
-        coefficients = pd.DataFrame([{"intercept": self.intercept, **self.slopes}])
-        store.write(MODEL_NAME, small_table(store.spark, coefficients))
 
-    def score(self, examples: DataFrame) -> DataFrame:
-        """``dad_id``, ``readmitted`` and the ``risk`` of each example."""
-        risk = logistic_probability(self.intercept, self.slopes)
-        return examples.select("dad_id", "readmitted", risk.alias("risk"))
+def score_discharges(examples: DataFrame, model: LogisticModel) -> DataFrame:
+    """``dad_id``, ``readmitted`` and the model's ``risk`` for each example."""
+    return examples.select("dad_id", "readmitted", model.probability().alias("risk"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,9 @@ from wardsift.models.features import stay_predictors
 from wardsift.operators.records import distinct_records
 from wardsift.sources.scratch import materialize
 
-_GROUPS = ("cmg_mcc_label", "cmg_cmg_label", "cmgp_riw_atpcl_label", "cacs_cd_label", "hospital")
+_GROUPS = ["cmg_mcc_label", "cmg_cmg_label", "cmgp_riw_atpcl_label", "cacs_cd_label", "hospital"]
+# Labels are hashed to this many codes, which bounds the model whatever the columns hold.
+_GROUP_CODES = 2**16
 
 # Keeps the weight predicted for a wild record finite and above 0.
 _MAX_LOG_WEIGHT = 30.0
@@ -32,21 +34,16 @@ def predict_weights(stays: DataFrame, learn_before: DateLike) -> DataFrame:
         **stay_predictors(),
         "log_expected_days": F.zeroifnull(F.ln(finite("cmg_expct_stay_days"))),
     }
-    described = stays.where(completed_stay()).withColumns(predictors)
+    groups = {name: F.pmod(F.xxhash64(name), F.lit(_GROUP_CODES)) for name in _GROUPS}
     label = F.ln(finite("grpr_riw"))
     learnt = label.isNotNull() & (F.col("separation_date") < date_literal(learn_before))
-    examples = materialize(
-        distinct_records(
-            described, STAYS, *predictors, *_GROUPS, label.alias("label"), learnt.alias("learnt")
-        )
-    )
+    columns = {**predictors, **groups, "label": label, "learnt": learnt}
+    described = stays.where(completed_stay()).withColumns(columns)
+    examples = materialize(distinct_records(described, STAYS, *columns))
+
     training, others = examples.where("learnt"), examples.where(~F.col("learnt"))
     if size := training.count():
-        stages = [
-            FeatureHasher(inputCols=[*predictors, *_GROUPS], outputCol="features", numFeatures=2**15),
-            LinearRegression(regParam=1 / size, standardization=False, solver="l-bfgs", maxIter=40),
-        ]
-        scored = Pipeline(stages=stages).fit(training).transform(others)
+        scored = _ridge_regression(list(predictors), size).fit(training).transform(others)
     else:
         scored = others.withColumn("prediction", F.lit(0.0))
     bounded = F.greatest(F.least("prediction", F.lit(_MAX_LOG_WEIGHT)), F.lit(-_MAX_LOG_WEIGHT))
@@ -55,3 +52,19 @@ def predict_weights(stays: DataFrame, learn_before: DateLike) -> DataFrame:
         F.when(F.isnull("label"), "imputed").otherwise("test").alias("row_role"),
         F.exp(bounded).alias("predicted_riw"),
     )
+
+
+def _ridge_regression(numbers: list[str], examples: int) -> Pipeline:
+    """An effect per number and per label, each held back by about one example's worth of doubt.
+
+    With up to 4,096 effects Spark solves this exactly in a single pass.
+    """
+    indexed, encoded = ([f"{name}_{step}" for name in _GROUPS] for step in ("index", "vector"))
+    return Pipeline(
+        stages=[
+            StringIndexer(inputCols=_GROUPS, outputCols=indexed, handleInvalid="keep"),
+            OneHotEncoder(inputCols=indexed, outputCols=encoded),
+            VectorAssembler(inputCols=numbers + encoded, outputCol="features"),
+            LinearRegression(regParam=1 / examples, standardization=False),
+        ]
+    )
