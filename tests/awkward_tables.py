@@ -19,7 +19,7 @@ BAD_DIAGNOSES = ["J44.0", "j440", " J45", "*J44", "AJ44", "J4", "", "Ｊ45", "J
 INTERVENTIONS = ["1WZ19HH", "1WY19", "1LZ19HHU7", "1.WZ.19", "1wz19", "3AB20A", "2AA", ""]
 CLAIM_CODES = ["493", "496", "491", "410", "428", "4939", "493.9", "493 ", "49_", "02I", "", None]
 HOSPITALS = ["A", "A", "B", "B", "b", "", None]
-NOTES = [None, "", "NA", " padded ", 'say "hi", ok', "a\nb", "a\r\nb", "end\\", "\\N", "ζολπα 😀", '""']
+NOTES = [None, "", "NA", " padded ", 'a "b", c', "a\nb", "a\r\nb", "end\\", "\\N", "ζολ 😀", '""']
 AMOUNTS = [None, "0.00", "10.00", "10.00", "25.50", "-10.00", "9999999999.99"]
 REALS = [None, 0.0, 0.1, 0.7, 1.25, 3.5, -1.0, float("nan"), float("inf")]
 DATE_TEXTS = ["2021-03-04", " 2020-02-29 ", "2021-03-04T23:40:00-08:00", "2021-03-04 x\ny"]

@@ -19,7 +19,8 @@ from wardsift.models.segments import MEASURES
 VALID = "patient_master_key BETWEEN 1 AND 1999999999"
 COVARIATES = ["decades", "female", "diagnoses"]
 SUBJECTS = f"""
-    SELECT DISTINCT dad_id, age_year / 10 AS decades, (gender IS NOT DISTINCT FROM 'F')::INT AS female,
+    SELECT DISTINCT dad_id, age_year / 10 AS decades,
+        (gender IS NOT DISTINCT FROM 'F')::INT AS female,
         list_count([*COLUMNS('^diag_code_')]) AS diagnoses,
         list_contains([left(c, 5) FOR c IN [*COLUMNS('^interv_code_')]], '1WZ19') AS treated
     FROM stays WHERE {VALID} AND age_year BETWEEN 0 AND 120

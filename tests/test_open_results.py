@@ -45,7 +45,8 @@ def test_estimated_cohort_sizes(request, spark, data):
 def test_rolling_patients_come_from_the_stored_sketches(spark, data_dir):
     exact = f"""
         WITH seen AS (
-            SELECT DISTINCT clm_spec, date_trunc('month', serv_dt)::DATE AS month, patient_master_key
+            SELECT DISTINCT clm_spec, date_trunc('month', serv_dt)::DATE AS month,
+                patient_master_key
             FROM claims WHERE {VALID}
         )
         SELECT clm_spec, reported.month, count(DISTINCT patient_master_key)
@@ -64,7 +65,8 @@ def test_estimated_quantiles_are_close_in_rank(spark, data_dir):
         WHERE {VALID} AND expd_amt IS NOT NULL GROUP BY ALL
     """
     groups = dict(rows_of(run_sql(data_dir, listed)))
-    for fee_item, row_count, *quantiles in reports.approx_spend_quantiles(spark, data_dir).collect():
+    estimated = reports.approx_spend_quantiles(spark, data_dir)
+    for fee_item, row_count, *quantiles in estimated.collect():
         amounts = groups.pop(fee_item)
         assert row_count == len(amounts) and quantiles == sorted(quantiles)
         for fraction, amount in zip([0.5, 0.9, 0.99], quantiles, strict=True):
@@ -109,7 +111,8 @@ def test_similar_patients_against_all_pairs(spark, data_dir):
             FROM stays WHERE {VALID}
         ),
         sized AS (
-            SELECT *, count(*) OVER (PARTITION BY key) AS n FROM held WHERE code <> '' QUALIFY n >= 8
+            SELECT *, count(*) OVER (PARTITION BY key) AS n FROM held
+            WHERE code <> '' QUALIFY n >= 8
         )
         SELECT a.key, b.key, count(*), count(*) / (a.n + b.n - count(*)) AS jaccard
         FROM sized a JOIN sized b ON a.code = b.code AND a.key < b.key

@@ -7,12 +7,13 @@ from itertools import combinations
 
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan, rows_of, settings
 from wardsift.journeys.jobs import patient_timeline
 from wardsift.operators.components import connected_components
-from wardsift.operators.joins import attach, attach_salted, tiled_join
+from wardsift.operators.joins import attach, broadcast_or_salt, tiled_join, with_group_values
 from wardsift.operators.ordering import earlier_rows, with_preceding
 from wardsift.operators.similarity import similar_pairs
 from wardsift.reports.jobs import high_cost_patients
@@ -57,11 +58,23 @@ def test_adaptive_execution_can_split_a_hot_key_against_an_aggregate(spark, as_i
     assert "skew=true" in physical_plan(joined)
 
 
-def test_salting_spreads_a_hot_key(spark, as_if_large, skewed):
+@pytest.mark.parametrize("spread_by", ["id", "key"], ids=["distinct rows", "copies"])
+def test_a_lookup_too_large_to_broadcast_is_salted(spark, as_if_large, skewed, spread_by):
+    rows = skewed.repartition(64, "id")
     lookup = spark.range(40).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
-    joined = attach_salted(skewed, lookup, "key", spread_by="id")
-    assert_same_rows(joined, skewed.join(lookup, "key"))
-    assert largest_share(joined) < 0.25 < 0.5 < largest_share(skewed.join(lookup, "key"))
+    small, salted = (broadcast_or_salt(rows, lookup, ["key"], spread_by, n) for n in (40, 39))
+    assert "Broadcast" in physical_plan(small) and "Broadcast" not in physical_plan(salted)
+    assert_same_rows(salted, rows.join(lookup, "key"))
+    assert largest_share(salted) < 0.25 < 0.5 < largest_share(rows.join(lookup, "key"))
+
+
+def test_group_values_equal_a_window_but_spread_the_group(as_if_large, skewed):
+    alone_or_together = F.when(F.col("id") < 500, -F.col("id")).otherwise(F.col("key"))
+    rows = skewed.withColumn("key", alone_or_together).dropna()
+    found = with_group_values(rows, ["key"], "id", F.sum("id").alias("total"))
+    plain = rows.withColumn("total", F.sum("id").over(Window.partitionBy("key")))
+    assert_same_rows(found.select(plain.columns), plain)
+    assert largest_share(found) < 0.25
 
 
 def test_tiles_spread_the_pairs_of_a_hot_key(as_if_large, skewed):
@@ -86,13 +99,14 @@ def test_ranking_jobs_with_groups_that_span_slices(spark, as_if_large, awkward_d
     assert_matches_sql(job(spark, awkward_dir), job, awkward_dir)
 
 
-def test_components_of_a_long_path_a_star_and_a_cycle(spark):
+@pytest.mark.parametrize("max_broadcast_rows", [100, 10_000])
+def test_components_of_a_long_path_a_star_and_a_cycle(spark, max_broadcast_rows):
     path = [(n, n + 1) for n in range(300)]
     star = [(n, 1_000) for n in range(1_001, 1_200)]
     cycle = [(-1, -2), (-2, -3), (-3, -1), (-2, -1)]
     edges = small_table(spark, pd.DataFrame([*path, *star, *cycle, (5_000, 5_000)]))
     members = {}
-    for node, component in connected_components(edges).collect():
+    for node, component in connected_components(edges, max_broadcast_rows).collect():
         members.setdefault(component, []).append(node)
     expected = [[-3, -2, -1], list(range(301)), list(range(1_000, 1_200))]
     assert sorted(map(sorted, members.values())) == expected

@@ -61,8 +61,10 @@ def test_shuffled_deliveries_and_stops_do_not_change_the_result(deliver, tmp_pat
 
 
 def test_a_late_claim_joins_two_spells_within_one_run(spark, store, tmp_path):
-    for number, day in enumerate(["2021-01-01", "2021-03-02", "2021-04-02", "2021-01-31"]):
-        write_tables(tmp_path, claims=[claim(number, day, expd_amt="1.50"), claim(0, "2021-01-01", expd_amt="1.50")])
+    days = ["2021-01-01", "2021-03-02", "2021-04-02", "2021-01-31"]
+    billed = [claim(number, day, expd_amt="1.50") for number, day in enumerate(days)]
+    for arriving in billed:
+        write_tables(tmp_path, claims=[arriving, billed[0]])
     claims = read_arrivals(spark, f"{tmp_path}/claims.parquet", CLAIM_SCHEMA, bytes_per_batch=1)
     assert rows_of(track_spells(claims, StreamRunner(store))) == [
         (1, date(2021, 1, 1), date(2021, 3, 2), 3, 4.5),

@@ -122,7 +122,8 @@ def test_mistakes_in_a_study_file_name_their_section(tmp_path, right, wrong):
 def test_passwords_come_from_the_environment_and_are_not_shown(tmp_path, monkeypatch):
     path = tmp_path / "study.toml"
     source = '{url = "jdbc:x", schema = "s", view = "v", options = {password = "$TEST_PASSWORD"}}'
-    path.write_text(f'[a]\ndataset = "stays"\nstart = 2021-01-01\nend = 2021-02-01\nsource = {source}')
+    window = "start = 2021-01-01\nend = 2021-02-01"
+    path.write_text(f'[a]\ndataset = "stays"\n{window}\nsource = {source}')
     with pytest.raises(ValueError, match="TEST_PASSWORD"):
         read_study(path)
     # The password is made up for the test.

@@ -52,7 +52,7 @@ def view(database, name, **options):
 
 
 @pytest.mark.parametrize("connections", [1, 4])
-def test_codes_are_exact_although_the_database_ignores_trailing_spaces(spark, database, connections):
+def test_codes_are_exact_although_the_database_pads_text(spark, database, connections):
     source = view(database, "all claims", connections=connections)
     rows = extract_from(spark, source, ClaimExtract(*YEAR, diagnoses=["493", "4'9"]))
     assert values(rows, "msp_id") == [1, 1, 20, 60]

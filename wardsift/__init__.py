@@ -5,6 +5,7 @@ from wardsift.plans.extract import ClaimExtract, StayExtract, extract_claims, ex
 from wardsift.plans.inspection import overview, preview
 from wardsift.plans.study import CatalogTable, NamedExtract, ParquetFiles, extract_from, run_study
 from wardsift.session import build_session
+from wardsift.sources.keyed import KeyedTable
 from wardsift.sources.store import Store
 from wardsift.sources.warehouse import WarehouseView
 
@@ -13,6 +14,7 @@ __all__ = [
     "STAY_PRESET",
     "CatalogTable",
     "ClaimExtract",
+    "KeyedTable",
     "NamedExtract",
     "ParquetFiles",
     "StayExtract",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardsift.functions.logic import bit
 from wardsift.functions.records import valid_patient
 from wardsift.layout import CCI, DIAGNOSIS_SLOTS, ICD9, ICD10, PATIENT
 from wardsift.operators.code_matching import exact_hits, prefix_hits, slot_codes
@@ -17,8 +18,8 @@ def tag_stays(stays: DataFrame, code_lists: DataFrame) -> DataFrame:
         return F.min(F.when(F.col("code_system") == system, F.col("slot_no")))
 
     # With one bit per slot, copies of a stay and overlapping entries fall together in one shuffle.
-    slot_bit = F.col("slot_no") + F.when(F.col("code_system") == CCI, len(DIAGNOSIS_SLOTS)).otherwise(0)
-    slots_hit = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), slot_bit))
+    slots_before = F.when(F.col("code_system") == CCI, len(DIAGNOSIS_SLOTS)).otherwise(0)
+    slots_hit = F.bit_or(bit(slots_before + F.col("slot_no")))
     hits = prefix_hits(slot_codes(stays.where(valid_patient()), [ICD10, CCI], "dad_id"), code_lists)
     return hits.groupBy("dad_id", "list_name").agg(
         first_slot(ICD10).alias("first_diag_slot"),

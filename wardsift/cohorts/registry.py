@@ -37,18 +37,14 @@ def build_registry(
 
     ``index_date`` is the day a patient first qualifies, and ``basis`` says by which rule.
     """
-    stay_codes = slot_codes(stays.where(dated_record(STAYS)), [ICD10], *event_columns(STAYS))
-    claim_codes = slot_codes(claims.where(dated_record(CLAIMS)), [ICD9], *event_columns(CLAIMS))
-    hits = prefix_hits(stay_codes, code_lists).unionByName(exact_hits(claim_codes, code_lists))
-    days = hits.select("list_name", PATIENT, "dataset", "event_date").distinct()
-
     is_stay, day = F.col("dataset") == STAYS.name, F.col("event_date")
     # Claims sort before stays, so the row before a claim is that patient's previous claim day.
     history = Window.partitionBy("list_name", PATIENT).orderBy("dataset", day)
     qualifies = is_stay | (F.datediff(day, F.lag(day).over(history)) <= within_days)
     by_stay = F.min(F.when(is_stay, day)) == F.min(day)
     return (
-        days.withColumn("qualifies", qualifies)
+        _listed_days(stays, claims, code_lists)
+        .withColumn("qualifies", qualifies)
         .where("qualifies")
         .groupBy("list_name", PATIENT)
         .agg(
@@ -58,6 +54,42 @@ def build_registry(
     )
 
 
+def validate_claim_rules(
+    stays: DataFrame, claims: DataFrame, code_lists: DataFrame, min_days: Sequence[int] = (1, 2, 3)
+) -> DataFrame:
+    """How well "claims on at least so many days" finds each list's hospital-diagnosed patients.
+
+    Only patients with a dated stay are judged, since no hospital has seen the others, and only
+    lists with codes for both stays and claims.
+    """
+    system, is_stay = F.col("code_system"), F.col("dataset") == STAYS.name
+    has_both = (F.max(system == ICD10) & F.max(system == ICD9)).alias("has_both")
+    comparable = code_lists.groupBy("list_name").agg(has_both).where("has_both")
+    hospitalised = stays.where(dated_record(STAYS)).select(PATIENT).distinct()
+    evidence = (
+        _listed_days(stays, claims, code_lists.join(comparable, "list_name", "semi"))
+        .groupBy("list_name", PATIENT)
+        .agg(F.max(is_stay).alias("confirmed"), F.count_if(~is_stay).alias("claim_days"))
+        .join(hospitalised, PATIENT)
+        .withColumn("min_claim_days", F.explode(F.lit(list(min_days))))
+    )
+    confirmed, flagged = F.col("confirmed"), F.col("claim_days") >= F.col("min_claim_days")
+    counts = evidence.groupBy("list_name", "min_claim_days").agg(
+        F.count_if(flagged & confirmed).alias("true_positives"),
+        F.count_if(flagged & ~confirmed).alias("false_positives"),
+        F.count_if(~flagged & confirmed).alias("false_negatives"),
+    )
+    found, mistaken, missed = (F.col(name) for name in counts.columns[2:])
+    cleared = hospitalised.select(F.count("*")).scalar() - found - mistaken - missed
+    return counts.withColumn("true_negatives", cleared).withColumns(
+        {
+            "sensitivity": F.try_divide(found, found + missed),
+            "specificity": F.try_divide("true_negatives", F.col("true_negatives") + mistaken),
+            "positive_predictive_value": F.try_divide(found, found + mistaken),
+        }
+    )
+
+
 def yearly_rates(
     stays: DataFrame,
     claims: DataFrame,
@@ -100,3 +132,11 @@ def yearly_rates(
         )
 
     return patients.agg(F.array(*map(line, years)).alias("lines")).select(F.inline("lines"))
+
+
+def _listed_days(stays: DataFrame, claims: DataFrame, code_lists: DataFrame) -> DataFrame:
+    """The distinct days on which a patient had a stay, or a claim, with a diagnosis on a list."""
+    stay_codes = slot_codes(stays.where(dated_record(STAYS)), [ICD10], *event_columns(STAYS))
+    claim_codes = slot_codes(claims.where(dated_record(CLAIMS)), [ICD9], *event_columns(CLAIMS))
+    hits = prefix_hits(stay_codes, code_lists).unionByName(exact_hits(claim_codes, code_lists))
+    return hits.select("list_name", PATIENT, "dataset", "event_date").distinct()

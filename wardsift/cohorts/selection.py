@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from wardsift.functions.logic import holds
 from wardsift.functions.records import dated_record, valid_patient
 from wardsift.layout import CLAIMS, PATIENT, STAYS, Dataset
-from wardsift.operators.joins import attach, attach_salted
+from wardsift.operators.joins import attach, broadcast_or_salt
 from wardsift.operators.ordering import with_position
 from wardsift.plans.definitions import Disease
 from wardsift.sources.scratch import materialize
 
 
 def with_case_flag(rows: DataFrame, stays: DataFrame, disease: Disease) -> DataFrame:
-    """Add ``is_case``, whether the patient ever had a stay with the disease, to per-patient rows."""
+    """Add ``is_case``, whether they ever had a stay with the disease, to aggregated patients."""
     cases = stays.where(valid_patient() & disease.on_stay()).select(PATIENT).distinct()
     flagged = rows.join(cases.withColumn("is_case", F.lit(True)), PATIENT, "left")
     return flagged.fillna(False, ["is_case"])
@@ -77,7 +77,7 @@ def pull_records(records: DataFrame, dataset: Dataset, cohort: DataFrame, days:
     dated = records.where(dated_record(dataset)).select(*dataset.preset)
     offset = F.datediff(dataset.event_date, "index_date")
     return (
-        attach_salted(dated, cohort, PATIENT, dataset.record_id)
+        broadcast_or_salt(dated, cohort, [PATIENT], dataset.record_id)
         .where(offset.between(-days, days))
         .select(*dataset.preset, "index_date", offset.alias("day_offset"))
         .distinct()

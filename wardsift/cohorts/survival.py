@@ -42,11 +42,11 @@ def kaplan_meier(times: DataFrame) -> DataFrame:
     steps = times.groupBy("followup_days").agg(
         F.count_if(had_event).alias("event_count"), F.count_if(~had_event).alias("censored_count")
     )
-    # The curve has at most one row per day of follow-up, however many patients there are.
-    curve = Window.orderBy("followup_days")
+    # These windows span the whole curve: one row per day, however many patients there are.
+    days = F.col("followup_days")
     leaving = F.col("event_count") + F.col("censored_count")
-    at_risk = F.sum(leaving).over(curve.rowsBetween(0, Window.unboundedFollowing))
-    survival = F.product(1 - F.col("event_count") / F.col("at_risk")).over(curve)
+    at_risk = F.sum(leaving).over(Window.orderBy(days.desc()))
+    survival = F.product(1 - F.col("event_count") / F.col("at_risk")).over(Window.orderBy(days))
     counted = steps.select(
         "followup_days", at_risk.alias("at_risk"), "event_count", "censored_count"
     )

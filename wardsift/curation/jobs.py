@@ -38,7 +38,7 @@ def merge_claim_revisions(
 def refresh_claim_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Update the stored airway claim extract and report the claims that entered, left or changed."""
+    """Update the stored airway claim extract and report what entered, left or changed."""
     claims, revisions = _claims_and_revisions(spark, data_dir)
     extract = ClaimExtract(*ALL_YEARS, diagnoses=AIRWAY.claim_codes, columns=CLAIM_PRESET)
     changes = refresh_extract(claims, revisions, extract, Store(spark, output_dir), "airway_claims")

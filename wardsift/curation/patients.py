@@ -10,7 +10,7 @@ from wardsift.layout import CLAIMS, PATIENT, STAYS
 
 
 def reconcile_patients(stays: DataFrame, claims: DataFrame) -> DataFrame:
-    """One row per valid patient, with record counts and the gender and birth year most records give.
+    """Each valid patient, with record counts and their most frequent gender and birth year.
 
     Gender is null on a tie; of tied birth years the earliest wins. ``has_conflict`` marks the
     patients whose records disagree on either.

@@ -24,8 +24,8 @@ def submitted_dates(submissions: DataFrame) -> DataFrame:
     unreadable = sum(
         (F.isnotnull(text) & F.isnull(day)).cast("int") for day, text in _DATE_TEXTS.items()
     )
-    dated = _with_dates(submissions)
-    return dated.select("submission_id", *_DATE_TEXTS, unreadable.alias("unreadable_count")).distinct()
+    dated = _with_dates(submissions).withColumn("unreadable_count", unreadable)
+    return dated.select("submission_id", *_DATE_TEXTS, "unreadable_count").distinct()
 
 
 def validate_submissions(submissions: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wardsift.delivery.csv_files import read_csv, write_csv
+from wardsift.delivery.disclosure import exposure_by_detail
 from wardsift.delivery.pseudonyms import release_extracts
 from wardsift.delivery.sampling import draw_patients
 from wardsift.layout import PATIENT
@@ -51,6 +52,11 @@ def pseudonymized_release(
     )
 
 
+def release_disclosure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far age and hospital must be coarsened before the study year's stays are released."""
+    return exposure_by_detail(StayExtract(*STUDY_YEAR).apply(read_table(spark, data_dir, "stays")))
+
+
 def patient_sample(
     spark: SparkSession,
     data_dir: str,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardsift.functions.records import event_columns
 from wardsift.layout import CLAIMS, PATIENT, STAYS, Dataset
-from wardsift.operators.joins import attach_salted
+from wardsift.operators.joins import broadcast_or_salt
 from wardsift.sources.store import Store
 from wardsift.sources.tables import small_table
 
@@ -60,7 +60,7 @@ def release_extracts(
     pseudonyms = custody.save("pseudonyms", patients.withColumn("study_id", study_id))
 
     def release_one(extract: DataFrame, dataset: Dataset) -> DataFrame:
-        linked = attach_salted(extract, pseudonyms, PATIENT, dataset.record_id)
+        linked = broadcast_or_salt(extract, pseudonyms, [PATIENT], dataset.record_id)
         once = linked.select(dataset.record_id, *_released_columns(dataset)).distinct()
         release.write(f"released_{dataset.name}", once.drop(dataset.record_id))
         return linked.select(

@@ -1,4 +1,4 @@
-"""Combining conditions under SQL's three-valued logic."""
+"""Combining conditions under SQL's three-valued logic, and flags as bits."""
 
 from __future__ import annotations
 
@@ -35,3 +35,8 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def first_failure(tests: Mapping[str, Column]) -> Column:
     """The name of the first test that is false or undecided; null if all of them pass."""
     return F.coalesce(*(F.when(~holds(test), name) for name, test in tests.items()))
+
+
+def bit(position: Column) -> Column:
+    """A ``bigint`` with one bit set, for small sets that ``bit_or`` can unite. Wraps at 64."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)

@@ -61,5 +61,8 @@ def index_stays(stays: DataFrame, washout_days: int = 30) -> DataFrame:
     next_chosen = F.lead("col.stays_before").over(Window.partitionBy(PATIENT).orderBy("pos"))
     absorbed = F.coalesce(next_chosen, "all_stays") - F.col("col.stays_before") - 1
     return histories.select(PATIENT, "all_stays", F.posexplode(chosen)).select(
-        "col.dad_id", PATIENT, (F.col("pos") + 1).alias("index_no"), absorbed.alias("absorbed_stays")
+        "col.dad_id",
+        PATIENT,
+        (F.col("pos") + 1).alias("index_no"),
+        absorbed.alias("absorbed_stays"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardsift.functions.records import valid_patient
 from wardsift.layout import PATIENT, STAYS
 from wardsift.operators.components import connected_components
-from wardsift.operators.joins import attach
+from wardsift.operators.joins import with_group_values
 from wardsift.operators.records import distinct_records
 
 _HANDOVER = [PATIENT, "sender", "receiver", "day"]
@@ -37,16 +37,15 @@ def transfer_links(stays: DataFrame) -> DataFrame:
         F.col("admission_date").alias("day"),
         F.lit(False).alias("is_sent"),
     )
-    sides = sent.union(received).dropna().distinct()
-    handovers = (
-        sides.groupBy(_HANDOVER)
-        .agg(
-            F.min("dad_id").alias("lowest_id"),
-            (F.max("is_sent") != F.min("is_sent")).alias("has_both_sides"),
-        )
-        .where("has_both_sides")
+    linked = with_group_values(
+        sent.union(received).dropna().distinct(),
+        _HANDOVER,
+        "dad_id",
+        F.min("dad_id").alias("lowest_id"),
+        (F.max("is_sent") != F.min("is_sent")).alias("has_both_sides"),
+        having=F.col("has_both_sides"),
     )
-    return attach(sides, handovers, _HANDOVER).select("dad_id", "lowest_id")
+    return linked.select("dad_id", "lowest_id")
 
 
 def journey_chains(stays: DataFrame) -> DataFrame:
@@ -54,18 +53,16 @@ def journey_chains(stays: DataFrame) -> DataFrame:
     valid = stays.where(valid_patient())
     components = connected_components(transfer_links(valid)).withColumnRenamed("node", "dad_id")
     once = distinct_records(valid, STAYS, "admission_date", "separation_date")
-    by_chain = once.join(components, "dad_id").groupBy("component")
-    chains = by_chain.agg(
+    chained = with_group_values(
+        once.join(components, "dad_id"),
+        ["component"],
+        "dad_id",
         F.min("dad_id").alias("chain_id"),
         F.count("*").alias("chain_stays"),
         F.min("admission_date").alias("chain_start"),
         F.max("separation_date").alias("chain_end"),
     )
-    chained = attach(components, chains, ["component"])
-    return once.join(chained, "dad_id", "left").select(
-        "dad_id",
-        F.coalesce("chain_id", "dad_id").alias("chain_id"),
-        F.coalesce("chain_stays", F.lit(1)).alias("chain_stays"),
-        F.coalesce("chain_start", "admission_date").alias("chain_start"),
-        F.coalesce("chain_end", "separation_date").alias("chain_end"),
+    alone = once.join(components, "dad_id", "anti")
+    return chained.select("dad_id", "chain_id", "chain_stays", "chain_start", "chain_end").union(
+        alone.select("dad_id", "dad_id", F.lit(1), "admission_date", "separation_date")
     )

@@ -1 +1 @@
-"""Patterns in the records: frequent diagnoses and pathways, networks, look-alikes, related codes."""
+"""Frequent diagnoses and pathways, networks, look-alikes, related codes."""

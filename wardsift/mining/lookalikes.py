@@ -23,4 +23,5 @@ def lookalike_patients(stays: DataFrame, min_codes: int = 8, min_jaccard: float
         .agg(F.sort_array(F.collect_set("code")).alias("items"))
         .where(F.size("items") >= min_codes)
     )
-    return similar_pairs(sets, min_jaccard).toDF("patient_a", "patient_b", "shared_codes", "jaccard")
+    pairs = similar_pairs(sets, min_jaccard)
+    return pairs.toDF("patient_a", "patient_b", "shared_codes", "jaccard")

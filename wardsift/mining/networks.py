@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from wardsift.functions.records import valid_patient
 from wardsift.layout import CLAIMS, PATIENT
 from wardsift.operators.components import connected_components
-from wardsift.operators.joins import attach
+from wardsift.operators.joins import with_group_values
 from wardsift.operators.records import distinct_records
+from wardsift.sources.scratch import materialize
 
 
 def sharing_networks(claims: DataFrame, min_shared_patients: int = 3) -> DataFrame:
@@ -19,9 +20,10 @@ def sharing_networks(claims: DataFrame, min_shared_patients: int = 3) -> DataFra
     not one per pair. Enough ties make a link, and links of any number of steps a network.
     """
     visits = claims.where(valid_patient() & (F.col("clm_tp") == "visit") & F.isnotnull("paye_num"))
-    seen = distinct_records(visits, CLAIMS, "paye_num").groupBy(PATIENT, "paye_num").count()
+    once = distinct_records(visits, CLAIMS, "paye_num")
+    seen = materialize(once.groupBy(PATIENT, "paye_num").count())
     most_seen = F.min(F.struct(-F.col("count"), "paye_num"))["paye_num"]
-    ties = attach(seen, seen.groupBy(PATIENT).agg(most_seen.alias("main_payee")), [PATIENT])
+    ties = with_group_values(seen, [PATIENT], "paye_num", most_seen.alias("main_payee"))
     links = (
         ties.where(F.col("paye_num") != F.col("main_payee"))
         .groupBy(F.least("paye_num", "main_payee"), F.greatest("paye_num", "main_payee"))
@@ -30,11 +32,10 @@ def sharing_networks(claims: DataFrame, min_shared_patients: int = 3) -> DataFra
         .drop("count")
     )
     components = connected_components(links).withColumnRenamed("node", "paye_num")
-    networks = components.groupBy("component").agg(
-        F.min("paye_num").alias("network_id"), F.count("*").alias("network_size")
-    )
-    payees = visits.select("paye_num").distinct()
-    return payees.join(attach(components, networks, ["component"]), "paye_num", "left").select(
+    measures = [F.min("paye_num").alias("network_id"), F.count("*").alias("network_size")]
+    linked = with_group_values(components, ["component"], "paye_num", *measures)
+    payees = seen.select("paye_num").distinct()
+    return payees.join(linked, "paye_num", "left").select(
         "paye_num",
         F.coalesce("network_id", "paye_num").alias("network_id"),
         F.coalesce("network_size", F.lit(1)).alias("network_size"),

@@ -35,10 +35,9 @@ def suggest_codes(
     vocabulary = materialize(histories.groupBy(_CODE).agg(_patients("code_patients")))
     hits = prefix_hits(vocabulary, code_lists).union(exact_hits(vocabulary, code_lists))
     listed = materialize(hits.select("list_name", *_CODE).distinct())
-    members = materialize(
-        attach(histories, listed, _CODE).groupBy(PATIENT).agg(F.collect_set("list_name").alias("on"))
-    )
-    list_name = F.explode("on").alias("list_name")
+    by_patient = attach(histories, listed, _CODE).groupBy(PATIENT)
+    members = materialize(by_patient.agg(F.collect_set("list_name").alias("lists")))
+    list_name = F.explode("lists").alias("list_name")
     list_sizes = members.select(list_name).groupBy("list_name").agg(_patients("list_patients"))
 
     # A patient's codes meet the few lists they are on, never each other.
@@ -51,7 +50,8 @@ def suggest_codes(
         .where(F.col("shared_patients") >= min_shared_patients)
     )
     unlisted = shared.join(listed, ["list_name", *_CODE], "anti")
-    return _best(unlisted.join(vocabulary, _CODE).join(list_sizes, "list_name"), population, per_system)
+    candidates = unlisted.join(vocabulary, _CODE).join(list_sizes, "list_name")
+    return _best(candidates, population, per_system)
 
 
 def _patients(name: str) -> Column:
@@ -63,7 +63,8 @@ def _best(candidates: DataFrame, population: float, per_system: int) -> DataFram
     both, with_code, on_list = (F.col(name).cast("double") for name in counts)
     excess = population * both - with_code * on_list
     spread = F.sqrt((with_code * (population - with_code)) * (on_list * (population - on_list)))
-    best_first = Window.partitionBy("list_name", "code_system").orderBy(F.desc("similarity"), "code")
+    rivals = Window.partitionBy("list_name", "code_system")
+    best_first = rivals.orderBy(F.desc("similarity"), "code")
     return (
         candidates.withColumn("similarity", F.try_divide(excess, spread))
         .where(F.col("similarity") > 0)

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from wardsift.functions.logic import holds
 from wardsift.functions.records import dated_record
 from wardsift.journeys.around_stays import is_discharge, with_readmission
-from wardsift.layout import STAYS
+from wardsift.layout import PATIENT, STAYS
 from wardsift.models.features import stay_predictors
 from wardsift.models.logistic import LogisticModel
 from wardsift.operators.records import distinct_records
 from wardsift.operators.temporal import totals_between
 from wardsift.plans.definitions import CARDIAC, COPD
+from wardsift.sources.scratch import materialize
 
+_JOURNEY_COLUMNS = ("admission_date", "separation_date", "hosp_from", "hosp_to", "diag_code_1")
 _NOT_PREDICTORS = ("dad_id", "separation_date", "readmitted")
 
 
@@ -25,17 +27,18 @@ def discharge_examples(stays: DataFrame) -> DataFrame:
         "has_copd": holds(COPD.on_stay()).cast("double"),
         "has_heart_disease": holds(CARDIAC.on_stay()).cast("double"),
     }
-    described = stays.where(is_discharge()).withColumns(predictors)
+    described = stays.where(dated_record(STAYS)).withColumns(predictors)
+    once = materialize(distinct_records(described, STAYS, *_JOURNEY_COLUMNS, *predictors))
     with_history = totals_between(
-        distinct_records(described, STAYS, "admission_date", "separation_date", *predictors),
+        once.where(is_discharge()),
         first_day=F.date_sub("admission_date", 365),
         last_day=F.date_sub("admission_date", 1),
-        events=distinct_records(stays.where(dated_record(STAYS)), STAYS, "admission_date"),
+        events=once.select("dad_id", PATIENT, "admission_date"),
         event_day="admission_date",
         daily_measures={"recent_stays": F.count("dad_id")},
     )
     history = F.log1p("recent_stays").alias("log_recent_stays")
-    return with_readmission(with_history, stays).select(*_NOT_PREDICTORS, *predictors, history)
+    return with_readmission(with_history, once).select(*_NOT_PREDICTORS, *predictors, history)
 
 
 def train_risk_model(examples: DataFrame) -> LogisticModel:

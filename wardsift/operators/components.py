@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardsift.operators.joins import attach
+from wardsift.operators.joins import MAX_BROADCAST_ROWS, attach_by_lane, lanes_in_use
 from wardsift.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
     """Label the nodes of an undirected graph, given as two columns of non-null node ids.
 
     Returns ``node`` and ``component``, the id of one member, for every node that has an edge to
@@ -19,40 +19,46 @@ def connected_components(edges: DataFrame) -> DataFrame:
     share of the nodes. The passes are thus logarithmic in number even for one long path, and
     each works on a smaller graph than the one before.
     """
-    graph = materialize(_simplified(edges.toDF("a", "b")))
-    merges = []
-    for seed in count():
-        merged_into = materialize(_merge_targets(graph, seed))
-        merges.append(merged_into)
-        graph = materialize(_simplified(_moved(_moved(graph, "a", merged_into), "b", merged_into)))
-        if graph.isEmpty():
-            break
-    labels = merges.pop()
-    while merges:
-        labels = _moved(merges.pop(), "target", labels)
-    return labels.select("node", F.col("target").alias("component"))
+    graph = _simplified(edges.toDF("a", "b"))
+    passes = []
+    while edge_count := graph.count():
+        is_small = 2 * edge_count <= max_broadcast_rows
+        nearest = _lowest_neighbours(graph, seed=len(passes))
+        merges = materialize(_moved(nearest, ["component"], nearest, is_small))
+        graph = _simplified(_moved(graph, ["a", "b"], merges, is_small))
+        passes.append((merges, is_small))
+
+    labels, is_small = passes.pop() if passes else (graph.toDF("node", "component"), True)
+    for merges, was_small in reversed(passes):
+        labels, is_small = _moved(merges, ["component"], labels, is_small), was_small
+    return materialize(labels)
 
 
 def _simplified(graph: DataFrame) -> DataFrame:
     ordered = graph.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where(F.col("a") != F.col("b")).distinct()
+    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
-def _merge_targets(graph: DataFrame, seed: int) -> DataFrame:
-    """Each node's lowest-hashed neighbour (or itself), followed one step further."""
-    lowest = F.least(
-        *(F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), graph[end].alias("id")) for end in "ab")
-    )
-    nearest = (
-        graph.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("lowest"))
+def _lowest_neighbours(graph: DataFrame, seed: int) -> DataFrame:
+    """For each node, whichever of it and its neighbours has the lowest hash."""
+    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("a", "b")]
+    return (
+        graph.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lowest"))
         .groupBy("node")
-        .agg(F.min("lowest")["id"].alias("target"))
+        .agg(F.min("lowest")["id"].alias("component"))
     )
-    return _moved(nearest, "target", nearest)
 
 
-def _moved(rows: DataFrame, column: str, merged_into: DataFrame) -> DataFrame:
-    """``rows`` with each node in ``column`` replaced by its merge target, if it has one."""
-    lookup = merged_into.select(F.col("node").alias(column), F.col("target").alias("moved"))
-    moved = attach(rows, lookup, [column], "left")
-    return moved.withColumn(column, F.coalesce("moved", column)).drop("moved")
+def _moved(rows: DataFrame, columns: list[str], merges: DataFrame, is_small: bool) -> DataFrame:
+    """``rows`` with the nodes in ``columns`` replaced by what they were merged into."""
+    tagged = rows.withColumn("row_hash", F.hash("*"))
+    moved = tagged
+    for column in columns:
+        lookup = merges.toDF(column, "target")
+        if is_small:
+            moved = moved.join(F.broadcast(lookup), column, "left")
+        else:
+            lanes = tagged.groupBy(column).agg(lanes_in_use("row_hash"))
+            moved = attach_by_lane(moved, lookup.join(lanes, column), [column], "row_hash", "left")
+        moved = moved.withColumn(column, F.coalesce("target", column)).drop("target")
+    return moved.select(rows.columns)

@@ -1,50 +1,109 @@
-"""Joins for when a few keys hold a large share of the rows.
+"""Joins that stay balanced when a few keys hold a large share of the rows.
 
-None of these joins forces a broadcast. Spark chooses one when it measures a side as small.
+- ``with_group_values`` and ``attach_by_lane`` give rows an aggregate of their own group.
+- ``broadcast_or_salt`` joins a source table to a stored lookup table of unknown size.
+- ``attach`` joins rows that are already aggregated, and leaves the splitting to Spark.
+- ``tiled_join`` is for keys that repeat on both sides.
+
+No salt is random, so a retried task sends every row to the same place again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardsift.functions.logic import bit
+
+LANES = "lanes_in_use"
+MAX_BROADCAST_ROWS = 500_000
+
 _LANE = "join_lane"
-_MAX_HOT_KEYS = 1_000
+# The bits of a positive bigint. Adaptive execution splits a lane further if it is still too large.
+_GROUP_LANES = 63
 # Lanes are hashed to partitions, so it takes several per partition to fill them evenly.
 _LANES_PER_PARTITION = 8
+_MAX_HOT_KEYS = 1_000
 
 
-def attach(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+def lanes_in_use(spread_by: str) -> Column:
+    """Aggregate: the lanes that a group's non-null ``spread_by`` values fall into, as bits."""
+    return F.bit_or(F.when(F.isnotnull(spread_by), bit(_group_lane(spread_by)))).alias(LANES)
+
+
+def attach_by_lane(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """An equi-join whose oversized partitions adaptive execution is always able to split.
+    """A salted join to a ``lookup`` that was aggregated with ``lanes_in_use`` of these rows.
 
-    Spark splits a skewed partition only if both sides were shuffled for this very join and
-    nothing after it relies on that layout. A lookup table just aggregated by ``keys`` is not
-    shuffled again, so a plain join would hand a hot key to one task. Joining on the keys and
-    their hash gives the join a layout of its own without changing its result.
+    Every row is salted, and a lookup row is copied only to the lanes that hold rows of its key.
+    A rare key thus costs no copies and a hot one is spread, with no pass to tell them apart.
     """
-    lane = F.hash(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    joined = rows.withColumn(_LANE, lane).join(lookup.withColumn(_LANE, lane), [*keys, _LANE], how)
-    return joined.drop(_LANE)
+    used = F.col(LANES)
+    every_lane = F.sequence(F.lit(0), F.lit(_GROUP_LANES - 1))
+    lanes = F.when(F.bit_count(used) == 1, F.array(F.bit_count(used - 1))).otherwise(
+        F.filter(every_lane, lambda lane: F.getbit(used, lane) == 1)
+    )
+    copies = lookup.withColumn(_LANE, F.explode(lanes)).drop(LANES)
+    salted = rows.withColumn(_LANE, _group_lane(spread_by))
+    return salted.join(copies, [*keys, _LANE], how).drop(_LANE)
 
 
-def attach_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """An inner join that deals the rows of each hot key over all shuffle partitions.
+def with_group_values(
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    *aggregates: Column,
+    having: Column | None = None,
+) -> DataFrame:
+    """Add ``aggregates`` of each row's group, like a window but without gathering the group.
 
-    One pass over the key column finds the keys that would fill half a partition or more. Their
-    rows are spread by the hash of ``spread_by``, and only their lookup rows are copied. The salt
-    depends on the row alone, so a retried task sends every row to the same place again.
+    Keys and ``spread_by`` must not be null. With ``having``, only the groups that pass it remain.
     """
+    groups = rows.groupBy(*keys).agg(lanes_in_use(spread_by), *aggregates)
+    return attach_by_lane(rows, groups if having is None else groups.where(having), keys, spread_by)
+
+
+def broadcast_or_salt(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """An inner join to a narrow ``lookup``, broadcast if it is counted as small and else salted.
+
+    For salting, one pass over the keys finds those that would fill half a partition or more.
+    Their rows are dealt over all partitions, and only their lookup rows are copied.
+    """
+    if lookup.count() <= max_broadcast_rows:
+        return rows.join(F.broadcast(lookup), list(keys))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot_share = 1 / min(2 * partitions, _MAX_HOT_KEYS)
-    (hot_keys,) = rows.freqItems([key], hot_share).first()
-    lanes = F.when(F.col(key).isin(hot_keys), _LANES_PER_PARTITION * partitions).otherwise(1)
-    spread = rows.withColumn(_LANE, F.pmod(F.hash(spread_by), lanes))
+    key_hash = _key_hash(rows, keys)
+    (hot_hashes,) = rows.select(key_hash.alias("key")).freqItems(["key"], hot_share).first()
+    lanes = F.when(key_hash.isin(hot_hashes), _LANES_PER_PARTITION * partitions).otherwise(1)
+    # The number of the input partition spreads even rows that are copies of each other.
+    salt = F.hash(spread_by, F.spark_partition_id())
     copies = lookup.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return spread.join(copies, [key, _LANE]).drop(_LANE)
+    return rows.withColumn(_LANE, F.pmod(salt, lanes)).join(copies, [*keys, _LANE]).drop(_LANE)
+
+
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join that Spark broadcasts if a side is small, and can otherwise split if skewed.
+
+    Spark splits a skewed partition only if both sides were shuffled for this very join and
+    nothing after it relies on that layout. A side just aggregated by ``keys`` is not shuffled
+    again, so a plain join would hand a hot key to one task. Joining on the keys and their hash
+    gives the join a layout of its own without changing its result.
+    """
+    lane = _key_hash(rows, keys)
+    joined = rows.withColumn(_LANE, lane).join(lookup.withColumn(_LANE, lane), [*keys, _LANE], how)
+    return joined.drop(_LANE)
 
 
 def tiled_join(
@@ -66,3 +125,12 @@ def tiled_join(
     hosts = attach(right, crowded, [key], "left")
     hosts = hosts.withColumn(_LANE, F.pmod(F.hash(spread_by), tiles))
     return visitors.drop("tiles").join(hosts.drop("tiles"), [key, _LANE]).drop(_LANE)
+
+
+def _group_lane(spread_by: str) -> Column:
+    return F.pmod(F.hash(spread_by), F.lit(_GROUP_LANES))
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """The cast makes a key hash alike on both sides, even if one holds it in a narrower type."""
+    return F.hash(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))

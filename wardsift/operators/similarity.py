@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardsift.functions.logic import bit
 from wardsift.operators.joins import attach, tiled_join
 from wardsift.sources.scratch import materialize
 
@@ -50,11 +51,8 @@ def _buckets(bands: int, items_per_band: int) -> Column:
 
 def _item_bits() -> Column:
     """A 64-bit picture of a set. Two pictures differ in no more bits than the sets do in items."""
-
-    def add(bits: Column, item: Column) -> Column:
-        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(item)))
-
-    return F.aggregate("items", F.lit(0).cast("bigint"), add)
+    no_bits = F.lit(0).cast("bigint")
+    return F.aggregate("items", no_bits, lambda bits, item: bits.bitwiseOR(bit(F.hash(item))))
 
 
 def _candidates(distinct: DataFrame, min_jaccard: float) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Relating a patient's records in time without pairing them.
+"""Relating stays to their patient's other records in time, without pairing them up.
 
 Each operator first reduces its input to one row per patient and day. A patient's window is then
 bounded by the calendar, however many records the patient has, and the answers go back to the
-records by an equi-join on patient and day.
+stays by a salted equi-join on patient and day.
 """
 
 from __future__ import annotations
@@ -14,19 +14,19 @@ from pyspark.sql import functions as F
 
 from wardsift.functions.logic import holds
 from wardsift.layout import PATIENT
-from wardsift.operators.joins import attach
+from wardsift.operators.joins import LANES, attach_by_lane, lanes_in_use
 from wardsift.operators.ordering import earlier_rows
 
 
 def with_next_event(
-    rows: DataFrame,
+    stays: DataFrame,
     after: str,
     events: DataFrame,
     event_day: str,
     details: Sequence[str],
     within_days: int,
 ) -> DataFrame:
-    """Add the patient's first event 1 to ``within_days`` days after each row's date ``after``.
+    """Add the patient's first event 1 to ``within_days`` days after each stay's date ``after``.
 
     The new struct ``next_event`` holds ``event_day`` and ``details`` and is null if there is no
     such event. Among the events of one day, the one with the lowest ``details`` wins.
@@ -34,28 +34,28 @@ def with_next_event(
     happened = events.where(F.col(event_day).isNotNull()).select(
         PATIENT, F.col(event_day).alias("day"), F.struct(event_day, *details).alias("event")
     )
-    asked = rows.select(PATIENT, F.col(after).alias("day"), F.lit(True).alias("asked"))
+    asked = stays.select(PATIENT, F.col(after).alias("day"), F.col("dad_id").alias("asker"))
     upcoming = F.last("event", ignorenulls=True).over(earlier_rows([PATIENT], [F.desc("day")]))
     answers = (
         happened.unionByName(asked, allowMissingColumns=True)
         .groupBy(PATIENT, "day")
-        .agg(F.min("event").alias("event"), F.max("asked").alias("asked"))
+        .agg(F.min("event").alias("event"), lanes_in_use("asker"))
         .withColumn("next_event", upcoming)
-        .where(F.col("asked") & (F.datediff(f"next_event.{event_day}", "day") <= within_days))
-        .select(PATIENT, F.col("day").alias(after), "next_event")
+        .where(F.isnotnull(LANES) & (F.datediff(f"next_event.{event_day}", "day") <= within_days))
+        .select(PATIENT, F.col("day").alias(after), "next_event", LANES)
     )
-    return attach(rows, answers, [PATIENT, after], "left")
+    return attach_by_lane(stays, answers, [PATIENT, after], "dad_id", "left")
 
 
 def totals_between(
-    rows: DataFrame,
+    stays: DataFrame,
     first_day: Column,
     last_day: Column,
     events: DataFrame,
     event_day: str,
     daily_measures: Mapping[str, Column],
 ) -> DataFrame:
-    """Add, to distinct ``rows``, totals of the patient's events from one day to another.
+    """Add, to distinct ``stays``, totals of the patient's events from one day to another.
 
     ``daily_measures`` aggregate the events of one day and must ignore rows of nulls. Each total
     is the running sum on the last day minus that on the eve of the first, so the cost does not
@@ -65,17 +65,17 @@ def totals_between(
         F.struct(F.date_sub(first_day, 1).alias("day"), F.lit(False).alias("is_last")),
         F.struct(last_day.alias("day"), F.lit(True).alias("is_last")),
     )
-    probes = rows.select("*", F.inline(ends))
-    asked = probes.select(PATIENT, "day", F.lit(True).alias("asked"))
+    probes = stays.select("*", F.inline(ends))
+    asked = probes.select(PATIENT, "day", F.col("dad_id").alias("asker"))
     so_far = Window.partitionBy(PATIENT).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     running = (
         events.where(F.col(event_day).isNotNull())
         .withColumn("day", F.col(event_day))
         .unionByName(asked, allowMissingColumns=True)
         .groupBy(PATIENT, "day")
-        .agg(F.max("asked").alias("asked"), *(m.alias(n) for n, m in daily_measures.items()))
+        .agg(lanes_in_use("asker"), *(m.alias(n) for n, m in daily_measures.items()))
         .withColumns({name: F.sum(name).over(so_far) for name in daily_measures})
-        .where("asked")
+        .where(F.isnotnull(LANES))
     )
 
     def on_day(name: str, chosen: Column) -> Column:
@@ -83,11 +83,12 @@ def totals_between(
 
     is_last = F.col("is_last")
     totals = [(on_day(n, is_last) - on_day(n, ~is_last)).alias(n) for n in daily_measures]
-    return attach(probes, running, [PATIENT, "day"], "left").groupBy(rows.columns).agg(*totals)
+    answered = attach_by_lane(probes, running, [PATIENT, "day"], "dad_id", "left")
+    return answered.groupBy(stays.columns).agg(*totals)
 
 
 def with_recent_labels(
-    rows: DataFrame, before: str, events: DataFrame, event_day: str, label: str, days: int
+    stays: DataFrame, before: str, events: DataFrame, event_day: str, label: str, days: int
 ) -> DataFrame:
     """Add ``labels``: the sorted labels of the patient's events 1 to ``days`` days earlier.
 
@@ -106,15 +107,15 @@ def with_recent_labels(
         F.min(event_day).alias("first_day"), F.max(event_day).alias("last_day")
     )
     answers = (
-        rows.select(PATIENT, before)
-        .distinct()
+        stays.groupBy(PATIENT, before)
+        .agg(lanes_in_use("dad_id"))
         .withColumn("block", F.explode(F.array(block(before) - 1, block(before))))
         .join(extremes, [PATIENT, "block"])
         .where(in_lookback("first_day") | in_lookback("last_day"))
-        .groupBy(PATIENT, before)
+        .groupBy(PATIENT, before, LANES)
         .agg(F.sort_array(F.collect_set(label)).alias("labels"))
     )
-    labelled = attach(rows, answers, [PATIENT, before], "left")
+    labelled = attach_by_lane(stays, answers, [PATIENT, before], "dad_id", "left")
     return labelled.withColumn("labels", F.coalesce("labels", F.array()))
 
 

@@ -196,4 +196,5 @@ def _starts_with_any(codes: Column, prefixes: Column) -> Column:
     def pattern_match(pattern: Column) -> Column:
         return F.exists(codes, lambda code: matches_prefix(code, pattern))
 
-    return F.exists(prefixes["lengths"], plain_match) | F.exists(prefixes["patterns"], pattern_match)
+    has_plain_match = F.exists(prefixes["lengths"], plain_match)
+    return has_plain_match | F.exists(prefixes["patterns"], pattern_match)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from wardsift.functions.dates import month_number, month_start
 from wardsift.functions.records import money_total, valid_patient
 from wardsift.layout import CLAIMS, PATIENT
-from wardsift.operators.joins import attach
+from wardsift.operators.joins import broadcast_or_salt, with_group_values
+from wardsift.operators.ordering import with_position
 from wardsift.operators.records import distinct_records
 from wardsift.sources.scratch import materialize
 
@@ -27,10 +28,38 @@ def repeat_billings(claims: DataFrame) -> DataFrame:
         .agg(F.min("msp_id").alias("original_msp_id"), F.max("msp_id").alias("last_msp_id"))
         .where(F.col("original_msp_id") < F.col("last_msp_id"))
     )
-    billings = attach(paid, repeated, _SERVICE).select("msp_id", "original_msp_id", "expd_amt")
-    repeats = materialize(billings.where(F.col("msp_id") > F.col("original_msp_id")).distinct())
-    counts = repeats.groupBy("original_msp_id").agg((F.count("*") + 1).alias("billing_count"))
-    return attach(repeats, counts, ["original_msp_id"]).select(*repeats.columns, "billing_count")
+    repeats = materialize(
+        broadcast_or_salt(paid, repeated, _SERVICE, "msp_id")
+        .where(F.col("msp_id") > F.col("original_msp_id"))
+        .select("msp_id", "original_msp_id", "expd_amt")
+        .distinct()
+    )
+    billing_count = (F.count("*") + 1).alias("billing_count")
+    counted = with_group_values(repeats, ["original_msp_id"], "msp_id", billing_count)
+    return counted.select(*repeats.columns, "billing_count")
+
+
+def match_reversals(claims: DataFrame) -> DataFrame:
+    """Each reversal with the claim it cancels; ``reversed_msp_id`` is null if none is left.
+
+    A reversal repeats a service with the negated amount. Where there are several of either kind
+    they pair off by id from the latest back, so no claim is cancelled twice.
+    """
+    payment, is_reversal = [*_SERVICE, "amount"], F.col("is_reversal")
+    billed = claims.where(valid_patient()).select(
+        "msp_id",
+        *_SERVICE,
+        F.abs("expd_amt").alias("amount"),
+        (F.col("expd_amt") < 0).alias("is_reversal"),
+    )
+    reversals = materialize(billed.where(is_reversal).distinct())
+    taken_back = reversals.select(payment).distinct()
+    candidates = broadcast_or_salt(billed.where(~is_reversal), taken_back, payment, "msp_id")
+    involved = reversals.unionByName(candidates.distinct())
+    numbered = with_position(involved, [*payment, "is_reversal"], [F.desc("msp_id")])
+    originals = numbered.where(~is_reversal).withColumnRenamed("msp_id", "reversed_msp_id")
+    pairs = numbered.where(is_reversal).join(originals, [*payment, "position"], "left")
+    return pairs.select("msp_id", "reversed_msp_id", PATIENT, "amount")
 
 
 def payment_lags(claims: DataFrame) -> DataFrame:

@@ -56,6 +56,11 @@ def duplicate_billings(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.repeat_billings(read_table(spark, data_dir, "claims"))
 
 
+def claim_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reversal with the claim it cancels, so that neither is counted as a visit."""
+    return billing.match_reversals(read_table(spark, data_dir, "claims"))
+
+
 def payment_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each service month gets paid, to judge when it is complete enough to extract."""
     return billing.payment_lags(read_table(spark, data_dir, "claims"))

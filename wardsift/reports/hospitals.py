@@ -1,13 +1,15 @@
-"""Bed use and case mix by hospital."""
+"""Bed use, case mix and readmissions by hospital."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardsift.functions.ages import age_group
 from wardsift.functions.dates import DateLike, date_literal
 from wardsift.functions.logic import holds
 from wardsift.functions.records import completed_stay, dated_record, finite, stay_days
+from wardsift.journeys.around_stays import is_discharge, with_readmission
 from wardsift.layout import STAYS
 from wardsift.operators.records import distinct_records
 
@@ -22,11 +24,11 @@ def bed_census(stays: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     inverted = holds(F.col("separation_date") < F.col("admission_date"))
     usable = stays.where(dated_record(STAYS) & F.isnotnull("hospital") & ~inverted)
     once = distinct_records(usable, STAYS, "hospital", "admission_date", "separation_date")
-    movement = F.posexplode(F.array("admission_date", "separation_date")).alias("out", "census_date")
+    both_ends = F.posexplode(F.array("admission_date", "separation_date"))
     movements = (
-        once.select("hospital", movement)
+        once.select("hospital", both_ends.alias("leaves", "census_date"))
         .groupBy("hospital", "census_date")
-        .agg(F.sum(1 - F.col("out")).alias("admissions"), F.sum("out").alias("separations"))
+        .agg(F.sum(1 - F.col("leaves")).alias("admissions"), F.sum("leaves").alias("separations"))
     )
     hospitals = usable.select("hospital").distinct()
     calendar = hospitals.withColumn("census_date", F.explode(F.sequence(first, last)))
@@ -84,3 +86,34 @@ def case_mix(stays: DataFrame) -> DataFrame:
         F.try_divide(F.sum("weights"), F.sum("weighed_stays")).alias("mean_riw"),
         F.zeroifnull(F.sum("waiting_days")).alias("alc_total"),
     )
+
+
+def readmission_ratios(stays: DataFrame) -> DataFrame:
+    """Each hospital's readmissions within 30 days against those its patients would lead to expect.
+
+    A discharge is expected to be readmitted at the overall rate of its age group and broad
+    case-mix group (indirect standardisation). ``z_score`` is the excess in standard deviations;
+    beyond 3 either way, chance is an unlikely explanation.
+    """
+    stratum = ["age_group", "cmg_mcc_label"]
+    grouped = stays.where(is_discharge()).withColumn("age_group", age_group(F.col("age_year")))
+    discharges = distinct_records(grouped, STAYS, "separation_date", "hospital", *stratum)
+    cells = (
+        with_readmission(discharges, stays)
+        .groupBy("hospital", *stratum)
+        .agg(F.count("*").alias("discharges"), F.count_if("readmitted").alias("readmissions"))
+    )
+    peers = Window.partitionBy(*stratum)
+    rated = cells.withColumn(
+        "rate", F.sum("readmissions").over(peers) / F.sum("discharges").over(peers)
+    )
+    rate, observed = F.col("rate"), F.sum("readmissions")
+    expected = F.sum(F.col("discharges") * rate)
+    deviation = F.sqrt(F.sum(F.col("discharges") * rate * (1 - rate)))
+    return rated.groupBy("hospital").agg(
+        F.sum("discharges").alias("discharge_count"),
+        observed.alias("readmission_count"),
+        expected.alias("expected_count"),
+        F.try_divide(observed, expected).alias("observed_to_expected"),
+        F.try_divide(observed - expected, deviation).alias("z_score"),
+    )

@@ -20,6 +20,11 @@ def hospital_case_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return hospitals.case_mix(read_table(spark, data_dir, "stays"))
 
 
+def hospital_readmission_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hospitals compared by readmissions, allowing for the age and case mix of their patients."""
+    return hospitals.readmission_ratios(read_table(spark, data_dir, "stays"))
+
+
 def claim_spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Physician spending by year, specialty and fee item, with subtotals."""
     return physicians.spend_rollup(read_table(spark, data_dir, "claims"))
@@ -43,7 +48,7 @@ def approx_cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rolling_patients(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store monthly sketches, and estimate each specialty's patients over twelve months from them."""
+    """Each specialty's patients over twelve months, estimated from stored monthly sketches."""
     sketches = estimates.monthly_patient_sketches(read_table(spark, data_dir, "claims"))
     return estimates.trailing_patients(Store(spark, output_dir).save("specialty_months", sketches))
 

@@ -44,7 +44,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 def publish_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a JSON file that appears whole or not at all. An existing file is an error."""
     system, location = locate(spark, path)
-    _, draft = locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}")
+    _, draft = locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(json.dumps(content, indent=1).encode())

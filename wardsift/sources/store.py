@@ -18,7 +18,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wardsift.sources.files import list_names, publish_json, read_json
+from wardsift.sources.files import is_file, list_names, publish_json, read_json
 from wardsift.sources.scratch import new_folder
 from wardsift.sources.tables import empty_table
 
@@ -54,7 +54,14 @@ class Store:
 
     def version(self, name: str) -> int:
         """How often the table has been written; 0 if it does not exist."""
-        return self._manifest(name).version
+        # Manifests are numbered without gaps, so a few probes find the last among very many.
+        version, step = 0, 1
+        while step:
+            if is_file(self.spark, self._manifest_path(name, version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return version
 
     def notes(self, name: str) -> dict[str, Any]:
         """The notes published with the table's latest write."""
@@ -121,12 +128,13 @@ class Store:
         root = self.path(name)
         return [f"{root}/{found}" for found in list_names(self.spark, root) if found not in used]
 
+    def _manifest_path(self, name: str, version: int) -> str:
+        return f"{self.path(name)}/_manifests/{version:010d}.json"
+
     def _manifest(self, name: str) -> _Manifest:
-        folder = f"{self.path(name)}/_manifests"
-        published = list_names(self.spark, folder)
-        if not published:
-            return _Manifest()
-        return _Manifest(**read_json(self.spark, f"{folder}/{published[-1]}"))
+        if version := self.version(name):
+            return _Manifest(**read_json(self.spark, self._manifest_path(name, version)))
+        return _Manifest()
 
     def _add(
         self,
@@ -150,6 +158,5 @@ class Store:
         self._publish(name, _Manifest(version, schema, base.folders + added, dict(notes or {})))
 
     def _publish(self, name: str, manifest: _Manifest) -> None:
-        path = f"{self.path(name)}/_manifests/{manifest.version:010d}.json"
-        publish_json(self.spark, path, asdict(manifest))
+        publish_json(self.spark, self._manifest_path(name, manifest.version), asdict(manifest))
         log.info("stored version %d of %s", manifest.version, self.path(name))

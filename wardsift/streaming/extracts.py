@@ -24,7 +24,9 @@ from wardsift.sources.store import Notes
 from wardsift.streaming.runner import StreamRunner, first_deliveries
 
 
-def fill_extract(records: DataFrame, extract: Extract, runner: StreamRunner, name: str) -> DataFrame:
+def fill_extract(
+    records: DataFrame, extract: Extract, runner: StreamRunner, name: str
+) -> DataFrame:
     """Append the arriving records that pass ``extract`` to a table, and return that table."""
     passing = extract.apply(records)
 
