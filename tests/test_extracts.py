@@ -130,6 +130,7 @@ def test_bounds_may_be_dates_from_the_first_to_the_last(claims):
     assert extract_claims(claims, date.min, date.max).count() == len(EDGE_CLAIMS) - 1
     day = extract_claims(claims, datetime(2020, 12, 1, 23), date(2020, 12, 1))
     assert values(day, "msp_id") == [2]
+    assert values(extract_claims(claims, "2020/12/1", "2020-12-1"), "msp_id") == [2]
 
 
 def test_the_whole_last_day_counts_in_a_column_of_times(claims):

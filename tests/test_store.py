@@ -43,6 +43,12 @@ def test_partitions_are_replaced_alone(spark, store):
     assert rows_of(store.read("parts")) == [(1, "new"), (11, "c")]
 
 
+def test_folder_and_column_names_are_taken_literally(spark, tmp_path):
+    store = Store(spark, f"{tmp_path}/run [1] {{a,b}} 50%")
+    rows = pairs(spark, ("a/b*", 1)).toDF("key", "fee.net")
+    assert rows_of(store.save("parts", rows, partition_by="key")) == [("a/b*", 1)]
+
+
 def test_missing_and_malformed_names_are_refused(store):
     with pytest.raises(FileNotFoundError):
         store.read("nothing")

@@ -76,6 +76,7 @@ def test_the_database_evaluates_the_conditions(spark, database):
 def test_prefixes_of_any_kind_and_number(spark, database, prefixes, expected):
     rows = extract_from(spark, view(database, "stays"), StayExtract(*YEAR, diagnoses=prefixes))
     assert values(rows, "dad_id") == expected
+    assert "StringStartsWith(diag_code_25,J" in physical_plan(rows).partition("PushedFilters")[2]
 
 
 def test_an_empty_view_gives_an_empty_extract(spark, database):

@@ -55,8 +55,8 @@ def merge_revisions(claims: DataFrame, revisions: DataFrame, store: Store) -> Da
     )
     table = KeyedTable(store, "current_claims", ["msp_id"], versions.schema)
     if not table.exists():
-        originals = claims.select(*CLAIM_PRESET).distinct()
-        table.upsert(originals.unionByName(versions.limit(0), allowMissingColumns=True))
+        # As versions without a time, the claims lose to any revision, all in one shuffle.
+        versions = versions.unionByName(claims.select(*CLAIM_PRESET), allowMissingColumns=True)
     table.upsert_newer(versions, REVISION_ORDER, remove_if=is_deletion())
     return table.read().select(*CLAIM_PRESET, "revision_id")
 

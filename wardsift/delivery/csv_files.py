@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardsift.sources.files import publish_json, read_json
+from wardsift.sources.files import literal_path, publish_json, read_json
 
 DESCRIPTION_FILE = "_delivery.json"
 
@@ -58,7 +58,7 @@ def read_csv(spark: SparkSession, folder: str) -> DataFrame:
         # The default, NUL, is dropped where it stands next to a quote. U+FFFF is not a character.
         charToEscapeQuoteEscaping="\uffff",
     )
-    rows = reader.schema(StructType.fromJson(description["schema"])).csv(folder)
+    rows = reader.schema(StructType.fromJson(description["schema"])).csv(literal_path(folder))
     for name, found in _control_totals(rows).items():
         if found != description[name]:
             raise ValueError(f"{folder}: {name} is {found}, but {description[name]} was delivered")

@@ -100,13 +100,18 @@ def any_slot_starts_with(
     return any_of(code.rlike(pattern) for code in columns)
 
 
-def any_slot_equals(
-    slots: Sequence[str], codes: Sequence[str], max_pushed_terms: int = MAX_PUSHED_TERMS
-) -> Column:
+def any_slot_equals(slots: Sequence[str], codes: Sequence[str]) -> Column:
     """Whether any slot equals any code. Null, not false, if only empty slots could."""
-    if len(slots) <= max_pushed_terms:
-        return any_of(F.col(slot).isin(*codes) for slot in slots)
-    return F.arrays_overlap(F.array(*slots), F.lit(list(codes)))
+    return any_of(F.col(slot).isin(*codes) for slot in slots)
+
+
+def covering_prefixes(prefixes: Sequence[str], limit: int) -> list[str]:
+    """At most ``limit`` prefixes without wildcards that match all that ``prefixes`` do, or more."""
+    stems = {re.split("[%_]", prefix)[0] for prefix in prefixes}
+    while len(stems) > max(limit, 1):
+        shorter = max(map(len, stems)) - 1
+        stems = {stem[:shorter] for stem in stems}
+    return sorted(stems)
 
 
 def _shared_start_pattern(prefixes: Sequence[str]) -> str:

@@ -15,13 +15,14 @@ _ISO_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def as_date(value: DateLike) -> date:
-    """Check a caller's date, given as a date or as ``YYYY-MM-DD``."""
+    """Check a caller's date, given as a date or as text like ``2021-01-31`` or ``2021/1/31``."""
     if isinstance(value, date):
         return value.date() if isinstance(value, datetime) else value
-    if not (isinstance(value, str) and re.fullmatch(_ISO_DATE, value)):
+    parts = re.fullmatch("([0-9]{4})[-/]([0-9]{1,2})[-/]([0-9]{1,2})", str(value))
+    if not parts:
         raise ValueError(f"unreadable date {value!r}: expected YYYY-MM-DD")
     try:
-        return date.fromisoformat(value)
+        return date(*map(int, parts.groups()))
     except ValueError as error:
         raise ValueError(f"unreadable date {value!r}: {error}") from error
 

@@ -63,7 +63,8 @@ def with_preceding(
     # Only the first group of a slice can continue from an earlier one: one row per slice at most.
     continues = F.struct(*group, _SLICE) == F.col("carried_to")
     # Hashing would put several slices into some tasks and none into others.
-    one_each = sliced.repartitionById(len(sliced.inputFiles()), _SLICE)
+    tasks = max(len(sliced.inputFiles()), rows.sparkSession.sparkContext.defaultParallelism)
+    one_each = sliced.repartitionById(tasks, _SLICE)
     return one_each.join(F.broadcast(carried), continues, "left").select(*rows.columns, *added)
 
 

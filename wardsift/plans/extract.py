@@ -22,12 +22,13 @@ from wardsift.functions.codes import (
     any_slot_equals,
     any_slot_starts_with,
     as_codes,
+    covering_prefixes,
 )
 from wardsift.functions.dates import DateLike, DateWindow
 from wardsift.functions.logic import all_of, any_of
 from wardsift.functions.records import valid_patient
 from wardsift.layout import CCI, CLAIMS, ICD9, ICD10, PATIENT, SLOTS, STAYS, Dataset
-from wardsift.sources.tables import require_columns
+from wardsift.sources.tables import in_column_order, require_columns
 
 Columns = str | Iterable[str] | None
 
@@ -39,7 +40,7 @@ def select_columns(records: DataFrame, columns: Columns) -> DataFrame:
     """
     names = _column_names(columns)
     require_columns(records, names, "the source")
-    return records.select([f"`{name.replace('`', '``')}`" for name in names] or "*")
+    return in_column_order(records, names) if names else records
 
 
 def _column_names(columns: Columns) -> tuple[str, ...]:
@@ -73,21 +74,29 @@ class Extract(ABC):
         """The patient's age as the age band sees it."""
 
     @abstractmethod
-    def code_match(self, max_pushed_terms: int = MAX_PUSHED_TERMS) -> Column:
+    def code_match(self) -> Column:
         """Whether a record holds one of the listed codes."""
 
-    def tests(self, max_pushed_terms: int = MAX_PUSHED_TERMS) -> dict[str, Column]:
+    @abstractmethod
+    def database_code_match(self, max_terms: int) -> Column:
+        """``code_match`` for a database, which may ignore case or trailing spaces.
+
+        The first half is for the database: at most ``max_terms`` plain comparisons that every
+        match passes. The second is exact, in a form that Spark cannot hand down.
+        """
+
+    def tests(self) -> dict[str, Column]:
         """The conditions in force, by name, in the order a study flow table reports them."""
         tests = {"window": self.window.encloses(*self._date_columns), "valid_key": valid_patient()}
         if self.age_band:
             tests["age"] = self.age_band.contains(self.age())
         if self.codes:
-            tests["codes"] = self.code_match(max_pushed_terms)
+            tests["codes"] = self.code_match()
         return tests
 
-    def condition(self, max_pushed_terms: int = MAX_PUSHED_TERMS) -> Column:
+    def condition(self) -> Column:
         """Whether a record belongs to the extract."""
-        return all_of(self.tests(max_pushed_terms).values())
+        return all_of([*self.tests().values(), *self._implied_bounds()])
 
     def check(self, records: DataFrame) -> None:
         """Refuse a source that lacks a column which the conditions or the output need."""
@@ -98,10 +107,19 @@ class Extract(ABC):
             needed.extend(SLOTS[system])
         require_columns(records, needed, self.dataset.name)
 
-    def apply(self, records: DataFrame, max_pushed_terms: int = MAX_PUSHED_TERMS) -> DataFrame:
+    def apply(self, records: DataFrame) -> DataFrame:
         """The extract of ``records``. The column list never changes which rows come back."""
         self.check(records)
-        return select_columns(records.where(self.condition(max_pushed_terms)), self.columns)
+        return select_columns(records.where(self.condition()), self.columns)
+
+    def apply_in_database(self, view: DataFrame, max_terms: int) -> DataFrame:
+        """Like ``apply``, for a JDBC source and with the same result whatever its collation."""
+        self.check(view)
+        tests = self.tests()
+        if self.codes:
+            tests["codes"] = self.database_code_match(max_terms)
+        passing = view.where(all_of([*tests.values(), *self._implied_bounds()]))
+        return select_columns(passing, self.columns)
 
     def describe(self) -> dict[str, Any]:
         """The arguments as plain values, for logs and for the notes stored with an extract."""
@@ -114,6 +132,10 @@ class Extract(ABC):
             "columns": list(self.columns),
         }
 
+    def _implied_bounds(self) -> list[Column]:
+        """Conditions that change no result but that a source can evaluate."""
+        return []
+
 
 class StayExtract(Extract):
     """Hospital stays of valid patients, admitted and separated within a window.
@@ -146,15 +168,24 @@ class StayExtract(Extract):
     def age(self) -> Column:
         return F.col(self._age_column)
 
-    def code_match(self, max_pushed_terms: int = MAX_PUSHED_TERMS) -> Column:
+    def code_match(self) -> Column:
         terms = sum(len(SLOTS[system]) * len(prefixes) for system, prefixes in self.codes.items())
         # A source can evaluate a disjunction only as a whole, so both lists take the same form.
-        allowed = terms if terms <= max_pushed_terms else 0
+        allowed = terms if terms <= MAX_PUSHED_TERMS else 0
         return any_of(
             any_slot_starts_with(SLOTS[system], prefixes, allowed)
             for system, prefixes in self.codes.items()
         )
 
+    def database_code_match(self, max_terms: int) -> Column:
+        limit = max_terms // sum(len(SLOTS[system]) for system in self.codes)
+        lists = [(SLOTS[system], prefixes) for system, prefixes in self.codes.items()]
+        broad = any_of(
+            any_slot_starts_with(slots, covering_prefixes(prefixes, limit), max_terms)
+            for slots, prefixes in lists
+        )
+        return broad & any_of(any_slot_starts_with(slots, prefixes, 0) for slots, prefixes in lists)
+
 
 class ClaimExtract(Extract):
     """Physician claims of valid patients, with a service date within a window.
@@ -181,14 +212,15 @@ class ClaimExtract(Extract):
     def age(self) -> Column:
         return service_age()
 
-    def code_match(self, max_pushed_terms: int = MAX_PUSHED_TERMS) -> Column:
-        return any_slot_equals(SLOTS[ICD9], self.codes.get(ICD9, ()), max_pushed_terms)
+    def code_match(self) -> Column:
+        return any_slot_equals(SLOTS[ICD9], self.codes.get(ICD9, ()))
 
-    def condition(self, max_pushed_terms: int = MAX_PUSHED_TERMS) -> Column:
-        return all_of([super().condition(max_pushed_terms), *self._birth_year_bounds()])
+    def database_code_match(self, max_terms: int) -> Column:
+        listed = F.lit(list(self.codes[ICD9]))
+        exact = F.arrays_overlap(F.array(*SLOTS[ICD9]), listed)
+        return self.code_match() & exact if len(self.codes[ICD9]) <= max_terms else exact
 
-    def _birth_year_bounds(self) -> list[Column]:
-        """Limits that window and band imply. A source can test these, but not a computed age."""
+    def _implied_bounds(self) -> list[Column]:
         if self.age_band is None:
             return []
         born = F.col(self._age_column)

@@ -60,12 +60,7 @@ def extract_from(spark: SparkSession, source: Source, extract: Extract) -> DataF
             return extract.apply(spark.table(name))
         case WarehouseView():
             view = source.read(spark, split_by=extract.dataset.record_id)
-            extract.check(view)
-            if extract.codes:
-                # A database may ignore case or trailing spaces, so Spark compares what it sends
-                # once more, in a form that cannot be handed down.
-                view = view.where(extract.code_match(max_pushed_terms=0))
-            return extract.apply(view, source.max_pushed_terms)
+            return extract.apply_in_database(view, source.max_pushed_terms)
     raise TypeError(f"not a source of records: {source!r}")
 
 

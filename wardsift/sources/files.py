@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from typing import Any
 from uuid import uuid4
 
@@ -16,6 +17,11 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal_path(path: str) -> str:
+    """``path`` in the form for Spark's readers, which take brackets and stars as patterns."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file, as opposed to a folder or nothing."""
     system, location = locate(spark, path)

@@ -16,6 +16,7 @@ from wardsift.sources.tables import empty_table
 
 _CHANGE_NO = "change_no"
 _REMOVED = "is_removal"
+_KEEPS_REMOVALS = "keeps_removals"
 
 
 @dataclass(frozen=True)
@@ -23,7 +24,7 @@ class KeyedTable:
     """A stored table with one row per non-null key.
 
     Changes are appended and take precedence when the table is read, so an upsert writes what it
-    changes and not what the table holds. After ``max_changes`` upserts the table is rewritten.
+    changes and not what the table holds. After ``max_changes`` upserts the table is compacted.
     """
 
     store: Store
@@ -35,8 +36,8 @@ class KeyedTable:
     @classmethod
     def open(cls, store: Store, name: str) -> KeyedTable:
         """A table that an earlier job has written, with the keys and schema it was given."""
-        fields = [f for f in store.read(name).schema if f.name not in (_CHANGE_NO, _REMOVED)]
-        return cls(store, name, store.notes(name)["keys"], StructType(fields))
+        rows, notes = store.read_with_notes(name)
+        return cls(store, name, notes["keys"], rows.drop(_CHANGE_NO, _REMOVED).schema)
 
     def exists(self) -> bool:
         """Whether the table has been written."""
@@ -55,8 +56,7 @@ class KeyedTable:
         earlier = self.store.notes(self.name)
         change_no = earlier.get(_CHANGE_NO, -1) + 1
         if change_no > self.max_changes:
-            folded = self._last_changes().withColumn(_CHANGE_NO, F.lit(0))
-            self.store.write(self.name, folded, notes={**earlier, _CHANGE_NO: 0})
+            self.compact()
             change_no = 1
         removed = F.lit(False) if remove_if is None else holds(remove_if)
         marks = [F.lit(change_no).alias(_CHANGE_NO), removed.alias(_REMOVED)]
@@ -74,15 +74,23 @@ class KeyedTable:
         newest = latest_per_key(versions, self.keys, order)
         if self.exists():
             rank = F.struct(*order)
-            applied = self._last_changes().select(*self.keys, rank.alias("applied"))
+            versioned = self._last_changes().where(F.isnotnull(order[0]))
+            applied = versioned.select(*self.keys, rank.alias("applied"))
             is_newer = F.isnull("applied") | (rank > F.col("applied"))
             newest = newest.join(applied, self.keys, "left").where(is_newer)
-        self.upsert(newest, remove_if)
+        self.upsert(newest, remove_if, {_KEEPS_REMOVALS: True})
+
+    def compact(self) -> None:
+        """Rewrite the table with its changes folded in, so that reading it is a plain scan."""
+        notes, rows = self.store.notes(self.name), self._last_changes()
+        kept = rows if notes.get(_KEEPS_REMOVALS) else rows.where(~F.col(_REMOVED))
+        folded = kept.withColumn(_CHANGE_NO, F.lit(0))
+        self.store.write(self.name, folded, notes={**notes, _CHANGE_NO: 0})
 
     def _last_changes(self) -> DataFrame:
         """Each key's last row, removals included."""
-        rows = self.store.read(self.name)
-        if self.store.notes(self.name)[_CHANGE_NO] == 0:
+        rows, notes = self.store.read_with_notes(self.name)
+        if notes[_CHANGE_NO] == 0:
             return rows
         changes = rows.where(F.col(_CHANGE_NO) > 0)
         untouched = rows.where(F.col(_CHANGE_NO) == 0).join(changes, self.keys, "anti")

@@ -10,7 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardsift.sources.files import locate
+from wardsift.sources.files import literal_path, locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -58,4 +58,4 @@ def held(frame: DataFrame) -> Iterator[DataFrame]:
 
 def _written_to(frame: DataFrame, folder: str) -> DataFrame:
     frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(literal_path(folder))

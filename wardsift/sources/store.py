@@ -18,9 +18,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wardsift.sources.files import is_file, list_names, publish_json, read_json
+from wardsift.sources.files import is_file, list_names, literal_path, publish_json, read_json
 from wardsift.sources.scratch import new_folder
-from wardsift.sources.tables import empty_table
+from wardsift.sources.tables import empty_table, in_column_order
 
 log = logging.getLogger(__name__)
 
@@ -72,15 +72,22 @@ class Store:
 
         A missing table is an error, unless ``if_missing`` gives the schema of an empty stand-in.
         """
+        return self.read_with_notes(name, if_missing)[0]
+
+    def read_with_notes(
+        self, name: str, if_missing: StructType | None = None
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """The table and the notes of the same version, even while another job writes it."""
         manifest = self._manifest(name)
         schema = StructType.fromJson(manifest.schema) if manifest.schema else if_missing
         if schema is None:
             raise FileNotFoundError(f"no table {name} in {self.folder}")
         if not manifest.folders:
-            return empty_table(self.spark, schema)
+            return empty_table(self.spark, schema), manifest.notes
         root = self.path(name)
-        reader = self.spark.read.schema(schema).option("basePath", root)
-        return reader.parquet(*(f"{root}/{part}" for part in manifest.folders)).select(schema.names)
+        folders = [literal_path(f"{root}/{part}") for part in manifest.folders]
+        rows = self.spark.read.schema(schema).option("basePath", root).parquet(*folders)
+        return in_column_order(rows, schema.names), manifest.notes
 
     def view(self, name: str) -> DataFrame:
         """Read the table and also offer it to the session's SQL under its name."""

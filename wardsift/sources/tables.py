@@ -43,6 +43,11 @@ def small_table(spark: SparkSession, rows: pd.DataFrame) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False))
 
 
+def in_column_order(frame: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The named columns. Unlike in ``select``, dots and stars in a name mean nothing special."""
+    return frame.select([f"`{name.replace('`', '``')}`" for name in names])
+
+
 def require_columns(frame: DataFrame, names: Iterable[str], source: str) -> None:
     """Refuse a table that lacks one of the columns. Unlike in Spark itself, case matters."""
     present = set(frame.columns)

@@ -14,8 +14,8 @@ class WarehouseView:
 
     ``options`` go to Spark's JDBC reader unchanged, for example ``user`` and ``password``.
     ``connections`` is the most that are open at a time. Each task opens its own and closes it
-    when it ends, whether it succeeds or fails. ``max_pushed_terms`` is the most code comparisons
-    that one statement may hold.
+    when it ends, whether it succeeds or fails. ``max_pushed_terms`` is the most ``LIKE`` terms in
+    a statement, and the most values in an ``IN`` list.
     """
 
     url: str = field(repr=False)
