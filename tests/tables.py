@@ -69,7 +69,10 @@ def write_tables(folder, **tables):
         table_folder = Path(folder) / f"{name}.parquet"
         table_folder.mkdir(parents=True, exist_ok=True)
         number = len(list(table_folder.iterdir()))
-        pq.write_table(arrow_table(name, rows), table_folder / f"delivery-{number}.parquet")
+        # A running stream must never see half a file.
+        draft = table_folder / "_draft"
+        pq.write_table(arrow_table(name, rows), draft)
+        draft.rename(table_folder / f"delivery-{number}.parquet")
     return str(folder)
 
 

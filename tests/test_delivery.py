@@ -31,7 +31,7 @@ def expected_pseudonym(key, secret=SECRET):
 
 def test_any_value_survives_csv(spark, tmp_path):
     # Made-up texts: every arrangement of up to three characters that trouble CSV readers.
-    troublesome = ['"', ",", "\n", "\r", "\\", " ", "\t", "\0", "#", "\ufeff", "a", "😀"]
+    troublesome = ['"', ",", "\n", "\r", "\\", " ", "\t", "\0", "#", "\ufeff", "\uffff", "a", "😀"]
     texts = ["".join(chars) for n in range(4) for chars in product(troublesome, repeat=n)]
     rows = [stay(n, gender=text, coder_note=text) for n, text in enumerate(texts)]
     rows += [stay(-1, coder_note=text) for text in [None, "NA", "null", "\\N", "x" * 100_000]]

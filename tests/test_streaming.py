@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -11,9 +13,11 @@ import pytest
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_matches_sql, rows_of, settings, stopped_at, values
 from tests.tables import claim, revision, stay, write_tables
+from wardsift import ClaimExtract
 from wardsift.layout import CLAIM_SCHEMA
 from wardsift.sources.keyed import KeyedTable
 from wardsift.streaming import jobs
+from wardsift.streaming.extracts import fill_extract
 from wardsift.streaming.runner import StreamRunner, read_arrivals
 from wardsift.streaming.spells import track_spells
 
@@ -100,3 +104,26 @@ def test_an_older_revision_does_not_undo_a_deletion(deliver, store):
     late = [revision(3, "2021-01-01 10:00", "U", 1, diag_cd="410"), first[1]]
     assert values(deliver(jobs.stream_claim_revisions, claim_revisions=late), "msp_id") == [2]
     assert values(KeyedTable.open(store, "cardiac_claims_rejected").read(), "revision_id") == [2]
+
+
+def test_a_continuous_run_picks_up_files_until_it_is_stopped(spark, store, tmp_path):
+    write_tables(tmp_path, claims=[claim(1)])
+    claims = read_arrivals(spark, f"{tmp_path}/claims.parquet", CLAIM_SCHEMA)
+    extract, runner = ClaimExtract("2020-01-01", "2020-12-31"), StreamRunner(store, "1 second")
+
+    def wait_for(version):
+        deadline = time.monotonic() + 120
+        while store.version("standing") < version and time.monotonic() < deadline:
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(fill_extract, claims, extract, runner, "standing")
+        try:
+            wait_for(1)
+            write_tables(tmp_path, claims=[claim(2), claim(3, "2019-01-01")])
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert values(running.result(), "msp_id") == [1, 2]

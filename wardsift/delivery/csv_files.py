@@ -55,8 +55,8 @@ def read_csv(spark: SparkSession, folder: str) -> DataFrame:
         enforceSchema=False,
         # Empty fields are null in any case. Left at its default, this would turn "" into null too.
         nullValue=description["null"] or _unused_text(),
-        # The default, NUL, is dropped where it stands next to a quote. U+FFFF is not a character.
-        charToEscapeQuoteEscaping="\uffff",
+        # Left at its default, this would drop a NUL character that stands before a quote.
+        charToEscapeQuoteEscaping='"',
     )
     rows = reader.schema(StructType.fromJson(description["schema"])).csv(literal_path(folder))
     for name, found in _control_totals(rows).items():

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wardsift.functions.codes import code_prefix, filled_slots
 from wardsift.functions.records import dated_record, valid_patient
 from wardsift.layout import DIAGNOSIS_SLOTS, PATIENT, STAYS
-from wardsift.operators.joins import attach
+from wardsift.operators.joins import attach, tiled_join
 from wardsift.operators.records import distinct_records
 from wardsift.sources.scratch import materialize
 
@@ -87,7 +87,7 @@ def care_pathways(
     reached = histories.select(
         PATIENT, F.array("category").alias("pathway"), F.array_min("days").alias("day")
     )
-    options = reached.join(histories, PATIENT)
+    options = tiled_join(reached, histories, PATIENT, spread_by="category", tile_rows=32)
     levels = []
     for _ in range(2, max_steps + 1):
         reached = options.where(F.element_at("days", -1) > F.col("day")).select(

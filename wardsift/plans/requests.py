@@ -113,7 +113,7 @@ def serve_requests(
     requests: DataFrame,
     dataset: Dataset,
     store: Store,
-    requests_per_pass: int = 500,
+    requests_per_pass: int = 200,
 ) -> DataFrame:
     """Store the extract of every accepted request and return all of them, with ``request_id``.
 
@@ -136,7 +136,8 @@ def serve_requests(
         ids = [row.request_id for row in waiting.orderBy("request_id").take(requests_per_pass)]
         if ids:
             finished = finished + ids
-            rows = match(records, accepted.where(F.col("request_id").isin(ids)))
+            # A pass has a bounded number of requests, so the records are never shuffled to them.
+            rows = match(records, F.broadcast(accepted.where(F.col("request_id").isin(ids))))
             store.append(name, rows, partition_by="request_id", notes={"finished": finished})
         if len(ids) < requests_per_pass:
             layout = records.select(F.lit(None).cast("bigint").alias("request_id"), "*")

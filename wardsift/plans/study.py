@@ -79,7 +79,8 @@ def run_study(study: Sequence[NamedExtract], store: Store) -> dict[str, StoredEx
 def _store_part(part: NamedExtract, rows: DataFrame, store: Store) -> StoredExtract:
     arguments = part.extract.describe()
     log.info("extracting %s: %s", part.name, arguments)
-    store.write(part.name, rows, notes=arguments)
+    # An extract keeps little of each input file, and would otherwise leave as many tiny ones.
+    store.write(part.name, rows.hint("rebalance"), notes=arguments)
     stored = store.view(part.name)
     record_id = part.extract.dataset.record_id
     order_by = record_id if record_id in stored.columns else stored.columns[0]
