@@ -41,7 +41,7 @@ def incident_cohort(
     of ``excluded`` up to that day. A later stay never replaces an unfit first one.
     """
     index_stay = F.struct(F.col("admission_date").alias("index_date"), "dad_id", "age_year")
-    candidates = (
+    candidates = materialize(
         stays.where(dated_record(STAYS) & (disease.on_stay() | excluded.on_stay()))
         .groupBy(PATIENT)
         .agg(
@@ -52,15 +52,13 @@ def incident_cohort(
         .where(F.col("age_year") >= min_age)
         .where(~holds(F.col("excluded_from") <= F.col("index_date")))
     )
-    claim_days = (
-        claims.where(dated_record(CLAIMS))
-        .groupBy(PATIENT, "serv_dt")
-        .agg(F.max(holds(excluded.on_claim())).alias("is_excluded"))
+    contacts = claims.where(dated_record(CLAIMS)).select(
+        PATIENT, "serv_dt", holds(excluded.on_claim()).alias("is_excluded")
     )
     days_before = F.datediff("index_date", "serv_dt")
     was_observed = F.max(days_before.between(1, observation_days))
     return (
-        candidates.join(claim_days, PATIENT)
+        broadcast_or_salt(contacts, candidates, [PATIENT], spread_by="serv_dt")
         .where(days_before >= 0)
         .groupBy(PATIENT, "dad_id", "index_date", "age_year")
         .agg((was_observed & ~F.max("is_excluded")).alias("is_kept"))

@@ -27,6 +27,7 @@ from wardsift.sources.tables import small_table
 _CELL = ["age_year", "is_female", "diagnoses"]
 # Age enters the model in decades, which matters because the coefficients are penalised.
 _UNITS = np.array([10.0, 1.0, 1.0])
+_PLAN_BLOCKS = 50_000
 
 
 def treatment_subjects(stays: DataFrame, interventions: Codes) -> DataFrame:
@@ -62,14 +63,21 @@ def matched_pairs(subjects: DataFrame, caliper: float = 0.02, seed: int = 0) ->
     The stays of each cell are numbered in a repeatable random order. The plan says which numbers
     of which cells go together, so the pairs come out of one equi-join on a unique key.
     """
-    plan = small_table(subjects.sparkSession, _match_plan(_cell_counts(subjects), caliper))
+    cells = _cell_counts(subjects)
+    plan = small_table(subjects.sparkSession, _match_plan(cells, caliper))
     lot = F.xxhash64(F.lit(seed), "dad_id")
     numbered = with_position(subjects, [*_CELL, "treated"], [lot, "dad_id"])
 
-    # Every entry of the plan uses up one side of a cell, so it has at most four rows per cell.
-    seat = F.col("position") - F.col("first_position")
+    # A stay looks up its run by block of positions, as a large cell may be cut into many runs.
+    # With at most four runs per cell, the plan stays below 100,000 rows.
+    block_size = int((cells["treated"] + cells["controls"]).sum()) // _PLAN_BLOCKS + 1
+    first, position = F.col("first_position"), F.col("position")
+    blocks = F.sequence(*(F.floor(end / block_size) for end in (first, first + F.col("size"))))
+    runs = F.broadcast(plan.withColumn("block", F.explode(blocks)))
+    seat = position - first
     seated = (
-        numbered.join(F.broadcast(plan), [*_CELL, "treated"])
+        numbered.withColumn("block", F.floor(position / block_size))
+        .join(runs, [*_CELL, "treated", "block"])
         .where((seat >= 0) & (seat < F.col("size")))
         .select("treated", "match_no", seat.alias("seat"), "dad_id", "propensity")
     )

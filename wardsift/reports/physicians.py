@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardsift.functions.records import dated_record, money_total
 from wardsift.layout import CLAIMS, PATIENT
-from wardsift.operators.joins import attach, attach_by_lane, lanes_in_use
+from wardsift.operators.joins import attach_by_lane, lanes_in_use
 from wardsift.operators.ordering import with_preceding
 from wardsift.operators.records import distinct_records
 from wardsift.sources.scratch import materialize
@@ -39,14 +39,14 @@ def top_spenders(claims: DataFrame, percent: int = 5) -> DataFrame:
     year, total, patients = "service_year", F.col("expd_total"), F.col("patients")
     by_patient = _yearly_claims(claims, "expd_amt").groupBy(year, PATIENT)
     spending = materialize(by_patient.agg(money_total().alias("expd_total")))
-    years = spending.groupBy(year).agg(
+    calendar_years = spending.groupBy(year).agg(
         F.count("*").alias("year_patients"), F.sum(total).alias("year_total")
     )
     by_amount = spending.groupBy(year, total)
     amounts = by_amount.agg(F.count("*").alias("patients"), lanes_in_use(PATIENT))
     ranked = with_preceding(amounts, [year], [total.desc()], sums={"ahead": patients})
     is_top = 100 * F.col("ahead") < percent * F.col("year_patients")
-    top_amounts = attach(ranked, years, [year]).where(is_top)
+    top_amounts = ranked.join(F.broadcast(calendar_years), year).where(is_top)
 
     last_top_year = F.lag(year).over(Window.partitionBy(PATIENT).orderBy(year))
     return attach_by_lane(spending, top_amounts, [year, "expd_total"], PATIENT).select(

@@ -40,9 +40,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder and continue from what was written.
 
     This cuts the lineage like a checkpoint. In addition Spark learns the true size of the result,
-    so it broadcasts it in later joins only if it really is small.
+    so it broadcasts it in later joins only if it really is small. The copy is removed when the
+    application ends.
     """
-    return _written_to(frame, new_folder(frame.sparkSession, "step"))
+    folder = new_folder(frame.sparkSession, "step")
+    written = _written_to(frame, folder)
+    system, own_copy = locate(frame.sparkSession, folder)
+    system.deleteOnExit(own_copy)
+    return written
 
 
 @contextmanager

@@ -106,7 +106,7 @@ class Store:
         self._add(name, rows, partition_by, notes, _Manifest(self.version(name)))
 
     def save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace the table and continue from what was stored."""
+        """Replace the table and continue from what was stored, as in ``view``."""
         self.write(name, rows, partition_by)
         return self.view(name)
 
