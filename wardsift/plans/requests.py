@@ -20,7 +20,7 @@ from wardsift.functions.codes import (
     stored_intervention,
 )
 from wardsift.functions.dates import exact_date, month_number
-from wardsift.functions.logic import all_of, first_failure
+from wardsift.functions.logic import all_of, any_of, first_failure
 from wardsift.functions.records import MONEY_TOTAL, money_total, valid_patient
 from wardsift.layout import (
     CLAIM_SLOTS,
@@ -101,7 +101,8 @@ def match_claims(claims: DataFrame, accepted: DataFrame) -> DataFrame:
     conditions = [
         served.between(F.col("first_day"), F.col("last_day")),
         _in_age_band(service_age()),
-        (F.size("diag_codes") == 0) | F.arrays_overlap(F.array(*CLAIM_SLOTS), "diag_codes"),
+        (F.size("diag_codes") == 0)
+        | any_of(F.array_contains("diag_codes", F.col(slot)) for slot in CLAIM_SLOTS),
     ]
     keyed = claims.where(valid_patient()).withColumn("month_key", _month_key(served))
     pairs = keyed.join(requests, "month_key")
@@ -190,12 +191,14 @@ def _prefix_list(typed: str, stored: Callable[[Column], Column]) -> Column:
 
 
 def _starts_with_any(codes: Column, prefixes: Column) -> Column:
-    def plain_match(length: Column) -> Column:
-        starts = F.transform(codes, lambda code: F.left(code, length))
-        return F.arrays_overlap(starts, prefixes["plain"])
+    def starts(length: Column) -> Column:
+        return F.transform(codes, lambda code: F.left(code, length))
 
     def pattern_match(pattern: Column) -> Column:
-        return F.exists(codes, lambda code: matches_prefix(code, pattern))
+        # A pattern that varies by row is compiled for every test, so its stem is tried first.
+        stem = literal_stem(pattern)
+        return F.exists(codes, lambda code: code.startswith(stem) & matches_prefix(code, pattern))
 
-    has_plain_match = F.exists(prefixes["lengths"], plain_match)
+    all_starts = F.flatten(F.transform(prefixes["lengths"], starts))
+    has_plain_match = F.arrays_overlap(all_starts, prefixes["plain"])
     return has_plain_match | F.exists(prefixes["patterns"], pattern_match)

@@ -16,6 +16,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardsift.sources.files import is_file, list_names, literal_path, publish_json, read_json
@@ -26,6 +27,8 @@ log = logging.getLogger(__name__)
 
 Notes = Mapping[str, Any]
 
+_MIN_WRITERS = 8
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -158,8 +161,7 @@ class Store:
             rows.write.parquet(target)
             added = [folder]
         else:
-            # Rebalancing gives small partitions one file each and splits large ones over tasks.
-            rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(target)
+            _gathered(rows, partition_by).write.partitionBy(partition_by).parquet(target)
             added = [f"{folder}/{part}" for part in list_names(self.spark, target)]
         schema = rows.schema.jsonValue()
         self._publish(name, _Manifest(version, schema, base.folders + added, dict(notes or {})))
@@ -167,3 +169,9 @@ class Store:
     def _publish(self, name: str, manifest: _Manifest) -> None:
         publish_json(self.spark, self._manifest_path(name, manifest.version), asdict(manifest))
         log.info("stored version %d of %s", manifest.version, self.path(name))
+
+
+def _gathered(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Bring each partition into a few tasks, and let Spark split those that are still large."""
+    salted = rows.withColumn("writer_no", F.pmod(F.spark_partition_id(), F.lit(_MIN_WRITERS)))
+    return salted.hint("rebalance", partition_by, "writer_no").drop("writer_no")
