@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardsift.operators.joins import MAX_BROADCAST_ROWS, attach_by_lane, lanes_in_use
@@ -15,16 +15,15 @@ def connected_components(
     """Label the nodes of an undirected graph, given as two columns of non-null node ids.
 
     Returns ``node`` and ``component``, the id of one member, for every node that has an edge to
-    another. Each pass merges every node into a neighbour picked by hash, which removes a constant
-    share of the nodes. The passes are thus logarithmic in number even for one long path, and
-    each works on a smaller graph than the one before.
+    another. Each pass merges every node into one at most two steps away, picked by hash, which
+    removes a constant share of the nodes. A star or a clique thus takes one pass and even a long
+    path only logarithmically many, each on a smaller graph than the one before.
     """
     graph = _simplified(edges.toDF("a", "b"))
     passes = []
     while edge_count := graph.count():
         is_small = 2 * edge_count <= max_broadcast_rows
-        nearest = _lowest_neighbours(graph, seed=len(passes))
-        merges = materialize(_moved(nearest, ["component"], nearest, is_small))
+        merges = materialize(_merges(graph, len(passes), is_small))
         graph = _simplified(_moved(graph, ["a", "b"], merges, is_small))
         passes.append((merges, is_small))
 
@@ -39,14 +38,16 @@ def _simplified(graph: DataFrame) -> DataFrame:
     return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
-def _lowest_neighbours(graph: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of it and its neighbours has the lowest hash."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("a", "b")]
-    return (
-        graph.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lowest"))
-        .groupBy("node")
-        .agg(F.min("lowest")["id"].alias("component"))
-    )
+def _merges(graph: DataFrame, seed: int, is_small: bool) -> DataFrame:
+    """For each node, its neighbour of lowest hash or else, if lower still, that neighbour's."""
+
+    def ranked(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node), F.col(node).alias("id"))
+
+    neighbours = graph.toDF("node", "near").union(graph.select("b", "a"))
+    nearest = neighbours.groupBy("node").agg(F.min(ranked("near"))["id"].alias("near"))
+    steps = _moved(nearest.withColumn("far", F.col("near")), ["far"], nearest, is_small)
+    return steps.select("node", F.least(ranked("near"), ranked("far"))["id"].alias("component"))
 
 
 def _moved(rows: DataFrame, columns: list[str], merges: DataFrame, is_small: bool) -> DataFrame:
