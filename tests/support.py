@@ -12,7 +12,6 @@ import duckdb
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tests.tables import SCHEMAS
 from wardsift import Store
 from wardsift.catalog import plain_sql
 
@@ -20,11 +19,9 @@ from wardsift.catalog import plain_sql
 def run_sql(data_dir, sql):
     """The result of a DuckDB query over the tables of a data folder, as an Arrow table."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return database.sql(sql).to_arrow_table()
 
 

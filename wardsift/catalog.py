@@ -42,5 +42,7 @@ def all_jobs() -> dict[str, Job]:
 def plain_sql(job: Job) -> str | None:
     """The job's result as a direct DuckDB query over the input tables, if SQL can state it."""
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
