@@ -84,21 +84,23 @@ def signatures(sets: WeightedSets, size: int) -> np.ndarray:
     thrown = 0
     while len(seeds):
         volley = np.arange(thrown, thrown + thrown // 2 + 1)
-        first_hash = salted(seeds, volley[:, None])
-        second_hash = scramble(first_hash)
-        times = np.log(_uniform(first_hash)) / -heights
-        times[0] += clocks
-        np.cumsum(times, axis=0, out=times)
-        darts = times.view(np.uint32).astype(np.uint64) << 32 | first_hash & _LOWER_HALF
-        darts[_uniform(second_hash) > filled] = _NO_DART
-        coordinates = ((second_hash & _LOWER_HALF) * np.uint64(size) >> 32).view(np.int64)
+        hashes = salted(seeds, volley[:, None])
+        times = np.log(_uniform(hashes)) / -heights
+        for gaps in times:
+            clocks = np.add(gaps, clocks, out=gaps)
+        names = hashes & _LOWER_HALF
+        darts = times.view(np.uint32).astype(np.uint64) << 32 | names
+        partly = np.flatnonzero(filled < 1)
+        is_caught = _uniform(scramble(hashes[:, partly])) <= filled[partly]
+        darts[:, partly] = np.where(is_caught, darts[:, partly], _NO_DART)
+        coordinates = (names * np.uint64(size) >> 32).view(np.int64)
         np.minimum.at(earliest.reshape(-1), (owners * size + coordinates).ravel(), darts.ravel())
 
         # A region is finished once its darts come later than all that its set has kept.
         thrown += len(volley)
         latest_kept = (earliest.max(axis=1) >> 32).astype(np.uint32)
-        going = np.flatnonzero(times[-1].view(np.uint32) <= latest_kept[owners])
-        seeds, owners, clocks = seeds[going], owners[going], times[-1, going]
+        going = np.flatnonzero(clocks.view(np.uint32) <= latest_kept[owners])
+        seeds, owners, clocks = seeds[going], owners[going], clocks[going]
         heights, filled = heights[going], filled[going]
     return earliest & _LOWER_HALF
 
