@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -68,6 +69,14 @@ def test_extracts_need_different_names(spark, store, data_dir):
         run_study(study_of(spark, data_dir) * 2, store)
 
 
+@pytest.mark.parametrize("other", ["a_preview", "A_overview"])
+def test_an_extract_cannot_take_the_name_of_a_derived_table(spark, store, data_dir, other):
+    study = [replace(part, name=name) for part, name in zip(study_of(spark, data_dir), [other, "a"])]
+    with pytest.raises(ValueError, match="different names"):
+        run_study(study, store)
+    assert store.version(other) == 0
+
+
 def test_preview_and_overview_follow_the_record_ids(spark):
     rows = [claim(n, fitm=None if n == 2 else f"0{n}") for n in [9, 3, 1, 8, 2, 1, 7, 5]]
     claims = frame(spark, "claims", rows).select("fitm", "msp_id").repartition(3)
@@ -149,3 +158,10 @@ def test_the_command_line_lists_and_runs_jobs(store, data_dir, capsys):
     with pytest.raises(SystemExit):
         main(["run", "pseudonymized_release", data_dir, store.folder])
     assert "secret" in capsys.readouterr().err
+
+
+def test_the_command_line_takes_a_file_of_sources(spark, store, data_dir, tmp_path):
+    path = tmp_path / "sources.toml"
+    path.write_text(f'claims.table = "{register_table(spark, data_dir, "claims")}"')
+    main(["run", "claim_preset", str(path), store.folder])
+    assert values(store.read("claim_preset_result"), "msp_id") == [5]

@@ -5,10 +5,14 @@ from __future__ import annotations
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import physical_plan, values
 from wardsift import ClaimExtract, StayExtract, WarehouseView, extract_from
-from wardsift.layout import DIAGNOSIS_SLOTS
+from wardsift.layout import DIAGNOSIS_SLOTS, ICD10, PATIENT
+from wardsift.operators.code_matching import codes_on_list
+from wardsift.plans.study import prefiltered
+from wardsift.sources.tables import read_table
 
 YEAR = ("2021-01-01", "2021-12-31")
 
@@ -31,7 +35,14 @@ SETUP = [
         "admission_date" DATE DEFAULT '2021-05-01', "separation_date" DATE DEFAULT '2021-05-02',
         {", ".join(f'"{slot}" VARCHAR(9)' for slot in DIAGNOSIS_SLOTS)})""",
     """INSERT INTO "health"."stays" ("dad_id", "diag_code_1", "diag_code_25")
-        VALUES (1, 'J440', NULL), (2, 'Z000', 'J459'), (3, 'j440', NULL), (4, 'J46', NULL)""",
+        VALUES (1, 'J440', NULL), (2, 'Z000', 'J459'), (3, 'j440', NULL), (4, 'J46', NULL),
+        (5, ' J44', ''), (6, 'J', 'J4!')""",
+    """CREATE TABLE "health"."no ids" (
+        "patient_master_key" BIGINT, "serv_dt" DATE, "batch" INT)""",
+    'INSERT INTO "health"."no ids" VALUES '
+    + ", ".join(
+        f"({no + 1}, '2021-{no // 24 + 1:02}-{no % 24 + 1:02}', {-no or 'NULL'})" for no in range(96)
+    ),
 ]
 
 
@@ -59,24 +70,63 @@ def test_codes_are_exact_although_the_database_pads_text(spark, database, connec
     assert f"numPartitions={connections}" in physical_plan(rows)
 
 
-def test_the_database_evaluates_the_conditions(spark, database):
-    extract = ClaimExtract(*YEAR, age="65+", diagnoses=["491", "493"], columns=["msp_id"])
-    rows = extract_from(spark, view(database, "all claims"), extract)
-    pushed = physical_plan(rows).partition("PushedFilters")[2]
-    for condition in ["GreaterThanOrEqual(serv_dt", "LessThanOrEqual(patient_master_key", "Or(In("]:
-        assert f"*{condition}" in pushed
-    assert rows.dtypes == [("msp_id", "bigint")]
-    assert values(rows, "msp_id") == [1, 1]
+def fetched(spark, source, extract, column):
+    """What leaves the database, which must be no more than the extract keeps."""
+    found = values(prefiltered(spark, source, extract), column)
+    assert found == values(extract_from(spark, source, extract), column)
+    return found
+
+
+@pytest.mark.parametrize(
+    ("arguments", "expected"),
+    [
+        ({"age": "65+", "diagnoses": ["491", "493"]}, [1, 1]),
+        ({"age": (31.5, 32)}, [50]),
+        ({"diagnoses": ["493 "]}, [30]),
+        ({"diagnoses": [*(f"X{no}" for no in range(1_000)), "493"]}, [1, 1, 20, 50]),
+    ],
+)
+def test_only_passing_claims_leave_the_database(spark, database, arguments, expected):
+    extract = ClaimExtract("2019-01-01", "2022-12-31", columns=["msp_id"], **arguments)
+    assert fetched(spark, view(database, "all claims"), extract, "msp_id") == expected
 
 
 @pytest.mark.parametrize(
     ("prefixes", "expected"),
-    [(["J44.0", "J45"], [1, 2]), (["J_5"], [2]), (["J44", *(f"X{n}" for n in range(99))], [1])],
+    [
+        (["J44.0", "J45"], [1, 2]),
+        (["J_5"], [2]),
+        (["_J4", "J "], [5]),
+        (["%!"], [6]),
+        (["J44", *(f"X{n}" for n in range(99))], [1]),
+    ],
 )
-def test_prefixes_of_any_kind_and_number(spark, database, prefixes, expected):
-    rows = extract_from(spark, view(database, "stays"), StayExtract(*YEAR, diagnoses=prefixes))
-    assert values(rows, "dad_id") == expected
-    assert "StringStartsWith(diag_code_25,J" in physical_plan(rows).partition("PushedFilters")[2]
+def test_only_passing_stays_leave_the_database(spark, database, prefixes, expected):
+    extract = StayExtract(*YEAR, diagnoses=prefixes)
+    assert fetched(spark, view(database, "stays", connections=2), extract, "dad_id") == expected
+
+
+def test_the_database_matches_over_a_thousand_prefixes(spark, database, sample_dir):
+    broad = codes_on_list(read_table(spark, sample_dir, "code_lists"), "broad_screen", ICD10)
+    prefixes = ["J46", *(own for own in broad if not own.startswith("J4"))]
+    source, extract = view(database, "stays", connections=1), StayExtract(*YEAR, diagnoses=prefixes)
+    assert len(prefixes) > 1_000
+    assert values(prefiltered(spark, source, extract), "dad_id") == [4]
+
+
+@pytest.mark.parametrize("split_by", [None, "batch"])
+def test_a_short_window_spreads_over_all_connections(spark, database, split_by):
+    source = view(database, "no ids", split_by=split_by)
+    rows = extract_from(spark, source, ClaimExtract("2021-01-01", "2021-01-15"))
+    assert values(rows, PATIENT) == list(range(1, 16))
+    assert values(rows.groupBy(F.spark_partition_id()).count(), "count") == [1, *[2] * 7]
+
+
+def test_missing_columns_are_refused_before_any_row_is_read(spark, database):
+    with pytest.raises(ValueError, match="clnt_birth_year"):
+        extract_from(spark, view(database, "no ids"), ClaimExtract(*YEAR, age="65+"))
+    with pytest.raises(ValueError, match="msp_id"):
+        extract_from(spark, view(database, "no ids", split_by="msp_id"), ClaimExtract(*YEAR))
 
 
 def test_an_empty_view_gives_an_empty_extract(spark, database):

@@ -3,10 +3,11 @@
 from wardsift.layout import CLAIM_PRESET, STAY_PRESET
 from wardsift.plans.extract import ClaimExtract, StayExtract, extract_claims, extract_stays
 from wardsift.plans.inspection import overview, preview
-from wardsift.plans.study import CatalogTable, NamedExtract, ParquetFiles, extract_from, run_study
+from wardsift.plans.study import NamedExtract, extract_from, run_study
 from wardsift.session import build_session
 from wardsift.sources.keyed import KeyedTable
 from wardsift.sources.store import Store
+from wardsift.sources.tables import CatalogTable, ParquetFiles
 from wardsift.sources.warehouse import WarehouseView
 
 __all__ = [

@@ -10,7 +10,7 @@ from pathlib import Path
 
 from wardsift.catalog import all_jobs
 from wardsift.plans.study import run_study
-from wardsift.plans.study_file import read_study
+from wardsift.plans.study_file import read_sources, read_study
 from wardsift.session import build_session
 from wardsift.sources.store import Store
 
@@ -42,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run a job and store its result as <job>_result")
     run.add_argument("job", choices=all_jobs(), metavar="job")
-    run.add_argument("data_dir", help="the folder with stays.parquet, claims.parquet and so on")
+    run.add_argument("data_dir", help="a folder with stays.parquet and so on, or a sources.toml")
     run.add_argument("output_dir")
     run.add_argument("--secret-file", dest="secret", type=Path, help="for pseudonymized_release")
     run.add_argument("--rate", type=float, help="for patient_sample")
@@ -79,6 +79,6 @@ def _run_job(arguments: argparse.Namespace) -> None:
     except TypeError as error:
         raise ValueError(f"{arguments.job}: {error}") from error
 
-    spark = build_session()
-    result = job(spark, arguments.data_dir, **options)
+    spark, data = build_session(), arguments.data_dir
+    result = job(spark, read_sources(data) if data.endswith(".toml") else data, **options)
     Store(spark, arguments.output_dir).save(f"{arguments.job}_result", result).show()

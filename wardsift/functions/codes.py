@@ -105,15 +105,6 @@ def any_slot_equals(slots: Sequence[str], codes: Sequence[str]) -> Column:
     return any_of(F.col(slot).isin(*codes) for slot in slots)
 
 
-def covering_prefixes(prefixes: Sequence[str], limit: int) -> list[str]:
-    """At most ``limit`` prefixes without wildcards that match all that ``prefixes`` do, or more."""
-    stems = {re.split("[%_]", prefix)[0] for prefix in prefixes}
-    while len(stems) > max(limit, 1):
-        shorter = max(map(len, stems)) - 1
-        stems = {stem[:shorter] for stem in stems}
-    return sorted(stems)
-
-
 def _shared_start_pattern(prefixes: Sequence[str]) -> str:
     """An alternation of sorted prefixes that names each shared start once: ``J4(?:4|5)``."""
     if prefixes[0] == "":

@@ -10,6 +10,11 @@ from wardsift.layout import MAX_PATIENT_KEY, MIN_PATIENT_KEY, PATIENT, Dataset
 MONEY_TOTAL = "decimal(22,2)"
 
 
+def column_named(name: str) -> Column:
+    """A column by its exact name. Unlike in ``col``, dots and stars mean nothing special."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def valid_patient() -> Column:
     """Whether the patient key belongs to a person and not to a test or placeholder record."""
     return F.col(PATIENT).between(MIN_PATIENT_KEY, MAX_PATIENT_KEY)

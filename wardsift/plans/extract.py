@@ -22,13 +22,24 @@ from wardsift.functions.codes import (
     any_slot_equals,
     any_slot_starts_with,
     as_codes,
-    covering_prefixes,
 )
 from wardsift.functions.dates import DateLike, DateWindow
 from wardsift.functions.logic import all_of, any_of
 from wardsift.functions.records import valid_patient
-from wardsift.layout import CCI, CLAIMS, ICD9, ICD10, PATIENT, SLOTS, STAYS, Dataset
+from wardsift.layout import (
+    CCI,
+    CLAIMS,
+    ICD9,
+    ICD10,
+    MAX_PATIENT_KEY,
+    MIN_PATIENT_KEY,
+    PATIENT,
+    SLOTS,
+    STAYS,
+    Dataset,
+)
 from wardsift.sources.tables import in_column_order, require_columns
+from wardsift.sources.warehouse import SqlConditions
 
 Columns = str | Iterable[str] | None
 
@@ -78,12 +89,12 @@ class Extract(ABC):
         """Whether a record holds one of the listed codes."""
 
     @abstractmethod
-    def database_code_match(self, max_terms: int) -> Column:
-        """``code_match`` for a database, which may ignore case or trailing spaces.
+    def _age_in_sql(self, sql: SqlConditions) -> str:
+        """``age`` for a database."""
 
-        The first half is for the database: at most ``max_terms`` plain comparisons that every
-        match passes. The second is exact, in a form that Spark cannot hand down.
-        """
+    @abstractmethod
+    def _code_match_in_sql(self, sql: SqlConditions) -> str:
+        """``code_match`` for a database."""
 
     def tests(self) -> dict[str, Column]:
         """The conditions in force, by name, in the order a study flow table reports them."""
@@ -112,14 +123,17 @@ class Extract(ABC):
         self.check(records)
         return select_columns(records.where(self.condition()), self.columns)
 
-    def apply_in_database(self, view: DataFrame, max_terms: int) -> DataFrame:
-        """Like ``apply``, for a JDBC source and with the same result whatever its collation."""
-        self.check(view)
-        tests = self.tests()
+    def condition_in_sql(self, sql: SqlConditions) -> str:
+        """The whole ``condition`` for a database, however long the code lists are."""
+        tests = [
+            sql.encloses(self.window, *self._date_columns),
+            f"{sql.name(PATIENT)} BETWEEN {MIN_PATIENT_KEY} AND {MAX_PATIENT_KEY}",
+        ]
+        if self.age_band:
+            tests.append(sql.in_band(self.age_band, self._age_in_sql(sql)))
         if self.codes:
-            tests["codes"] = self.database_code_match(max_terms)
-        passing = view.where(all_of([*tests.values(), *self._implied_bounds()]))
-        return select_columns(passing, self.columns)
+            tests.append(self._code_match_in_sql(sql))
+        return " AND ".join(tests)
 
     def describe(self) -> dict[str, Any]:
         """The arguments as plain values, for logs and for the notes stored with an extract."""
@@ -177,14 +191,12 @@ class StayExtract(Extract):
             for system, prefixes in self.codes.items()
         )
 
-    def database_code_match(self, max_terms: int) -> Column:
-        limit = max_terms // sum(len(SLOTS[system]) for system in self.codes)
-        lists = [(SLOTS[system], prefixes) for system, prefixes in self.codes.items()]
-        broad = any_of(
-            any_slot_starts_with(slots, covering_prefixes(prefixes, limit), max_terms)
-            for slots, prefixes in lists
-        )
-        return broad & any_of(any_slot_starts_with(slots, prefixes, 0) for slots, prefixes in lists)
+    def _age_in_sql(self, sql: SqlConditions) -> str:
+        return sql.name(self._age_column)
+
+    def _code_match_in_sql(self, sql: SqlConditions) -> str:
+        lists = self.codes.items()
+        return sql.any_of([sql.any_starts_with(SLOTS[system], own) for system, own in lists])
 
 
 class ClaimExtract(Extract):
@@ -215,10 +227,12 @@ class ClaimExtract(Extract):
     def code_match(self) -> Column:
         return any_slot_equals(SLOTS[ICD9], self.codes.get(ICD9, ()))
 
-    def database_code_match(self, max_terms: int) -> Column:
-        listed = F.lit(list(self.codes[ICD9]))
-        exact = F.arrays_overlap(F.array(*SLOTS[ICD9]), listed)
-        return self.code_match() & exact if len(self.codes[ICD9]) <= max_terms else exact
+    def _age_in_sql(self, sql: SqlConditions) -> str:
+        # The cast keeps a wild birth year from overflowing the difference.
+        return f"CAST({{fn YEAR({sql.name('serv_dt')})}} AS FLOAT) - {sql.name(self._age_column)}"
+
+    def _code_match_in_sql(self, sql: SqlConditions) -> str:
+        return sql.any_equals(SLOTS[ICD9], self.codes[ICD9])
 
     def _implied_bounds(self) -> list[Column]:
         if self.age_band is None:

@@ -11,28 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from wardsift.plans.extract import Extract
 from wardsift.plans.inspection import overview, preview
 from wardsift.sources.store import Store
-from wardsift.sources.warehouse import WarehouseView
+from wardsift.sources.tables import Source
+from wardsift.sources.warehouse import SqlConditions, WarehouseView
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class ParquetFiles:
-    """Records in a Parquet file or folder."""
-
-    path: str
-
-
-@dataclass(frozen=True)
-class CatalogTable:
-    """Records in a table or view of Spark's catalog, such as ``health.stays``."""
-
-    name: str
-
-
-Source = ParquetFiles | CatalogTable | WarehouseView
-
-
 @dataclass(frozen=True)
 class NamedExtract:
     """One part of a study: what to extract, from where, and the name to keep it under."""
@@ -51,17 +35,18 @@ class StoredExtract:
     overview: DataFrame
 
 
+def prefiltered(spark: SparkSession, source: Source, extract: Extract) -> DataFrame:
+    """The checked source with all its columns. From a warehouse, only passing rows are fetched."""
+    records = source.read(spark)
+    extract.check(records)
+    if isinstance(source, WarehouseView):
+        return source.read(spark, extract.condition_in_sql(SqlConditions(spark, source.url)))
+    return records
+
+
 def extract_from(spark: SparkSession, source: Source, extract: Extract) -> DataFrame:
     """The extract of a source, lazily. Conditions are evaluated in the source where it can."""
-    match source:
-        case ParquetFiles(path):
-            return extract.apply(spark.read.parquet(path))
-        case CatalogTable(name):
-            return extract.apply(spark.table(name))
-        case WarehouseView():
-            view = source.read(spark, split_by=extract.dataset.record_id)
-            return extract.apply_in_database(view, source.max_pushed_terms)
-    raise TypeError(f"not a source of records: {source!r}")
+    return extract.apply(prefiltered(spark, source, extract))
 
 
 def run_study(study: Sequence[NamedExtract], store: Store) -> dict[str, StoredExtract]:
@@ -71,8 +56,10 @@ def run_study(study: Sequence[NamedExtract], store: Store) -> dict[str, StoredEx
     All sources are checked before anything is written.
     """
     planned = {part.name: extract_from(store.spark, part.source, part.extract) for part in study}
-    if len({store.path(name) for name in planned}) < len(study):
-        raise ValueError("the extracts of a study need different names")
+    names = [part.name + suffix for part in study for suffix in ("", "_preview", "_overview")]
+    # Views, and some file systems, do not tell names apart by case.
+    if len({store.path(name.lower()) for name in names}) < len(names):
+        raise ValueError("a study's extracts, previews and overviews need different names")
     return {part.name: _store_part(part, planned[part.name], store) for part in study}
 
 

@@ -9,7 +9,8 @@ from string import Template
 from typing import Any
 
 from wardsift.plans.extract import ClaimExtract, StayExtract
-from wardsift.plans.study import CatalogTable, NamedExtract, ParquetFiles, Source
+from wardsift.plans.study import NamedExtract
+from wardsift.sources.tables import CatalogTable, ParquetFiles, Source
 from wardsift.sources.warehouse import WarehouseView
 
 _EXTRACT_TYPES = {kind.dataset.name: kind for kind in (StayExtract, ClaimExtract)}
@@ -31,6 +32,15 @@ def read_study(path: str | Path) -> list[NamedExtract]:
     return study
 
 
+def read_sources(path: str | Path) -> dict[str, Source]:
+    """The source of each table for the ready-made jobs, from a file with a section per table."""
+    sections = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+    try:
+        return {name: _source(settings) for name, settings in sections.items()}
+    except (TypeError, ValueError) as error:
+        raise ValueError(f"{path}: {error}") from error
+
+
 def _named_extract(name: str, dataset: str, source: Any, **arguments: Any) -> NamedExtract:
     if dataset not in _EXTRACT_TYPES:
         raise ValueError(f"dataset must be one of {list(_EXTRACT_TYPES)}, got {dataset!r}")

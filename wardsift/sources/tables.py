@@ -1,8 +1,10 @@
-"""Opening file and catalog tables and checking their columns."""
+"""Opening tables in files, the catalog or a warehouse, and checking their columns."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+from hashlib import sha256
 
 import pandas as pd
 import pyarrow as pa
@@ -10,26 +12,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from wardsift.functions.records import column_named
+from wardsift.sources.warehouse import WarehouseView
+
+
+@dataclass(frozen=True)
+class ParquetFiles:
+    """Records in a Parquet file or folder."""
+
+    path: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All rows, lazily."""
+        return spark.read.parquet(self.path)
+
+
+@dataclass(frozen=True)
+class CatalogTable:
+    """Records in a table or view of Spark's catalog, such as ``health.stays``."""
+
+    name: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All rows, lazily."""
+        return spark.table(self.name)
+
+
+Source = ParquetFiles | CatalogTable | WarehouseView
+# What a batch job reads: a data folder, or else the source of each table by name.
+Tables = str | Mapping[str, Source]
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one Parquet file or a folder of them."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+def source_of(data_dir: Tables, name: str) -> Source:
+    """Where one of a job's tables comes from."""
+    if not isinstance(data_dir, Mapping):
+        return ParquetFiles(table_path(data_dir, name))
+    if name not in data_dir:
+        raise ValueError(f"no source is given for {name}")
+    return data_dir[name]
 
 
-def read_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def read_table(spark: SparkSession, data_dir: Tables, name: str) -> DataFrame:
+    """One of a job's tables."""
+    return source_of(data_dir, name).read(spark)
+
+
+def read_records(spark: SparkSession, data_dir: Tables) -> tuple[DataFrame, DataFrame]:
     """The stays and the claims of a data folder."""
     return read_table(spark, data_dir, "stays"), read_table(spark, data_dir, "claims")
 
 
-def register_table(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Make a table visible to all sessions of the application and return its qualified name."""
-    read_table(spark, data_dir, name).createOrReplaceGlobalTempView(name)
-    return f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}"
+def register_table(spark: SparkSession, data_dir: Tables, name: str) -> str:
+    """Make a table visible to all sessions of the application and return its qualified name.
+
+    The name depends on the source, so jobs on different data cannot replace each other's.
+    """
+    source = source_of(data_dir, name)
+    view = f"{name}_{sha256(repr(source).encode()).hexdigest()[:12]}"
+    source.read(spark).createOrReplaceGlobalTempView(view)
+    return f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -44,8 +90,8 @@ def small_table(spark: SparkSession, rows: pd.DataFrame) -> DataFrame:
 
 
 def in_column_order(frame: DataFrame, names: Iterable[str]) -> DataFrame:
-    """The named columns. Unlike in ``select``, dots and stars in a name mean nothing special."""
-    return frame.select([f"`{name.replace('`', '``')}`" for name in names])
+    """The columns with exactly these names."""
+    return frame.select([column_named(name) for name in names])
 
 
 def require_columns(frame: DataFrame, names: Iterable[str], source: str) -> None:

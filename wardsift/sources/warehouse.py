@@ -1,11 +1,85 @@
-"""Views in a SQL warehouse, read in parallel over JDBC."""
+"""Views in a SQL warehouse, filtered by the database and read in parallel over JDBC."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date, timedelta
+from itertools import batched, groupby
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardsift.functions.ages import AgeBand
+from wardsift.functions.dates import DateWindow
+from wardsift.functions.records import column_named
+from wardsift.layout import CLAIMS, PATIENT, STAYS
+
+# Some databases refuse longer lists, so a longer one becomes several.
+_IN_LIST_VALUES = 1_000
+
+
+class SqlConditions:
+    """Conditions as text for one database. Functions and dates use the portable JDBC escapes."""
+
+    def __init__(self, spark: SparkSession, url: str) -> None:
+        self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+
+    def name(self, identifier: str) -> str:
+        """A quoted column, view or schema name."""
+        return self._dialect.quoteIdentifier(identifier)
+
+    def encloses(self, window: DateWindow, first: str, last: str) -> str:
+        """As ``DateWindow.encloses``."""
+        starts_in_time = f"{self.name(first)} >= {{d '{window.start}'}}"
+        if window.end == date.max:
+            return f"{starts_in_time} AND {self.name(last)} IS NOT NULL"
+        return f"{starts_in_time} AND {self.name(last)} < {{d '{window.end + timedelta(days=1)}'}}"
+
+    def in_band(self, band: AgeBand, age: str) -> str:
+        """Whether the expression ``age`` lies in the band."""
+        bounds = {">=": band.lower} | ({} if band.upper is None else {"<=": band.upper})
+        finite = {test: max(min(bound, 1e30), -1e30) for test, bound in bounds.items()}
+        return " AND ".join(f"{age} {test} {bound:.16E}" for test, bound in finite.items())
+
+    def any_equals(self, slots: Sequence[str], codes: Sequence[str]) -> str:
+        """Whether a slot equals a code, even where the database ignores trailing spaces."""
+        plain = self._lists(code for code in codes if not code.endswith(" "))
+        spaced = self._lists(f"{code}." for code in codes if code.endswith(" "))
+        terms = []
+        for slot in map(self.name, slots):
+            terms += [f"({slot} IN ({values}) AND {slot} NOT LIKE '% ')" for values in plain]
+            terms += [f"{{fn CONCAT({slot}, '.')}} IN ({values})" for values in spaced]
+        return self.any_of(terms)
+
+    def any_starts_with(self, slots: Sequence[str], prefixes: Sequence[str]) -> str:
+        """Whether a slot starts with a prefix: a list per length, and ``LIKE`` for wildcards."""
+        special = [own for own in prefixes if own[-1:] in ("", " ") or "%" in own or "_" in own]
+        patterns = [self._dialect.compileValue(f"{own.replace('!', '!!')}%") for own in special]
+        by_length = groupby(sorted(sorted(set(prefixes) - set(special)), key=len), len)
+        lists = [(size, values) for size, own in by_length for values in self._lists(own)]
+
+        def matches(slot: str) -> str:
+            # On a bare column, a database may turn a pattern into a range and pad its bounds.
+            terms = [f"{{fn CONCAT({slot}, '')}} LIKE {own} ESCAPE '!'" for own in patterns]
+            for size, values in lists:
+                # Not every database lets a substring reach beyond the end of its text.
+                padded = f"{{fn CONCAT({slot}, '{' ' * size}')}}"
+                terms.append(f"{{fn SUBSTRING({padded}, 1, {size})}} IN ({values})")
+            return f"({slot} IS NOT NULL AND {self.any_of(terms)})"
+
+        return self.any_of([matches(self.name(slot)) for slot in slots])
+
+    def any_of(self, terms: Sequence[str]) -> str:
+        """The disjunction of one or more terms, balanced so that no parser nests deeply."""
+        if len(terms) == 1:
+            return terms[0]
+        middle = len(terms) // 2
+        return f"({self.any_of(terms[:middle])} OR {self.any_of(terms[middle:])})"
+
+    def _lists(self, values: Iterable[str]) -> list[str]:
+        literals = map(self._dialect.compileValue, values)
+        return [", ".join(some) for some in batched(literals, _IN_LIST_VALUES)]
 
 
 @dataclass(frozen=True)
@@ -14,8 +88,9 @@ class WarehouseView:
 
     ``options`` go to Spark's JDBC reader unchanged, for example ``user`` and ``password``.
     ``connections`` is the most that are open at a time. Each task opens its own and closes it
-    when it ends, whether it succeeds or fails. ``max_pushed_terms`` is the most ``LIKE`` terms in
-    a statement, and the most values in an ``IN`` list.
+    when it ends, whether it succeeds or fails. Rows are dealt to them by the remainder of the
+    integer column ``split_by``, which spreads even a few days' records evenly. By default that is
+    the record id or, in a view without one, the patient key.
     """
 
     url: str = field(repr=False)
@@ -23,28 +98,30 @@ class WarehouseView:
     view: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
-    max_pushed_terms: int = 1_000
+    split_by: str | None = None
 
-    def read(self, spark: SparkSession, split_by: str) -> DataFrame:
-        """The view with its own column names and types, in ranges of the integer ``split_by``.
+    def read(self, spark: SparkSession, where: str = "1 = 1") -> DataFrame:
+        """The rows for which the database finds ``where`` true, with the view's names and types.
 
-        Filters and projections on the result become part of the statements the database runs.
+        Later projections, and filters on anything but text, also become part of its statements.
+        Text is compared by Spark, so no result depends on the database's collation.
         """
-        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        view = f"{dialect.quoteIdentifier(self.schema)}.{dialect.quoteIdentifier(self.view)}"
-        column = dialect.quoteIdentifier(split_by)
-        bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {view}"
-        lowest, highest = self._reader(spark).option("query", bounds).load().first()
-        reader = self._reader(spark).option("dbtable", view)
-        if lowest is not None:
-            reader = reader.options(
-                partitionColumn=split_by,
-                lowerBound=int(lowest),
-                upperBound=int(highest),
-                numPartitions=self.connections,
-            )
-        return reader.load()
-
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
-        options = {"fetchsize": "10000", **self.options, "url": self.url}
-        return spark.read.format("jdbc").options(**options)
+        sql = SqlConditions(spark, self.url)
+        view = f"{sql.name(self.schema)}.{sql.name(self.view)}"
+        options = {"fetchsize": "10000", **self.options}
+        columns = spark.read.jdbc(self.url, view, properties=options).columns
+        parts = [f"({share}) AND {where}" for share in self._shares(sql, columns)]
+        rows = spark.read.jdbc(self.url, view, predicates=parts, properties=options)
+        texts = [name for name, kind in rows.dtypes if kind == "string"]
+        return rows.withColumns({name: F.substr(column_named(name), F.lit(1)) for name in texts})
+
+    def _shares(self, sql: SqlConditions, columns: Sequence[str]) -> list[str]:
+        """One condition per connection, of which every row meets exactly one."""
+        if self.split_by and self.split_by not in columns:
+            raise ValueError(f"unknown columns in {self.view}: {[self.split_by]}")
+        usual = (self.split_by, STAYS.record_id, CLAIMS.record_id, PATIENT)
+        column = next((sql.name(name) for name in usual if name in columns), None)
+        if column is None or self.connections <= 1:
+            return ["1 = 1"]
+        remainder = f"COALESCE({{fn ABS({{fn MOD({column}, {self.connections})}})}}, 0)"
+        return [f"{remainder} = {number}" for number in range(self.connections)]
