@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from tests.support import physical_plan, rows_of, stopped_at, values
-from tests.tables import claim, frame, stay
+from tests.tables import claim, frame, request, stay
 from wardsift import ClaimExtract
 from wardsift.layout import CLAIM_PRESET, CLAIMS, STAY_PRESET, STAYS
 from wardsift.plans.monthly import read_month, store_by_month
@@ -24,11 +24,6 @@ BILLED = [
 ]
 
 
-def request(request_id, start="2021-01-01", end="2021-12-31", dataset="claims", **others):
-    window = {"start_date": start, "end_date": end}
-    return {"request_id": request_id, "dataset": dataset} | window | others
-
-
 @pytest.fixture
 def claims(spark):
     return frame(spark, "claims", BILLED)
@@ -37,7 +32,8 @@ def claims(spark):
 def test_a_restart_writes_only_the_missing_months(store, claims):
     with stopped_at("archive", write_no=3, published=False):
         store_by_month(claims, EXTRACT, store, "archive", months_per_write=1)
-    assert values(store.read("archive"), "msp_id") == [1, 1]
+    assert values(store.drafts().read("archive"), "msp_id") == [1, 1]
+    assert store.version("archive") == 0
     assert store_by_month(claims, EXTRACT, store, "archive") == [FEBRUARY, APRIL]
     assert store_by_month(claims, EXTRACT, store, "archive") == []
     assert values(store.read("archive"), "msp_id") == [1, 1, 2, 3]
@@ -65,9 +61,10 @@ def test_other_arguments_start_the_archive_afresh(store, claims):
 def test_a_restart_neither_redoes_nor_doubles_requests(spark, store, claims, published):
     asked = [request(1), request(2, diag_codes=["493"]), request(3, end="2021-01-31")]
     requests = frame(spark, "study_requests", [*asked, request(4, age_filter="90+")])
-    with stopped_at("requested_claims", write_no=2, published=published):
+    with stopped_at("requested_claims", write_no=3, published=published):
         serve_requests(claims, requests, CLAIMS, store, requests_per_pass=1)
-    finished_files = set(store.read("requested_claims").inputFiles())
+    finished_files = set(store.drafts().read("requested_claims").inputFiles())
+    assert finished_files and store.version("requested_claims") == 0
 
     served = serve_requests(claims, requests, CLAIMS, store)
     assert served.columns == ["request_id", *CLAIM_PRESET]

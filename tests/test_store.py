@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import rows_of, values
 from wardsift import Store
 from wardsift.sources.files import publish_json, read_json
-from wardsift.sources.keyed import KeyedTable
+from wardsift.sources.keyed import Buckets, KeyedTable
 from wardsift.sources.scratch import held, materialize, shared_folder
 
 
@@ -64,8 +64,32 @@ def test_a_published_file_is_never_overwritten(spark, tmp_path):
     assert read_json(spark, path) == {"run": 1}
 
 
-def test_upserts_behave_like_a_dictionary_across_rewrites(spark, store):
-    table = KeyedTable(store, "pairs", ["key"], pairs(spark, (0, 0)).schema, max_changes=2)
+@pytest.mark.parametrize(("partition_by", "batches"), [(None, 200), ("value", 20)])
+def test_many_small_batches_leave_few_folders(spark, store, partition_by, batches):
+    for number in range(batches):
+        store.append_batch("log", pairs(spark, (number, "a/b")), partition_by, notes={"no": number})
+    assert store.writes_per_partition("log").total() <= 17
+    assert rows_of(store.read("log")) == sorted([(no, "a/b") for no in range(batches)], key=repr)
+    assert store.notes("log") == {"no": batches - 1}
+
+
+def test_a_few_keys_open_and_compact_only_their_bucket(spark, store):
+    rows, buckets = pairs(spark, *((key, 0) for key in range(40))), Buckets("key", 4)
+    table = KeyedTable(store, "pairs", ["key"], rows.schema, max_changes=1, buckets=buckets)
+    table.replace(rows)
+    before = set(table.read().inputFiles())
+    for value in (1, 2):
+        table.upsert(pairs(spark, (7, value)))
+    (own,) = buckets.touched_by(pairs(spark, (7, 0)))
+    opened, rewritten = table.read([own]).inputFiles(), before ^ set(table.read().inputFiles())
+    assert rewritten & before and all(f"key_bucket={own}" in path for path in [*opened, *rewritten])
+    assert (7, 2) in rows_of(table.read([own]))
+
+
+@pytest.mark.parametrize("buckets", [None, Buckets("key", 2)])
+def test_upserts_behave_like_a_dictionary_across_rewrites(spark, store, buckets):
+    schema = pairs(spark, (0, 0)).schema
+    table = KeyedTable(store, "pairs", ["key"], schema, max_changes=2, buckets=buckets)
     assert table.read().count() == 0
     expected = {}
     for changes in [{1: 1, 2: 1}, {2: 2, 3: 2}, {1: -1, 9: -1}, {3: -1}, {1: 5}, {2: 6}]:

@@ -12,16 +12,16 @@ from wardsift.layout import CLAIM_PRESET, PATIENT
 from wardsift.plans.definitions import AIRWAY, ALL_YEARS, STUDY_YEAR
 from wardsift.plans.extract import ClaimExtract
 from wardsift.sources.store import Store
-from wardsift.sources.tables import read_records, read_table
+from wardsift.sources.tables import Tables, read_records, read_table
 
 
-def coerce_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def coerce_date(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The typed dates of every submission as dates, with a count of the unreadable ones."""
     return submitted_dates(read_table(spark, data_dir, "stay_submissions"))
 
 
 def load_stay_submissions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Load the latest valid submission of each stay into the slot layout."""
     submissions = read_table(spark, data_dir, "stay_submissions")
@@ -29,14 +29,14 @@ def load_stay_submissions(
 
 
 def merge_claim_revisions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Apply all revisions to a stored copy of the claims."""
     return merge_revisions(*_claims_and_revisions(spark, data_dir), Store(spark, output_dir))
 
 
 def refresh_claim_extract(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Update the stored airway claim extract and report what entered, left or changed."""
     claims, revisions = _claims_and_revisions(spark, data_dir)
@@ -50,7 +50,7 @@ def refresh_claim_extract(
     )
 
 
-def claim_extract_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_extract_as_of(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The study year's airway claims as they were known on the year's last day."""
     extract = ClaimExtract(
         *STUDY_YEAR,
@@ -60,11 +60,13 @@ def claim_extract_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_as_of(*_claims_and_revisions(spark, data_dir), extract, extract.window.end)
 
 
-def patient_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def patient_index(
+    spark: SparkSession, data_dir: Tables, output_dir: str | None = None
+) -> DataFrame:
     """Store the table ``patients``, reconciled from all stays and claims."""
     patients = reconcile_patients(*read_records(spark, data_dir))
     return Store(spark, output_dir).save("patients", patients)
 
 
-def _claims_and_revisions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _claims_and_revisions(spark: SparkSession, data_dir: Tables) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "claims"), read_table(spark, data_dir, "claim_revisions")

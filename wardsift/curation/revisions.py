@@ -42,10 +42,11 @@ def kept_columns(extract: ClaimExtract) -> list[str]:
 
 
 def merge_revisions(claims: DataFrame, revisions: DataFrame, store: Store) -> DataFrame:
-    """Apply revisions to ``current_claims``, which starts as ``claims``, and return its claims.
+    """Make ``current_claims`` equal to ``claims`` after all revisions so far, and return it.
 
-    The table remembers deletions, so revisions may come in any number of deliveries, in any
-    order and repeatedly. Those of an unknown kind go to ``rejected_revisions``.
+    ``winning_revisions`` remembers each claim's latest revision, so they may come in any number
+    of deliveries, in any order and repeatedly. Those of an unknown kind go to
+    ``rejected_revisions``. A later run writes only the claims that differ.
     """
     quarantine = KeyedTable(store, "rejected_revisions", ["revision_id"], revisions.schema)
     quarantine.upsert(revisions.where(~is_known_change()).distinct())
@@ -53,35 +54,38 @@ def merge_revisions(claims: DataFrame, revisions: DataFrame, store: Store) -> Da
     versions = revisions.where(is_known_change()).select(
         *CLAIM_PRESET, *REVISION_ORDER, "change_type"
     )
-    table = KeyedTable(store, "current_claims", ["msp_id"], versions.schema)
-    if not table.exists():
-        # As versions without a time, the claims lose to any revision, all in one shuffle.
-        versions = versions.unionByName(claims.select(*CLAIM_PRESET), allowMissingColumns=True)
-    table.upsert_newer(versions, REVISION_ORDER, remove_if=is_deletion())
-    return table.read().select(*CLAIM_PRESET, "revision_id")
+    winners = KeyedTable(store, "winning_revisions", ["msp_id"], versions.schema)
+    winners.upsert_newer(versions, REVISION_ORDER)
+    revised = winners.read().withColumn("new", F.when(~is_deletion(), F.struct(*CLAIM_PRESET)))
+    current = _after_revisions(claims.select(*CLAIM_PRESET), revised)
+
+    table = KeyedTable(store, "current_claims", ["msp_id"], current.schema)
+    if table.exists():
+        table.apply(table.differences(current))
+    else:
+        table.replace(current)
+    return table.read()
 
 
 def refresh_extract(
     claims: DataFrame, revisions: DataFrame, extract: ClaimExtract, store: Store, name: str
 ) -> DataFrame:
-    """Bring the stored extract ``name`` up to date with all revisions so far; return what changed.
+    """Make the stored extract ``name`` equal to that of the revised claims; return what changed.
 
-    ``claims`` is read only if the extract is not stored yet. After that the work follows the
-    size of the revisions and the extract, and only rows that differ are written.
+    If it is not stored yet, or with other arguments, it first becomes the extract of the claims as
+    they are. Both inputs are filtered before they meet, and only rows that differ are written.
     """
-    columns = kept_columns(extract)
-    original = claims.where(extract.condition()).select(columns)
-    table = KeyedTable(store, name, ["msp_id"], original.schema)
-    if not table.exists():
-        table.upsert(original.distinct())
+    original = claims.where(extract.condition()).select(kept_columns(extract))
+    table, arguments = KeyedTable(store, name, ["msp_id"], original.schema), extract.describe()
+    if store.notes(name).get("arguments") != arguments:
+        table.replace(original.distinct(), {"arguments": arguments})
+        original = table.read()
 
-    old, new = F.col("old"), F.col("new")
-    stored = table.read().select("msp_id", F.struct(*columns).alias("old"))
-    compared = _revised_rows(revisions, extract).join(stored, "msp_id", "left")
-    changes = store.save(f"{name}_changes", compared.where(~old.eqNullSafe(new)))
-    values = [new[column].alias(column) for column in columns if column != "msp_id"]
-    table.upsert(changes.select("msp_id", *values, new), remove_if=new.isNull())
+    current = _after_revisions(original, _revised_rows(revisions, extract))
+    changes = store.save(f"{name}_changes", table.differences(current))
+    table.apply(changes)
 
+    old, new = F.col("old"), F.col("new")
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return changes.select("msp_id", kind.alias("change_kind"), old, new)
 
@@ -96,7 +100,14 @@ def extract_as_of(
     midnight = F.date_add(date_literal(day), 1).cast(revisions.schema["revised_at"].dataType)
     revised = _revised_rows(revisions.where(F.col("revised_at") < midnight), extract)
     loaded = claims.where((F.col("load_date") <= date_literal(day)) & extract.condition())
-    unrevised = loaded.select(kept_columns(extract)).distinct().join(revised, "msp_id", "anti")
+    return _after_revisions(loaded.select(kept_columns(extract)), revised)
+
+
+def _after_revisions(claims: DataFrame, revised: DataFrame) -> DataFrame:
+    """Each claim without a revision once, and the ``new`` rows with their ``revision_id``."""
+    # Only the revised ids are held in memory, and the wide claims are never sorted.
+    ids = revised.select("msp_id").hint("shuffle_hash")
+    unrevised = claims.distinct().join(ids, "msp_id", "anti")
     rewritten = revised.where(F.isnotnull("new")).select("new.*", "revision_id")
     return rewritten.unionByName(unrevised, allowMissingColumns=True)
 

@@ -1,16 +1,17 @@
 """Reducing repeated deliveries and versions of a record to one row.
 
-Both steps are aggregations and not windows, so even a huge group of copies shrinks to one row per
+All steps are aggregations and not windows, so even a huge group of copies shrinks to one row per
 task before it is shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardsift.functions.records import column_named
 from wardsift.layout import PATIENT, Dataset
 
 
@@ -24,3 +25,14 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     others = [name for name in rows.columns if name not in keys]
     latest = F.max_by(F.struct(*others), F.struct(*order))
     return rows.groupBy(*keys).agg(latest.alias("latest")).select(*keys, "latest.*")
+
+
+def checksums(rows: DataFrame, group: Column) -> dict[Hashable, str]:
+    """The count and a checksum of the rows in each of a bounded number of groups, such as months.
+
+    Neither depends on the order of the rows, and a repeated row counts each time.
+    """
+    values = [column_named(name) for name in rows.columns]
+    # A hash skips nulls, so without their flags a value could move between columns unnoticed.
+    row_hash = F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(20,0)")
+    return dict(rows.groupBy(group).agg(F.concat_ws(":", F.count("*"), F.sum(row_hash))).collect())

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardsift.functions.dates import DateLike, as_date, date_literal, month_start
+from wardsift.operators.records import checksums
 from wardsift.plans.extract import Extract, select_columns
 from wardsift.sources.store import Store
 
@@ -23,45 +24,43 @@ def store_by_month(
     name: str,
     *,
     refresh: Iterable[DateLike] = (),
-    months_per_write: int = 24,
+    months_per_write: int = 12,
 ) -> list[date]:
     """Store an extract partitioned by ``service_month`` and return the months it had to write.
 
-    A month is complete if it was stored with the same arguments and holds as many rows as the
-    source does. Complete months are left alone, unless ``refresh`` names a day in them. Each
-    write reads its own date range and is published at once, so a stop loses at most
-    ``months_per_write`` months of work.
+    A month is complete if it was stored with the same arguments and has the row count and checksum
+    of the source. Complete months are left alone, unless ``refresh`` names a day in them. Each
+    write reads its own date range into a draft, so a stop loses at most ``months_per_write``
+    months of work. Readers see the earlier table until the whole draft is verified.
     """
     extract.check(records)
-    day, arguments = F.col(extract.dataset.event_date), extract.describe()
+    day = F.col(extract.dataset.event_date)
     passing = records.where(extract.condition()).withColumn(MONTH, month_start(day))
     columns = [*(extract.columns or records.columns), MONTH]
-    if store.notes(name) != arguments:
-        store.clear(name, select_columns(passing, columns).schema, notes=arguments)
+    wanted = select_columns(passing, columns)
+    draft, arguments = store.drafts(), extract.describe() | {"types": wanted.schema.simpleString()}
+    if draft.notes(name) != arguments:
+        draft.clear(name, wanted.schema, notes=arguments)
 
-    expected = _rows_per_month(passing)
-    stale = _differing(expected, _rows_per_month(store.read(name)))
-    pending = sorted(stale | {as_date(chosen).replace(day=1) for chosen in refresh})
+    expected = checksums(wanted, F.col(MONTH))
+
+    def differing() -> set[date]:
+        found = checksums(draft.read(name), F.col(MONTH))
+        return {month for month, _ in expected.items() ^ found.items()}
+
+    pending = sorted(differing() | {as_date(chosen).replace(day=1) for chosen in refresh})
     for months in batched(pending, months_per_write):
         starts = [date_literal(month) for month in months]
         in_range = (day >= starts[0]) & (day < F.add_months(starts[-1], 1))
         rows = select_columns(passing.where(in_range & F.col(MONTH).isin(starts)), columns)
-        store.append(name, rows, partition_by=MONTH, notes=arguments, replacing=months)
+        draft.append(name, rows, partition_by=MONTH, notes=arguments, replacing=months)
 
-    if wrong := _differing(expected, _rows_per_month(store.read(name))):
+    if pending and (wrong := differing()):
         raise RuntimeError(f"{name} differs from its source in {sorted(map(str, wrong))}")
+    store.publish_draft(name)
     return pending
 
 
 def read_month(store: Store, name: str, day: DateLike) -> DataFrame:
     """The stored rows of the month that holds ``day``. No other month's files are opened."""
     return store.read(name).where(F.col(MONTH) == month_start(date_literal(day)))
-
-
-def _rows_per_month(rows: DataFrame) -> dict[date, int]:
-    """Row counts by month: as many entries as the calendar has, whatever the size of the data."""
-    return dict(rows.groupBy(MONTH).count().collect())
-
-
-def _differing(expected: dict[date, int], found: dict[date, int]) -> set[date]:
-    return {month for month, _ in expected.items() ^ found.items()}

@@ -7,6 +7,7 @@ month, in an equi-join, and the rest of a request's conditions is tested on thes
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from wardsift.layout import (
     STAYS,
     Dataset,
 )
+from wardsift.operators.records import checksums
 from wardsift.sources.store import Store
 from wardsift.sources.tables import require_columns
 
@@ -40,7 +42,16 @@ _AGE_FILTER = rf"\A({AGE_PATTERN})(?:,({AGE_PATTERN})|\+)\z"
 # Months share this many join keys, which bounds the copies of a request however long its window.
 _MONTH_KEYS = 60
 # A stay separated before its admission can pass a window that holds neither of its dates.
-_INVERTED_KEY = -1
+_INVERTED_KEY = _MONTH_KEYS
+# Every request is a folder in the table's manifest, which one machine has to hold.
+_MAX_REQUESTS = 100_000
+
+
+def check_requests(records: DataFrame, requests: DataFrame, dataset: Dataset) -> None:
+    """Refuse records or requests that lack a column which serving them needs."""
+    require_columns(records, dataset.preset, dataset.name)
+    arguments = ["request_id", "dataset", "start_date", "end_date", "age_filter"]
+    require_columns(requests, [*arguments, *_CODE_COLUMNS[dataset]], "the requests")
 
 
 def validate_requests(requests: DataFrame, dataset: Dataset) -> DataFrame:
@@ -68,13 +79,12 @@ def match_stays(stays: DataFrame, accepted: DataFrame) -> DataFrame:
     """Each row of ``stays`` once for every accepted request it passes, with ``request_id``."""
     requests = accepted.withColumns(
         {
-            "month_key": F.explode(F.array_append(_window_keys(), _INVERTED_KEY)),
+            "month_key": F.explode(_window_keys(STAYS)),
             "diagnoses": _prefix_list("icd_codes", stored_diagnosis),
             "interventions": _prefix_list("cci_codes", stored_intervention),
         }
     )
     admitted, separated = F.col("admission_date"), F.col("separation_date")
-    key = F.when(separated < admitted, _INVERTED_KEY).otherwise(_month_key(admitted))
     conditions = [
         admitted >= F.col("first_day"),
         separated <= F.col("last_day"),
@@ -85,7 +95,7 @@ def match_stays(stays: DataFrame, accepted: DataFrame) -> DataFrame:
     ]
     keyed = stays.where(valid_patient()).withColumns(
         {
-            "month_key": key,
+            "month_key": _month_key(STAYS),
             "stored_diagnoses": filled_slots(DIAGNOSIS_SLOTS),
             "stored_interventions": filled_slots(INTERVENTION_SLOTS),
         }
@@ -96,7 +106,7 @@ def match_stays(stays: DataFrame, accepted: DataFrame) -> DataFrame:
 
 def match_claims(claims: DataFrame, accepted: DataFrame) -> DataFrame:
     """Each row of ``claims`` once for every accepted request it passes, with ``request_id``."""
-    requests = accepted.withColumn("month_key", F.explode(_window_keys()))
+    requests = accepted.withColumn("month_key", F.explode(_window_keys(CLAIMS)))
     served = F.col("serv_dt")
     conditions = [
         served.between(F.col("first_day"), F.col("last_day")),
@@ -104,7 +114,7 @@ def match_claims(claims: DataFrame, accepted: DataFrame) -> DataFrame:
         (F.size("diag_codes") == 0)
         | any_of(F.array_contains("diag_codes", F.col(slot)) for slot in CLAIM_SLOTS),
     ]
-    keyed = claims.where(valid_patient()).withColumn("month_key", _month_key(served))
+    keyed = claims.where(valid_patient()).withColumn("month_key", _month_key(CLAIMS))
     pairs = keyed.join(requests, "month_key")
     return pairs.where(all_of(conditions)).select("request_id", *claims.columns)
 
@@ -119,10 +129,13 @@ def serve_requests(
     """Store the extract of every accepted request and return all of them, with ``request_id``.
 
     ``requested_<dataset>`` gets one partition per request, with the preset columns, and
-    ``rejected_<dataset>_requests`` gets the others with their reason. The ids of a pass are
-    published together with its rows, so a restart neither redoes nor doubles a request.
+    ``rejected_<dataset>_requests`` gets the others with their reason.
+
+    A request is finished as long as neither its arguments nor the records of its months change.
+    A later run serves the others and retires the extracts of rejected and withdrawn requests.
+    Passes go to a draft, which a restart continues and which readers see only when it is whole.
     """
-    require_columns(records, dataset.preset, dataset.name)
+    check_requests(records, requests, dataset)
     match = match_stays if dataset is STAYS else match_claims
     records, name = records.select(*dataset.preset), f"requested_{dataset.name}"
 
@@ -131,18 +144,21 @@ def serve_requests(
     store.write(f"rejected_{dataset.name}_requests", rejected)
     accepted = validated.where(F.isnull("rejection"))
 
-    finished = store.notes(name).get("finished", [])
-    while True:
-        waiting = accepted.select("request_id").where(~F.col("request_id").isin(finished))
-        ids = [row.request_id for row in waiting.orderBy("request_id").take(requests_per_pass)]
-        if ids:
-            finished = finished + ids
-            # A pass has a bounded number of requests, so the records are never shuffled to them.
-            rows = match(records, F.broadcast(accepted.where(F.col("request_id").isin(ids))))
-            store.append(name, rows, partition_by="request_id", notes={"finished": finished})
-        if len(ids) < requests_per_pass:
-            layout = records.select(F.lit(None).cast("bigint").alias("request_id"), "*")
-            return store.read(name, if_missing=layout.schema)
+    draft, wanted = store.drafts(), _fingerprints(records, accepted, dataset)
+    stored = draft.notes(name).get("finished", {})
+    finished = dict(stored.items() & wanted.items())
+    if finished != stored or not draft.version(name):
+        nothing = records.limit(0).select(F.lit(None).cast("bigint").alias("request_id"), "*")
+        outdated = stored.keys() - finished.keys()
+        draft.append(name, nothing, "request_id", {"finished": finished}, replacing=outdated)
+
+    for ids in batched(sorted(wanted.keys() - finished.keys(), key=int), requests_per_pass):
+        finished |= {request_id: wanted[request_id] for request_id in ids}
+        # A pass has a bounded number of requests, so the records are never shuffled to them.
+        chosen = F.broadcast(accepted.where(F.col("request_id").isin(*map(int, ids))))
+        draft.append(name, match(records, chosen), "request_id", {"finished": finished})
+    store.publish_draft(name)
+    return store.read(name)
 
 
 def claim_request_report(requests: DataFrame, extracts: DataFrame) -> DataFrame:
@@ -166,14 +182,32 @@ def claim_request_report(requests: DataFrame, extracts: DataFrame) -> DataFrame:
     )
 
 
-def _month_key(day: Column) -> Column:
-    return F.pmod(month_number(day), F.lit(_MONTH_KEYS))
+def _fingerprints(records: DataFrame, accepted: DataFrame, dataset: Dataset) -> dict[str, str]:
+    """By request id, a digest of its arguments and of all the records that it could get."""
+    sums = checksums(records.where(valid_patient()), _month_key(dataset))
+    by_key = F.lit([sums.get(key, "") for key in range(_INVERTED_KEY + 1)])
+    inputs = F.transform(_window_keys(dataset), lambda key: by_key[key])
+    arguments = F.struct("start_date", "end_date", "age_filter", *_CODE_COLUMNS[dataset], inputs)
+    digests = accepted.select(F.col("request_id").cast("string"), F.md5(F.to_json(arguments)))
+    found = digests.take(_MAX_REQUESTS + 1)
+    if len(found) > _MAX_REQUESTS:
+        raise ValueError(f"one store takes at most {_MAX_REQUESTS} requests per dataset")
+    return dict(found)
+
+
+def _month_key(dataset: Dataset) -> Column:
+    day = F.col(dataset.event_date)
+    key = F.pmod(month_number(day), F.lit(_MONTH_KEYS))
+    if dataset is STAYS:
+        return F.when(F.col("separation_date") < day, _INVERTED_KEY).otherwise(key)
+    return key
 
 
-def _window_keys() -> Column:
+def _window_keys(dataset: Dataset) -> Column:
     first = month_number("first_day")
     last = F.least(F.greatest(month_number("last_day"), first), first + _MONTH_KEYS - 1)
-    return F.transform(F.sequence(first, last), lambda month: F.pmod(month, F.lit(_MONTH_KEYS)))
+    keys = F.transform(F.sequence(first, last), lambda month: F.pmod(month, F.lit(_MONTH_KEYS)))
+    return F.array_append(keys, _INVERTED_KEY) if dataset is STAYS else keys
 
 
 def _in_age_band(age: Column) -> Column:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,17 +15,35 @@ from wardsift.operators.records import latest_per_key
 from wardsift.sources.store import Notes, Store
 from wardsift.sources.tables import empty_table
 
+BUCKET = "key_bucket"
+
 _CHANGE_NO = "change_no"
 _REMOVED = "is_removal"
 _KEEPS_REMOVALS = "keeps_removals"
 
 
+class Buckets(NamedTuple):
+    """A fixed number of partitions by the hash of a column, so that a few keys open few files."""
+
+    column: str
+    count: int
+
+    def number(self) -> Column:
+        """The bucket of a row."""
+        return F.pmod(F.hash(self.column), F.lit(self.count)).alias(BUCKET)
+
+    def touched_by(self, rows: DataFrame) -> list[int]:
+        """The buckets that hold the keys of ``rows``."""
+        return [row[0] for row in rows.select(self.number()).distinct().collect()]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per non-null key.
 
     Changes are appended and take precedence when the table is read, so an upsert writes what it
-    changes and not what the table holds. After ``max_changes`` upserts the table is compacted.
+    changes and not what the table holds. A bucket, or else the whole table, is compacted once it
+    has taken ``max_changes`` upserts. A key must never change its value in the bucket column.
     """
 
     store: Store
@@ -32,36 +51,43 @@ class KeyedTable:
     keys: list[str]
     schema: StructType
     max_changes: int = 16
+    buckets: Buckets | None = None
 
     @classmethod
     def open(cls, store: Store, name: str) -> KeyedTable:
         """A table that an earlier job has written, with the keys and schema it was given."""
-        rows, notes = store.read_with_notes(name)
-        return cls(store, name, notes["keys"], rows.drop(_CHANGE_NO, _REMOVED).schema)
+        rows, notes = store.read_with_notes(name, partitions=[])
+        buckets = notes.get("buckets") and Buckets(*notes["buckets"])
+        schema = rows.drop(_CHANGE_NO, _REMOVED, BUCKET).schema
+        return cls(store, name, notes["keys"], schema, buckets=buckets)
 
     def exists(self) -> bool:
         """Whether the table has been written."""
         return self.store.version(self.name) > 0
 
-    def read(self) -> DataFrame:
-        """The current rows; none before the first write."""
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows, of all or some buckets; none before the first write."""
         if not self.exists():
             return empty_table(self.store.spark, self.schema)
-        return self._last_changes().where(~F.col(_REMOVED)).select(self.schema.names)
+        return self._last_changes(buckets).where(~F.col(_REMOVED)).select(self.schema.names)
+
+    def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Start the table afresh with one row per key."""
+        notes = self._notes(notes or {}, change_no=0)
+        self.store.write(self.name, self._marked(rows, 0, None), self._partition_by(), notes)
 
     def upsert(
         self, rows: DataFrame, remove_if: Column | None = None, notes: Notes | None = None
     ) -> None:
         """Set one row per key, or remove the key where ``remove_if`` is true, all in one step."""
+        writes = self.store.writes_per_partition(self.name)
+        if crowded := [bucket for bucket, count in writes.items() if count > self.max_changes]:
+            self.compact(crowded)
         earlier = self.store.notes(self.name)
         change_no = earlier.get(_CHANGE_NO, -1) + 1
-        if change_no > self.max_changes:
-            self.compact()
-            change_no = 1
-        removed = F.lit(False) if remove_if is None else holds(remove_if)
-        marks = [F.lit(change_no).alias(_CHANGE_NO), removed.alias(_REMOVED)]
-        notes = {**earlier, **(notes or {}), "keys": self.keys, _CHANGE_NO: change_no}
-        self.store.append(self.name, rows.select(*self.schema.names, *marks), notes=notes)
+        notes = self._notes({**earlier, **(notes or {})}, change_no)
+        marked = self._marked(rows, change_no, remove_if)
+        self.store.append(self.name, marked, self._partition_by(), notes)
 
     def upsert_newer(
         self, versions: DataFrame, order: Sequence[str], remove_if: Column | None = None
@@ -74,22 +100,47 @@ class KeyedTable:
         newest = latest_per_key(versions, self.keys, order)
         if self.exists():
             rank = F.struct(*order)
-            versioned = self._last_changes().where(F.isnotnull(order[0]))
-            applied = versioned.select(*self.keys, rank.alias("applied"))
+            applied = self._last_changes().select(*self.keys, rank.alias("applied"))
             is_newer = F.isnull("applied") | (rank > F.col("applied"))
             newest = newest.join(applied, self.keys, "left").where(is_newer)
         self.upsert(newest, remove_if, {_KEEPS_REMOVALS: True})
 
-    def compact(self) -> None:
-        """Rewrite the table with its changes folded in, so that reading it is a plain scan."""
-        notes, rows = self.store.notes(self.name), self._last_changes()
+    def differences(self, rows: DataFrame) -> DataFrame:
+        """The keys in which ``rows`` differ from the table, with the ``old`` and ``new`` row."""
+        whole = F.struct(*self.schema.names)
+        old = self.read().select(*self.keys, whole.alias("old"))
+        both = old.join(rows.select(*self.keys, whole.alias("new")), self.keys, "full")
+        return both.where(~F.col("old").eqNullSafe(F.col("new")))
+
+    def apply(self, differences: DataFrame) -> None:
+        """Make the table equal to the rows that ``differences`` were taken from, in one step."""
+        new = F.col("new")
+        values = [new[name].alias(name) for name in self.schema.names if name not in self.keys]
+        self.upsert(differences.select(*self.keys, *values, new), remove_if=new.isNull())
+
+    def compact(self, buckets: Collection[int | str] | None = None) -> None:
+        """Fold the changes into all or some buckets, so that each is one folder again."""
+        buckets = self.store.writes_per_partition(self.name) if buckets is None else buckets
+        notes, rows = self.store.notes(self.name), self._last_changes(buckets)
         kept = rows if notes.get(_KEEPS_REMOVALS) else rows.where(~F.col(_REMOVED))
         folded = kept.withColumn(_CHANGE_NO, F.lit(0))
-        self.store.write(self.name, folded, notes={**notes, _CHANGE_NO: 0})
+        self.store.append(self.name, folded, self._partition_by(), notes, replacing=buckets)
+
+    def _partition_by(self) -> str | None:
+        return BUCKET if self.buckets else None
+
+    def _notes(self, notes: Notes, change_no: int) -> Notes:
+        return {**notes, "keys": self.keys, "buckets": self.buckets, _CHANGE_NO: change_no}
+
+    def _marked(self, rows: DataFrame, change_no: int, remove_if: Column | None) -> DataFrame:
+        removed = F.lit(False) if remove_if is None else holds(remove_if)
+        marks = [F.lit(change_no).alias(_CHANGE_NO), removed.alias(_REMOVED)]
+        bucket = [self.buckets.number()] if self.buckets else []
+        return rows.select(*self.schema.names, *marks, *bucket)
 
-    def _last_changes(self) -> DataFrame:
+    def _last_changes(self, buckets: Collection[int | str] | None = None) -> DataFrame:
         """Each key's last row, removals included."""
-        rows, notes = self.store.read_with_notes(self.name)
+        rows, notes = self.store.read_with_notes(self.name, partitions=buckets)
         if notes[_CHANGE_NO] == 0:
             return rows
         changes = rows.where(F.col(_CHANGE_NO) > 0)

@@ -6,6 +6,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wardsift-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='wardsift-')}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import logging
 import re
+from collections import Counter
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any
 from uuid import uuid4
@@ -19,15 +20,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardsift.sources.files import is_file, list_names, literal_path, publish_json, read_json
+from wardsift.sources.files import (
+    folder_bytes,
+    is_file,
+    list_names,
+    literal_path,
+    publish_json,
+    read_json,
+)
 from wardsift.sources.scratch import new_folder
 from wardsift.sources.tables import empty_table, in_column_order
 
 log = logging.getLogger(__name__)
 
 Notes = Mapping[str, Any]
+Partitions = Iterable[int | date | str]
 
 _MIN_WRITERS = 8
+_VERSIONS_PER_MERGE = 16
+_SMALL_FOLDER_BYTES = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -37,6 +48,14 @@ class _Manifest:
     folders: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    def folders_of(self, partitions: Partitions) -> list[str]:
+        wanted = set(map(str, partitions))
+        return [folder for folder in self.folders if _partition_of(folder) in wanted]
+
+    def without(self, folders: Iterable[str]) -> _Manifest:
+        retired = set(folders)
+        return replace(self, folders=[folder for folder in self.folders if folder not in retired])
+
 
 class Store:
     """The tables under one folder; without a folder, under a new one in shared storage.
@@ -45,6 +64,8 @@ class Store:
     together with the rows, which is what lets a restarted job know exactly what is done.
     """
 
+    _MANIFESTS = "_manifests"
+
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else new_folder(spark, "store")
@@ -70,27 +91,29 @@ class Store:
         """The notes published with the table's latest write."""
         return self._manifest(name).notes
 
-    def read(self, name: str, if_missing: StructType | None = None) -> DataFrame:
-        """The table as it is now; later writes do not change the returned DataFrame.
+    def writes_per_partition(self, name: str) -> Counter[str]:
+        """Of how many folders each partition consists. A table without partitions has one, ""."""
+        return Counter(map(_partition_of, self._manifest(name).folders))
+
+    def read(
+        self, name: str, if_missing: StructType | None = None, partitions: Partitions | None = None
+    ) -> DataFrame:
+        """The table, or some partitions, as of now; later writes do not change the result.
 
         A missing table is an error, unless ``if_missing`` gives the schema of an empty stand-in.
         """
-        return self.read_with_notes(name, if_missing)[0]
+        return self.read_with_notes(name, if_missing, partitions)[0]
 
     def read_with_notes(
-        self, name: str, if_missing: StructType | None = None
+        self, name: str, if_missing: StructType | None = None, partitions: Partitions | None = None
     ) -> tuple[DataFrame, dict[str, Any]]:
         """The table and the notes of the same version, even while another job writes it."""
         manifest = self._manifest(name)
         schema = StructType.fromJson(manifest.schema) if manifest.schema else if_missing
         if schema is None:
             raise FileNotFoundError(f"no table {name} in {self.folder}")
-        if not manifest.folders:
-            return empty_table(self.spark, schema), manifest.notes
-        root = self.path(name)
-        folders = [literal_path(f"{root}/{part}") for part in manifest.folders]
-        rows = self.spark.read.schema(schema).option("basePath", root).parquet(*folders)
-        return in_column_order(rows, schema.names), manifest.notes
+        folders = manifest.folders if partitions is None else manifest.folders_of(partitions)
+        return self._rows(name, folders, schema), manifest.notes
 
     def view(self, name: str) -> DataFrame:
         """Read the table and also offer it to the session's SQL under its name."""
@@ -119,13 +142,38 @@ class Store:
         rows: DataFrame,
         partition_by: str | None = None,
         notes: Notes | None = None,
-        replacing: Iterable[int | date] = (),
+        replacing: Partitions = (),
     ) -> None:
         """Add rows and, in the same step, retire the partitions listed in ``replacing``."""
         current = self._manifest(name)
-        retired = {f"{partition_by}={value}" for value in replacing}
-        kept = [part for part in current.folders if part.partition("/")[2] not in retired]
-        self._add(name, rows, partition_by, notes, _Manifest(current.version, folders=kept))
+        self._add(name, rows, partition_by, notes, current.without(current.folders_of(replacing)))
+
+    def append_batch(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, *, notes: Notes
+    ) -> None:
+        """Like ``append``, for frequent writes: now and then, small folders are merged first."""
+        current = self._manifest(name)
+        if current.version % _VERSIONS_PER_MERGE == 0:
+            root = self.path(name)
+            sizes = {part: folder_bytes(self.spark, f"{root}/{part}") for part in current.folders}
+            small = [part for part, size in sizes.items() if size < _SMALL_FOLDER_BYTES]
+            counts = Counter(map(_partition_of, small))
+            if merged := [part for part in small if counts[_partition_of(part)] > 1]:
+                old = self._rows(name, merged, StructType.fromJson(current.schema))
+                old = old if partition_by else old.hint("rebalance")
+                self._add(name, old, partition_by, current.notes, current.without(merged))
+        self.append(name, rows, partition_by, notes)
+
+    def drafts(self) -> Store:
+        """The same folder, with versions of its tables that show only after ``publish_draft``."""
+        return _Drafts(self.spark, self.folder)
+
+    def publish_draft(self, name: str) -> None:
+        """Let readers see the table's draft, in one step and without copying any rows."""
+        current = self._manifest(name)
+        draft = replace(self.drafts()._manifest(name), version=current.version)
+        if draft != current:
+            self._publish(name, replace(draft, version=current.version + 1))
 
     def clear(self, name: str, schema: StructType, notes: Notes | None = None) -> None:
         """Create or replace the table without any rows."""
@@ -134,18 +182,27 @@ class Store:
 
     def unused_folders(self, name: str) -> list[str]:
         """Folders of replaced or unfinished writes, which housekeeping may clear when idle."""
-        used = {part.partition("/")[0] for part in self._manifest(name).folders}
+        folders = self._manifest(name).folders + self.drafts()._manifest(name).folders
+        used = {part.partition("/")[0] for part in folders}
         root = self.path(name)
         return [f"{root}/{found}" for found in list_names(self.spark, root) if found not in used]
 
     def _manifest_path(self, name: str, version: int) -> str:
-        return f"{self.path(name)}/_manifests/{version:010d}.json"
+        return f"{self.path(name)}/{self._MANIFESTS}/{version:010d}.json"
 
     def _manifest(self, name: str) -> _Manifest:
         if version := self.version(name):
             return _Manifest(**read_json(self.spark, self._manifest_path(name, version)))
         return _Manifest()
 
+    def _rows(self, name: str, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, schema)
+        root = self.path(name)
+        paths = [literal_path(f"{root}/{part}") for part in folders]
+        rows = self.spark.read.schema(schema).option("basePath", root).parquet(*paths)
+        return in_column_order(rows, schema.names)
+
     def _add(
         self,
         name: str,
@@ -171,6 +228,14 @@ class Store:
         log.info("stored version %d of %s", manifest.version, self.path(name))
 
 
+class _Drafts(Store):
+    _MANIFESTS = "_drafts"
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2].partition("=")[2]
+
+
 def _gathered(rows: DataFrame, partition_by: str) -> DataFrame:
     """Bring each partition into a few tasks, and let Spark split those that are still large."""
     salted = rows.withColumn("writer_no", F.pmod(F.spark_partition_id(), F.lit(_MIN_WRITERS)))
