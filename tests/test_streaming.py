@@ -106,6 +106,21 @@ def test_an_older_revision_does_not_undo_a_deletion(deliver, store):
     assert values(KeyedTable.open(store, "cardiac_claims_rejected").read(), "revision_id") == [2]
 
 
+def test_a_foreign_checkpoint_or_other_arguments_are_refused(spark, store, tmp_path):
+    write_tables(tmp_path, claims=[claim(1)])
+    claims = read_arrivals(spark, f"{tmp_path}/claims.parquet", CLAIM_SCHEMA)
+    extract, runner = ClaimExtract("2020-01-01", "2020-12-31"), StreamRunner(store)
+    fill_extract(claims, extract, runner, "standing")
+    write_tables(tmp_path, claims=[claim(2)])
+    with pytest.raises(ValueError, match="other arguments"):
+        fill_extract(claims, ClaimExtract("2020-06-01", "2020-12-31"), runner, "standing")
+
+    Path(store.path("standing_checkpoint")).rename(tmp_path / "earlier_checkpoint")
+    with pytest.raises(ValueError, match="does not belong"):
+        fill_extract(claims, extract, runner, "standing")
+    assert store.version("standing") == 1
+
+
 def test_a_continuous_run_picks_up_files_until_it_is_stopped(spark, store, tmp_path):
     write_tables(tmp_path, claims=[claim(1)])
     claims = read_arrivals(spark, f"{tmp_path}/claims.parquet", CLAIM_SCHEMA)

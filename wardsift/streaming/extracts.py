@@ -31,9 +31,9 @@ def fill_extract(
     passing = extract.apply(records)
 
     def append(batch: DataFrame, notes: Notes) -> None:
-        runner.store.append(name, batch, notes=notes)
+        runner.store.append_batch(name, batch, notes=notes)
 
-    runner.for_each_batch(passing, name, append)
+    runner.for_each_batch(passing, name, append, extract.describe())
     return runner.store.read(name, if_missing=passing.schema)
 
 
@@ -49,7 +49,7 @@ def route_claims(
     routed = first_deliveries(exact_hits(codes, code_lists).select("list_name", "msp_id", *columns))
 
     def append(batch: DataFrame, notes: Notes) -> None:
-        runner.store.append(name, batch, partition_by="list_name", notes=notes)
+        runner.store.append_batch(name, batch, partition_by="list_name", notes=notes)
 
     runner.for_each_batch(routed, name, append)
     # Spark reads the partition of an empty name back as null.
@@ -69,7 +69,7 @@ def follow_revisions(
     table = KeyedTable(runner.store, name, ["msp_id"], original.schema)
     quarantine = KeyedTable(runner.store, f"{name}_rejected", ["revision_id"], revisions.schema)
     if not table.exists():
-        table.upsert(original.distinct())
+        table.replace(original.distinct(), {"arguments": extract.describe()})
 
     # A rejected revision competes only with its own copies, so one state serves both outputs.
     contests = revisions.withColumn("rejected_id", F.when(~is_known_change(), F.col("revision_id")))
@@ -80,5 +80,5 @@ def follow_revisions(
             quarantine.upsert(arrived.where(~is_known_change()))
             table.upsert(arrived.where(is_known_change()), ~leaves_claim_in(extract), notes)
 
-    runner.for_each_batch(winners, name, apply)
+    runner.for_each_batch(winners, name, apply, extract.describe())
     return table.read()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardsift.functions.records import dated_record, valid_patient
 from wardsift.layout import CLAIMS, PATIENT
 from wardsift.operators.joins import attach
-from wardsift.sources.keyed import KeyedTable
+from wardsift.sources.keyed import BUCKET, Buckets, KeyedTable
 from wardsift.sources.scratch import held
 from wardsift.sources.store import Notes
 from wardsift.streaming.runner import StreamRunner, first_deliveries
@@ -21,19 +21,21 @@ def watch_followups(
     runner: StreamRunner,
     name: str = "open_alerts",
     within_days: int = 14,
+    buckets: int = 16,
 ) -> DataFrame:
     """Keep a table of the watched stays without a claim in the days after their separation.
 
     A stream-stream join could not take an alert back. Here a new stay is checked against all
-    service days seen so far, and a new service day withdraws the open alerts it answers.
+    service days seen so far, and a new service day withdraws the open alerts it answers. Both
+    are kept in ``buckets`` by patient, of which a batch opens only its own.
     """
     watched = stays.where(valid_patient() & F.isnotnull("separation_date") & is_watched).select(
         "dad_id", PATIENT, "hospital", F.date_add("separation_date", within_days).alias("due_date")
     )
     service_days = claims.where(dated_record(CLAIMS)).select(PATIENT, "serv_dt")
     arrivals = first_deliveries(watched.unionByName(service_days, allowMissingColumns=True))
-    store, history = runner.store, f"{name}_service_days"
-    alerts = KeyedTable(store, name, ["dad_id"], watched.schema)
+    store, history, by_patient = runner.store, f"{name}_service_days", Buckets(PATIENT, buckets)
+    alerts = KeyedTable(store, name, ["dad_id"], watched.schema, buckets=by_patient)
     first_day = F.date_sub("due_date", within_days - 1)
 
     def answered(discharges: DataFrame, days: DataFrame) -> DataFrame:
@@ -44,9 +46,11 @@ def watch_followups(
     def alert_changes(new_stays: DataFrame, new_days: DataFrame) -> DataFrame:
         # The bound reaches the scan, which then skips the history from before these stays.
         recent = F.col("serv_dt") >= new_stays.select(F.min(first_day)).scalar()
-        followed = answered(new_stays, store.read(history).where(recent))
+        known_days = store.read(history, partitions=by_patient.touched_by(new_stays))
+        followed = answered(new_stays, known_days.where(recent))
         raised = new_stays.join(followed, "dad_id", "anti").withColumn("is_answered", F.lit(False))
-        withdrawn = answered(alerts.read(), new_days).withColumn("is_answered", F.lit(True))
+        still_open = alerts.read(by_patient.touched_by(new_days))
+        withdrawn = answered(still_open, new_days).withColumn("is_answered", F.lit(True))
         return raised.unionByName(withdrawn)
 
     def update(batch: DataFrame, notes: Notes) -> None:
@@ -54,8 +58,9 @@ def watch_followups(
             new_days = arrived.where(F.isnull("dad_id")).select(service_days.columns)
             new_stays = arrived.where(F.isnotnull("dad_id")).select(watched.columns)
             if store.notes(history) != notes:
-                store.append(history, new_days.sortWithinPartitions("serv_dt"), notes=notes)
+                bucketed = new_days.select("*", by_patient.number())
+                store.append_batch(history, bucketed, BUCKET, notes=notes)
             alerts.upsert(alert_changes(new_stays, new_days), F.col("is_answered"), notes)
 
-    runner.for_each_batch(arrivals, name, update)
+    runner.for_each_batch(arrivals, name, update, {"within_days": within_days, "buckets": buckets})
     return alerts.read()

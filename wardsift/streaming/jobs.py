@@ -17,7 +17,7 @@ from wardsift.plans.definitions import (
 )
 from wardsift.plans.extract import ClaimExtract, StayExtract
 from wardsift.sources.store import Store
-from wardsift.sources.tables import read_table, table_path
+from wardsift.sources.tables import ParquetFiles, Tables, read_table, source_of
 from wardsift.streaming.extracts import fill_extract, follow_revisions, route_claims
 from wardsift.streaming.followup import watch_followups
 from wardsift.streaming.runner import StreamRunner, read_arrivals
@@ -28,7 +28,7 @@ _SCHEMAS = {"stays": STAY_SCHEMA, "claims": CLAIM_SCHEMA, "claim_revisions": REV
 
 
 def stream_stay_extract(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the extract of airway stays and stays with the studied intervention filled."""
     extract = StayExtract(
@@ -50,7 +50,7 @@ def stream_stay_extract(
 
 
 def stream_claim_extract(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Route arriving claims to one standing extract per code list."""
     claims = _arriving(spark, data_dir, "claims")
@@ -59,7 +59,7 @@ def stream_claim_extract(
 
 
 def stream_claim_revisions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the cardiac claim extract current as revisions arrive."""
     current = follow_revisions(
@@ -73,7 +73,7 @@ def stream_claim_revisions(
 
 
 def stream_weekly_surveillance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the weekly share of bronchitis, asthma and COPD claims by age group current."""
     claims = _arriving(spark, data_dir, "claims")
@@ -84,7 +84,7 @@ def stream_weekly_surveillance(
 
 
 def stream_case_detection(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Enrol patients in the asthma registry when their second qualifying claim arrives."""
     claims = _arriving(spark, data_dir, "claims")
@@ -92,7 +92,7 @@ def stream_case_detection(
 
 
 def stream_missed_followup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Keep alerts for COPD and heart failure discharges with no service within 14 days."""
     has_full_followup = F.col("separation_date") <= F.date_sub(date_literal(ALL_YEARS[1]), 14)
@@ -106,14 +106,17 @@ def stream_missed_followup(
 
 
 def stream_treatment_spells(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each patient's spells of care, separated by more than 30 quiet days."""
     return track_spells(_arriving(spark, data_dir, "claims"), _runner(spark, output_dir))
 
 
-def _arriving(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_arrivals(spark, table_path(data_dir, table), _SCHEMAS[table])
+def _arriving(spark: SparkSession, data_dir: Tables, table: str) -> DataFrame:
+    source = source_of(data_dir, table)
+    if not isinstance(source, ParquetFiles):
+        raise ValueError(f"a stream can follow {table} only as Parquet files")
+    return read_arrivals(spark, source.path, _SCHEMAS[table])
 
 
 def _runner(spark: SparkSession, output_dir: str | None) -> StreamRunner:

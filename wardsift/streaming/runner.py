@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from wardsift.sources.files import is_file
+from wardsift.sources.files import is_file, read_json
 from wardsift.sources.store import Notes, Store
 
 # Without a watermark, state grows with the data and must live on disk and not on the heap.
@@ -60,23 +61,42 @@ class StreamRunner:
     every: str | None = None
 
     def for_each_batch(
-        self, updates: DataFrame, table: str, handle: Callable[[DataFrame, Notes], None]
+        self,
+        updates: DataFrame,
+        table: str,
+        handle: Callable[[DataFrame, Notes], None],
+        arguments: Any = None,
     ) -> None:
         """Call ``handle`` with each batch that ``table`` has not taken in yet.
 
         ``handle`` must evaluate the batch once, in full, and publish the notes it is given with
-        its last write, that of ``table``.
+        its last write, that of ``table``. Batch numbers mean something only within one checkpoint,
+        so a table that was filled from another, or with other JSON ``arguments``, is refused.
         """
+        checkpoint = self.store.path(f"{table}_checkpoint")
+        mismatch = f"{table} does not belong to {checkpoint}: restore both or use a new folder"
+
+        def query_id() -> str | None:
+            spark, path = self.store.spark, f"{checkpoint}/metadata"
+            return read_json(spark, path)["id"] if is_file(spark, path) else None
 
         def guarded(batch: DataFrame, batch_id: int) -> None:
-            if batch_id > self.store.notes(table).get("batch_id", -1):
-                handle(batch, {"batch_id": batch_id})
+            expected = self.store.notes(table).get("batch_id", -1) + 1
+            if batch_id > expected:
+                raise ValueError(mismatch)
+            if batch_id == expected:
+                handle(batch, {"batch_id": batch_id, "query_id": query_id(), "arguments": arguments})
             else:
                 # Spark expects even a replayed batch to run, because that updates its state.
                 batch.write.format("noop").mode("append").save()
 
+        earlier = self.store.notes(table)
+        if earlier.get("query_id") not in (None, query_id()):
+            raise ValueError(mismatch)
+        if earlier.get("arguments", arguments) != arguments:
+            raise ValueError(f"{table} was filled with other arguments: {earlier['arguments']}")
         writer = updates.writeStream.outputMode("update").foreachBatch(guarded)
-        self._run(writer.option("checkpointLocation", self.store.path(f"{table}_checkpoint")))
+        self._run(writer.option("checkpointLocation", checkpoint))
 
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}

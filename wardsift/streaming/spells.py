@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardsift.functions.records import MONEY_TOTAL, dated_record, money_total
 from wardsift.layout import CLAIMS, PATIENT
 from wardsift.operators.temporal import with_run_start
-from wardsift.sources.keyed import KeyedTable
+from wardsift.sources.keyed import Buckets, KeyedTable
 from wardsift.sources.scratch import held
 from wardsift.sources.store import Notes
 from wardsift.streaming.runner import StreamRunner, first_deliveries
@@ -17,12 +17,17 @@ _SPELL = [PATIENT, "spell_start"]
 
 
 def track_spells(
-    claims: DataFrame, runner: StreamRunner, name: str = "spells", max_gap_days: int = 30
+    claims: DataFrame,
+    runner: StreamRunner,
+    name: str = "spells",
+    max_gap_days: int = 30,
+    buckets: int = 16,
 ) -> DataFrame:
     """Keep each patient's runs of claims that lie at most ``max_gap_days`` apart.
 
     Claims can only extend or join spells, never split them. A batch is therefore merged with the
-    stored spells of its own patients, and no earlier claim is read again.
+    stored spells of its own patients, and no earlier claim is read again. The table is kept in
+    ``buckets`` by patient, of which a batch opens only its own.
     """
     dated = claims.where(dated_record(CLAIMS)).select("msp_id", PATIENT, "serv_dt", "expd_amt")
     one_claim_spells = first_deliveries(dated).select(
@@ -32,17 +37,20 @@ def track_spells(
         F.lit(1).cast("bigint").alias("claim_count"),
         F.col("expd_amt").cast(MONEY_TOTAL).alias("expd_total"),
     )
-    table = KeyedTable(runner.store, name, _SPELL, one_claim_spells.schema)
+    by_patient = Buckets(PATIENT, buckets)
+    table = KeyedTable(runner.store, name, _SPELL, one_claim_spells.schema, buckets=by_patient)
 
     def merge(batch: DataFrame, notes: Notes) -> None:
         by_day = batch.groupBy(*_SPELL, "spell_end").agg(
             F.sum("claim_count").alias("claim_count"), money_total("expd_total").alias("expd_total")
         )
         with held(by_day) as days:
-            known = table.read().join(days.select(PATIENT).distinct(), PATIENT, "semi")
+            nearby = table.read(by_patient.touched_by(days))
+            known = nearby.join(days.select(PATIENT).distinct(), PATIENT, "semi")
             table.upsert(_spell_changes(days, known, max_gap_days), F.col("is_absorbed"), notes)
 
-    runner.for_each_batch(one_claim_spells, name, merge)
+    arguments = {"max_gap_days": max_gap_days, "buckets": buckets}
+    runner.for_each_batch(one_claim_spells, name, merge, arguments)
     return table.read()
 
 

@@ -39,7 +39,7 @@ def count_weekly(claims: DataFrame, disease: Disease, runner: StreamRunner, name
         totals = [F.sum(count).alias(count) for count in ("claim_count", "disease_count")]
         runner.store.write(name, batch.union(stored()).groupBy(cell).agg(*totals), notes=notes)
 
-    runner.for_each_batch(increments, name, add)
+    runner.for_each_batch(increments, name, add, {"codes": list(disease.claim_codes)})
     return stored()
 
 
@@ -66,5 +66,10 @@ def detect_cases(
         .select(PATIENT, F.inline(first_pair))
     )
     registry = KeyedTable(runner.store, name, [PATIENT], cases.schema)
-    runner.for_each_batch(cases, name, lambda batch, notes: registry.upsert(batch, notes=notes))
+
+    def enrol(batch: DataFrame, notes: Notes) -> None:
+        registry.upsert(batch, notes=notes)
+
+    arguments = {"codes": list(disease.claim_codes), "within_days": within_days}
+    runner.for_each_batch(cases, name, enrol, arguments)
     return registry.read()
