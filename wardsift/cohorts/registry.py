@@ -55,30 +55,44 @@ def build_registry(
 
 
 def validate_claim_rules(
-    stays: DataFrame, claims: DataFrame, code_lists: DataFrame, min_days: Sequence[int] = (1, 2, 3)
+    stays: DataFrame,
+    claims: DataFrame,
+    code_lists: DataFrame,
+    min_days: Sequence[int] = (1, 2, 3),
+    within_days: int = 365,
 ) -> DataFrame:
-    """How well "claims on at least so many days" finds each list's hospital-diagnosed patients.
+    """How well claims on ``min_days`` days at most ``within_days`` apart find hospital diagnoses.
 
     Only patients with a dated stay are judged, since no hospital has seen the others, and only
-    lists with codes for both stays and claims.
+    lists with codes for both stays and claims. Each of these has a row per rule, also without hits.
     """
     system, is_stay = F.col("code_system"), F.col("dataset") == STAYS.name
     has_both = (F.max(system == ICD10) & F.max(system == ICD9)).alias("has_both")
     comparable = code_lists.groupBy("list_name").agg(has_both).where("has_both")
     hospitalised = stays.where(dated_record(STAYS)).select(PATIENT).distinct()
+    rules = comparable.select("list_name", F.explode(F.lit(list(min_days))).alias("min_claim_days"))
+
+    day = F.col("event_date")
+    history = Window.partitionBy("list_name", PATIENT, "dataset").orderBy(day)
+    completed = [
+        F.when(~is_stay & (F.datediff(day, F.lag(day, days - 1).over(history)) <= within_days), days)
+        for days in min_days
+    ]
     evidence = (
         _listed_days(stays, claims, code_lists.join(comparable, "list_name", "semi"))
-        .groupBy("list_name", PATIENT)
-        .agg(F.max(is_stay).alias("confirmed"), F.count_if(~is_stay).alias("claim_days"))
         .join(hospitalised, PATIENT)
+        .withColumn("claim_days", F.greatest(F.lit(0), *completed))
+        .groupBy("list_name", PATIENT)
+        .agg(F.max(is_stay).alias("confirmed"), F.max("claim_days").alias("claim_days"))
         .withColumn("min_claim_days", F.explode(F.lit(list(min_days))))
     )
     confirmed, flagged = F.col("confirmed"), F.col("claim_days") >= F.col("min_claim_days")
-    counts = evidence.groupBy("list_name", "min_claim_days").agg(
+    counts = evidence.groupBy(rules.columns).agg(
         F.count_if(flagged & confirmed).alias("true_positives"),
         F.count_if(flagged & ~confirmed).alias("false_positives"),
         F.count_if(~flagged & confirmed).alias("false_negatives"),
     )
+    counts = rules.join(counts, rules.columns, "left").fillna(0)
     found, mistaken, missed = (F.col(name) for name in counts.columns[2:])
     cleared = hospitalised.select(F.count("*")).scalar() - found - mistaken - missed
     return counts.withColumn("true_negatives", cleared).withColumns(

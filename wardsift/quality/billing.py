@@ -9,7 +9,7 @@ from wardsift.functions.dates import month_number, month_start
 from wardsift.functions.records import money_total, valid_patient
 from wardsift.layout import CLAIMS, PATIENT
 from wardsift.operators.joins import broadcast_or_salt, with_group_values
-from wardsift.operators.ordering import with_position
+from wardsift.operators.ordering import with_preceding
 from wardsift.operators.records import distinct_records
 from wardsift.sources.scratch import materialize
 
@@ -42,24 +42,29 @@ def repeat_billings(claims: DataFrame) -> DataFrame:
 def match_reversals(claims: DataFrame) -> DataFrame:
     """Each reversal with the claim it cancels; ``reversed_msp_id`` is null if none is left.
 
-    A reversal repeats a service with the negated amount. Where there are several of either kind
-    they pair off by id from the latest back, so no claim is cancelled twice.
+    A reversal repeats a service with the negated amount, a null matching a null. It cancels the
+    nearest such claim with a lower id that no earlier reversal has cancelled.
     """
-    payment, is_reversal = [*_SERVICE, "amount"], F.col("is_reversal")
+    is_reversal = F.col("is_reversal")
     billed = claims.where(valid_patient()).select(
         "msp_id",
-        *_SERVICE,
-        F.abs("expd_amt").alias("amount"),
+        F.struct(*_SERVICE, F.abs("expd_amt").alias("amount")).alias("payment"),
         (F.col("expd_amt") < 0).alias("is_reversal"),
     )
     reversals = materialize(billed.where(is_reversal).distinct())
-    taken_back = reversals.select(payment).distinct()
-    candidates = broadcast_or_salt(billed.where(~is_reversal), taken_back, payment, "msp_id")
+    taken_back = reversals.select("payment").distinct()
+    candidates = broadcast_or_salt(billed.where(~is_reversal), taken_back, ["payment"], "msp_id")
     involved = reversals.unionByName(candidates.distinct())
-    numbered = with_position(involved, [*payment, "is_reversal"], [F.desc("msp_id")])
-    originals = numbered.where(~is_reversal).withColumnRenamed("msp_id", "reversed_msp_id")
-    pairs = numbered.where(is_reversal).join(originals, [*payment, "position"], "left")
-    return pairs.select("msp_id", "reversed_msp_id", PATIENT, "amount")
+
+    # Claims and reversals nest like brackets: a reversal's claim is the last one at its depth.
+    step = F.when(is_reversal, -1).otherwise(1)
+    nested = with_preceding(involved, ["payment"], ["msp_id"], {"depth": step})
+    nested = nested.withColumn("depth", F.col("depth") + (~is_reversal).cast("int"))
+    last_claim = {"reversed_msp_id": F.when(~is_reversal, F.col("msp_id"))}
+    pairs = with_preceding(nested, ["payment", "depth"], ["msp_id"], {}, last_claim)
+    return pairs.where(is_reversal).select(
+        "msp_id", "reversed_msp_id", f"payment.{PATIENT}", "payment.amount"
+    )
 
 
 def payment_lags(claims: DataFrame) -> DataFrame:
