@@ -15,6 +15,11 @@ from wardsift.sources.store import Store
 from wardsift.sources.tables import small_table
 
 
+def regression() -> LogisticRegression:
+    """The lightly penalised estimator that the logistic models share."""
+    return LogisticRegression(family="binomial", regParam=0.001, tol=1e-5)
+
+
 @dataclass(frozen=True)
 class LogisticModel:
     """An intercept and a slope per named predictor. Untrained, it answers 0.5 for every row."""
@@ -31,7 +36,7 @@ class LogisticModel:
             array_to_vector(F.array(*predictors.values()).cast("array<double>")).alias("features"),
             F.col(label).cast("double").alias("label"),
         )
-        fitted = LogisticRegression(family="binomial", regParam=0.001, tol=1e-5).fit(examples)
+        fitted = regression().fit(examples)
         return cls(fitted.intercept, dict(zip(predictors, fitted.coefficients.toArray().tolist())))
 
     @classmethod
@@ -52,10 +57,7 @@ class LogisticModel:
         coefficients = pd.DataFrame([{"intercept": self.intercept, **self.slopes}])
         store.write(name, small_table(store.spark, coefficients))
 
-    def probability(self, predictors: Mapping[str, Column] | None = None) -> Column:
-        """The probability of each row. By default, a predictor is the column of its name."""
-        terms = (
-            (predictors[name] if predictors else F.col(name)) * slope
-            for name, slope in self.slopes.items()
-        )
+    def probability(self) -> Column:
+        """The probability of each row, whose predictors are the columns of their names."""
+        terms = (F.col(name) * slope for name, slope in self.slopes.items())
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))

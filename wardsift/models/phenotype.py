@@ -5,6 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from wardsift.functions.codes import code_prefix
 from wardsift.functions.records import valid_patient
 from wardsift.layout import CLAIM_SLOTS, CLAIMS, PATIENT
 from wardsift.models.features import scaled_age
-from wardsift.models.logistic import LogisticModel
+from wardsift.models.logistic import regression
 from wardsift.operators.records import distinct_records
 from wardsift.plans.definitions import Disease
 from wardsift.sources.scratch import materialize
@@ -24,11 +25,11 @@ _MIN_CHI_SQUARE = 16.0
 
 
 def case_probabilities(
-    stays: DataFrame, claims: DataFrame, disease: Disease, folds: int = 3, max_categories: int = 20
+    stays: DataFrame, claims: DataFrame, disease: Disease, folds: int = 3
 ) -> DataFrame:
     """For each patient with a claim, ``is_case`` and its probability given their claims.
 
-    The predictors are age, number of claims and the diagnosis categories that best tell cases
+    The predictors are age, number of claims and all diagnosis categories that tell cases
     from others. Patients are split into folds by key. Each fold is scored with categories chosen
     and a model trained on the other folds, so nobody's probability has seen their own label.
     """
@@ -39,17 +40,38 @@ def case_probabilities(
 
     @inheritable_thread_target(claims.sparkSession)
     def fold_probability(held_out: int) -> Column:
-        predictors = {"age": F.col("age"), "log_claims": F.col("log_claims")}
-        for category in _telling_categories(counts.where(fold != held_out), max_categories):
-            predictors[f"has {category}"] = F.array_contains("categories", category).cast("int")
-        model = LogisticModel.train(patients.where(fold != held_out), "is_case", predictors)
-        return F.when(fold == held_out, model.probability(predictors))
+        categories = _telling_categories(counts.where(fold != held_out))
+        training = patients.where(fold != held_out)
+        return F.when(fold == held_out, _learnt_probability(training, categories))
 
     with ThreadPoolExecutor(folds) as pool:
         probability = F.coalesce(*pool.map(fold_probability, range(folds)))
     return patients.select(PATIENT, "is_case", probability.alias("case_probability"))
 
 
+def _learnt_probability(training: DataFrame, categories: list[str]) -> Column:
+    """A logistic model of the patients in ``training``, as an expression; 0.5 without any."""
+    if training.isEmpty():
+        return F.lit(0.5)
+    fitted = regression().fit(_examples(training, categories))
+    age, log_claims, *slopes = fitted.coefficients.toArray().tolist()
+    log_odds = fitted.intercept + age * F.col("age") + log_claims * F.col("log_claims")
+    if categories:
+        slope_of = F.map_from_arrays(F.lit(categories), F.lit(slopes))
+        log_odds = F.aggregate("categories", log_odds, lambda s, own: s + F.zeroifnull(slope_of[own]))
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _examples(patients: DataFrame, categories: list[str]) -> DataFrame:
+    """The patients with their ``label`` and their ``features`` as a sparse vector."""
+    inputs = ["age", "log_claims"]
+    if categories:
+        flags = CountVectorizerModel.from_vocabulary(categories, "categories", "category_flags")
+        patients, inputs = flags.transform(patients), [*inputs, "category_flags"]
+    examples = VectorAssembler(inputCols=inputs, outputCol="features").transform(patients)
+    return examples.withColumn("label", F.col("is_case").cast("double"))
+
+
 def _claim_profiles(claims: DataFrame) -> DataFrame:
     """Per patient: the three-character categories on their claims, their age and use of care."""
     age = scaled_age(service_age()).alias("age")
@@ -72,7 +94,7 @@ def _category_counts(patients: DataFrame) -> DataFrame:
     )
 
 
-def _telling_categories(counts: DataFrame, limit: int) -> list[str]:
+def _telling_categories(counts: DataFrame) -> list[str]:
     patients, cases = F.sum("patients"), F.sum("cases")
     (share,) = counts.where(F.isnull("category")).agg(cases / patients).first()
     if share in (None, 0, 1):
@@ -80,4 +102,4 @@ def _telling_categories(counts: DataFrame, limit: int) -> list[str]:
     chi_square = (cases - share * patients) ** 2 / (share * (1 - share) * patients)
     scored = counts.groupBy("category").agg(chi_square.alias("chi_square"))
     telling = scored.where(F.col("chi_square") >= _MIN_CHI_SQUARE)
-    return [row.category for row in telling.orderBy(F.desc("chi_square"), "category").take(limit)]
+    return sorted(row.category for row in telling.collect())

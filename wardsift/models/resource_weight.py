@@ -16,8 +16,6 @@ from wardsift.operators.records import distinct_records
 from wardsift.sources.scratch import materialize
 
 _GROUPS = ["cmg_mcc_label", "cmg_cmg_label", "cmgp_riw_atpcl_label", "cacs_cd_label", "hospital"]
-# Labels are hashed to this many codes, which bounds the model whatever the columns hold.
-_GROUP_CODES = 2**16
 
 # Keeps the weight predicted for a wild record finite and above 0.
 _MAX_LOG_WEIGHT = 30.0
@@ -34,7 +32,8 @@ def predict_weights(stays: DataFrame, learn_before: DateLike) -> DataFrame:
         **stay_predictors(),
         "log_expected_days": F.zeroifnull(F.ln(finite("cmg_expct_stay_days"))),
     }
-    groups = {name: F.pmod(F.xxhash64(name), F.lit(_GROUP_CODES)) for name in _GROUPS}
+    # As JSON, a null is a label of its own.
+    groups = {name: F.to_json(F.array(name)) for name in _GROUPS}
     label = F.ln(finite("grpr_riw"))
     learnt = label.isNotNull() & (F.col("separation_date") < date_literal(learn_before))
     columns = {**predictors, **groups, "label": label, "learnt": learnt}
