@@ -129,3 +129,4 @@ def test_similar_sets_against_all_pairs(spark):
     found = rows_of(similar_pairs(small_table(spark, table), 0.7))
     assert len(found) == len(set(found)) >= 0.98 * len(expected) > 100
     assert set(found) <= expected
+    assert rows_of(similar_pairs(small_table(spark, table), 0.7, crowded_bucket=3)) == found

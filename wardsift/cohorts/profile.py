@@ -47,23 +47,31 @@ def conditions_before_admission(
 ) -> DataFrame:
     """For stays admitted in a window: the claims in the days before, and the lists they match."""
     admitted = stays.where(valid_patient() & DateWindow.of(start, end).contains("admission_date"))
-    admissions = distinct_records(admitted, STAYS, "admission_date")
+    admissions = materialize(distinct_records(admitted, STAYS, "admission_date"))
     earliest = F.date_sub(date_literal(start), lookback_days)
     earlier = claims.where(valid_patient() & F.col("serv_dt").between(earliest, date_literal(end)))
 
-    hits = exact_hits(slot_codes(earlier, [ICD9], PATIENT, "serv_dt"), code_lists)
+    # The claims are read once, into patient-days whose codes the vocabulary bounds.
+    days = materialize(
+        distinct_records(earlier, CLAIMS, "serv_dt", *CLAIM_SLOTS)
+        .select(PATIENT, "serv_dt", F.posexplode(F.array(*CLAIM_SLOTS)).alias("slot", "code"))
+        .groupBy(PATIENT, "serv_dt")
+        .agg(F.count_if(F.col("slot") == 0).alias("claims"), F.collect_set("code").alias("codes"))
+    )
+    codes = days.withColumns({"code_system": F.lit(ICD9), "code": F.explode("codes")})
+    hits = exact_hits(codes, code_lists)
     labelled = with_recent_labels(
         admissions, "admission_date", hits, "serv_dt", "list_name", lookback_days
     )
     counted = totals_between(
-        labelled,
+        admissions,
         first_day=F.date_sub("admission_date", lookback_days),
         last_day=F.date_sub("admission_date", 1),
-        events=distinct_records(earlier, CLAIMS, "serv_dt"),
+        events=days,
         event_day="serv_dt",
-        daily_measures={"lookback_claims": F.count("msp_id")},
+        daily_measures={"lookback_claims": F.sum("claims")},
     )
-    return counted.select(
+    return counted.join(labelled, admissions.columns).select(
         "dad_id",
         PATIENT,
         "lookback_claims",

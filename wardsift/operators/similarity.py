@@ -2,11 +2,14 @@
 
 A band shuffles the vocabulary and puts each set in the bucket named by its first few items (a
 bottom-k MinHash). Sets meet only if they share all of these, so a very common item cannot fill a
-bucket alone.
+bucket alone. As the sets grow in number, buckets get crowded all the same. These are split by one
+more item at a time, in a way that separates no similar sets.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +19,11 @@ from wardsift.sources.scratch import materialize
 
 
 def similar_pairs(
-    sets: DataFrame, min_jaccard: float, bands: int = 32, items_per_band: int = 4
+    sets: DataFrame,
+    min_jaccard: float,
+    bands: int = 32,
+    items_per_band: int = 4,
+    crowded_bucket: int = 32,
 ) -> DataFrame:
     """Pairs ``owner_a < owner_b`` of similar sets, with ``shared`` items and the true ``jaccard``.
 
@@ -32,7 +39,8 @@ def similar_pairs(
         .withColumns({"size": F.size("items"), "bits": _item_bits()})
         .withColumn("buckets", _buckets(bands, items_per_band))
     )
-    similar = _verified(_candidates(distinct, min_jaccard), distinct, min_jaccard)
+    placed = _shared_buckets(distinct, min_jaccard, items_per_band, crowded_bucket)
+    similar = _verified(_candidates(placed, min_jaccard), distinct, min_jaccard)
     equal = distinct.where(F.col("owners") > 1).select("set_id", "set_id", "size", F.lit(1.0))
     set_pairs = materialize(similar.union(equal))
 
@@ -41,12 +49,15 @@ def similar_pairs(
     return _owner_pairs(set_pairs, materialize(owners.select("set_id", "owner")))
 
 
+def _shuffled(band: Column) -> Column:
+    return F.sort_array(F.transform("items", lambda item: F.xxhash64(band, item)))
+
+
 def _buckets(bands: int, items_per_band: int) -> Column:
     def bucket(band: Column) -> Column:
-        shuffled = F.sort_array(F.transform("items", lambda item: F.xxhash64(band, item)))
-        return F.xxhash64(F.slice(shuffled, 1, items_per_band))
+        return F.xxhash64(F.slice(_shuffled(band), 1, items_per_band))
 
-    return F.transform(F.sequence(F.lit(1), F.lit(bands)), bucket)
+    return F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), bucket)
 
 
 def _item_bits() -> Column:
@@ -55,12 +66,50 @@ def _item_bits() -> Column:
     return F.aggregate("items", no_bits, lambda bits, item: bits.bitwiseOR(bit(F.hash(item))))
 
 
-def _candidates(distinct: DataFrame, min_jaccard: float) -> DataFrame:
+def _shared_buckets(distinct: DataFrame, min_jaccard: float, first: int, limit: int) -> DataFrame:
+    """The sets in each bucket of several, after splitting the buckets of more than ``limit``.
+
+    A set can lack only so many items of a similar one, so the next item that they share is among
+    its next few. It moves on to a bucket for each of these, and also to one for the sets whose
+    items shared so far could be all. A split is made only if it at least halves the pairs, which
+    leaves a family of really similar sets together and bounds the number of steps.
+    """
+    members, count = ["set_id", "size", "bits", "bucket"], F.col("count")
+    needed, passed = F.ceil(F.col("size") * min_jaccard - 1e-9).cast("int"), F.col("passed")
+
+    def in_company(entries: DataFrame) -> DataFrame:
+        sizes = entries.groupBy("bucket").count().where(count > 1)
+        return materialize(attach(entries, sizes, ["bucket"]))
+
+    entries = distinct.select(*members[:3], F.posexplode("buckets").alias("band", "bucket"))
+    placed, depth, settled = in_company(entries.withColumn("passed", F.lit(first))), first, []
+    while not (crowded := placed.where(count > limit)).isEmpty():
+        choices = F.greatest(F.col("size") - needed - (passed - depth) + 1, F.lit(0))
+        items = F.slice(_shuffled(F.col("band")), passed + 1, choices)
+        items = F.when(needed <= depth, F.array_append(items, None)).otherwise(items)
+        moved = {
+            "parent": F.col("bucket"),
+            "parent_count": count,
+            "bucket": F.xxhash64("bucket", "item"),
+            "passed": F.nvl2("item", passed + F.col("skipped") + 1, "size"),
+        }
+        parts = attach(crowded, distinct.select("set_id", "items"), ["set_id"])
+        parts = parts.select("*", F.posexplode(items).alias("skipped", "item")).withColumns(moved)
+        parts = in_company(parts.drop("items", "skipped", "item", "count"))
+        unsplit = (
+            parts.groupBy("parent")
+            .agg((2 * F.sum(count) > F.max("parent_count") ** 2).alias("is_no_gain"))
+            .where("is_no_gain")
+            .select("parent")
+        )
+        settled += [placed.where(count <= limit), attach(crowded, unsplit.toDF("bucket"), ["bucket"])]
+        placed, depth = materialize(attach(parts, unsplit, ["parent"], "anti")), depth + 1
+    return reduce(DataFrame.union, (part.select(members) for part in [*settled, placed]))
+
+
+def _candidates(placed: DataFrame, min_jaccard: float) -> DataFrame:
     """Sets that share a bucket, unless their sizes or bits already prove them too different."""
-    placed = distinct.select("set_id", "size", "bits", F.explode("buckets").alias("bucket"))
-    shared_buckets = placed.groupBy("bucket").count().where(F.col("count") > 1)
-    in_company = materialize(attach(placed, shared_buckets, ["bucket"], "semi"))
-    left, right = (_side(in_company, side, keep="bucket") for side in "ab")
+    left, right = (_side(placed, side, keep="bucket") for side in "ab")
 
     size_a, size_b = F.col("size_a"), F.col("size_b")
     differing_bits = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
