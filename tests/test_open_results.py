@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 
 from tests.support import rows_of, run_sql, settings
+from tests.tables import entries, frame, stay
 from wardsift.cohorts.jobs import matched_controls
 from wardsift.mining.jobs import similar_patients
 from wardsift.mining.related_codes import suggest_codes
@@ -130,3 +131,16 @@ def test_a_code_taken_off_its_list_is_suggested_back(spark, sample_dir):
     code_lists = read_table(spark, sample_dir, "code_lists").where(f"NOT ({held_out})")
     suggested = suggest_codes(*read_records(spark, sample_dir), code_lists, per_system=1)
     assert suggested.where(held_out).count() == 2
+
+
+def test_stay_codes_taken_off_their_lists_are_suggested_back(spark):
+    def history(key):
+        codes = ("J440", "J431", "1GZ31", "1GJ50") if key <= 40 else ("I210", "I251", "1IJ50", "3IP10")
+        slots = ("diag_code_1", "diag_code_2", "interv_code_1", "interv_code_2")
+        return stay(key, patient=key, **dict(zip(slots, codes)))
+
+    stays = frame(spark, "stays", [history(key) for key in range(1, 121)])
+    lists = frame(spark, "code_lists", entries(("lung", "icd10", "J44"), ("lung", "cci", "1.GZ.31")))
+    suggested = suggest_codes(stays, frame(spark, "claims", []), lists, per_system=1).collect()
+    by_system = {row.code_system: row.code for row in suggested}
+    assert "J431".startswith(by_system["icd10"]) and "1GJ50".startswith(by_system["cci"])

@@ -8,26 +8,26 @@ from wardsift.coding import lists, search, typed_codes
 from wardsift.functions.logic import holds
 from wardsift.plans.definitions import AIRWAY, CARDIAC
 from wardsift.sources.store import Store
-from wardsift.sources.tables import read_records, read_table
+from wardsift.sources.tables import Tables, read_records, read_table
 
 
-def normalize_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_diagnosis(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Every submitted diagnosis code, as typed and without its dots."""
     return typed_codes.submitted_diagnoses(read_table(spark, data_dir, "stay_submissions"))
 
 
-def normalize_intervention(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_intervention(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The submitted intervention codes in stored form, with the spellings that fall together."""
     return typed_codes.intervention_spellings(read_table(spark, data_dir, "stay_submissions"))
 
 
-def code_pattern_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def code_pattern_match(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Which of a set of wildcard patterns the second diagnosis of each stay matches."""
     patterns = ["J44", "J_5", "I%81", "_J4", "J44.", ""]
     return search.pattern_matches(read_table(spark, data_dir, "stays"), "diag_code_2", patterns)
 
 
-def null_safe_code_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_safe_code_match(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Airway and cardiac flags for every claim, never null, so that they can be negated."""
     airway, cardiac = holds(AIRWAY.on_claim()), holds(CARDIAC.on_claim())
     return read_table(spark, data_dir, "claims").select(
@@ -38,7 +38,9 @@ def null_safe_code_match(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stay_code_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stay_code_index(
+    spark: SparkSession, data_dir: Tables, output_dir: str | None = None
+) -> DataFrame:
     """Store the code slots of all stays as the long table ``stay_codes``."""
     index = search.code_index(read_table(spark, data_dir, "stays"))
     # Files sorted by code let a later search skip nearly all of their pages.
@@ -46,23 +48,23 @@ def stay_code_index(spark: SparkSession, data_dir: str, output_dir: str | None =
     return Store(spark, output_dir).save("stay_codes", sorted_index)
 
 
-def stay_code_list_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def stay_code_list_tags(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Every code list that each stay matches, with the slots that caused it."""
     stays = read_table(spark, data_dir, "stays")
     return lists.tag_stays(stays, read_table(spark, data_dir, "code_lists"))
 
 
-def code_list_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def code_list_coverage(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The number of records and patients that each listed code finds."""
     stays, claims = read_records(spark, data_dir)
     return lists.entry_coverage(stays, claims, read_table(spark, data_dir, "code_lists"))
 
 
-def missed_code_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_code_matches(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The records that airway extracts miss because of how their code was stored."""
     return search.near_misses(*read_records(spark, data_dir), AIRWAY)
 
 
-def diagnosis_prefix_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def diagnosis_prefix_rollup(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Stays and patients at each level of the diagnosis hierarchy."""
     return search.prefix_rollup(read_table(spark, data_dir, "stays"))

@@ -14,11 +14,11 @@ from wardsift.layout import PATIENT
 from wardsift.plans.definitions import STUDY_YEAR
 from wardsift.plans.extract import ClaimExtract, StayExtract
 from wardsift.sources.store import Store
-from wardsift.sources.tables import read_records, read_table
+from wardsift.sources.tables import Tables, read_records, read_table
 
 
 def export_extract_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Deliver the study year's stays as CSV in a new, dated folder, and read them back."""
     extract = StayExtract(*STUDY_YEAR)
@@ -38,7 +38,7 @@ def export_extract_csv(
 
 
 def pseudonymized_release(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, secret: bytes
+    spark: SparkSession, data_dir: Tables, output_dir: str | None = None, *, secret: bytes
 ) -> DataFrame:
     """Release the study year's stays and claims under pseudonyms derived from ``secret``."""
     stays, claims = read_records(spark, data_dir)
@@ -52,14 +52,14 @@ def pseudonymized_release(
     )
 
 
-def release_disclosure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_disclosure_risk(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """How far age and hospital must be coarsened before the study year's stays are released."""
     return exposure_by_detail(StayExtract(*STUDY_YEAR).apply(read_table(spark, data_dir, "stays")))
 
 
 def patient_sample(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Tables,
     output_dir: str | None = None,
     *,
     rate: float = 0.1,

@@ -4,40 +4,51 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardsift.journeys import around_stays, episodes, timeline, transfers
-from wardsift.sources.tables import read_records, read_table
+from wardsift.functions.dates import DateWindow
+from wardsift.journeys import around_stays, episodes, panel, timeline, transfers
+from wardsift.plans.definitions import ALL_YEARS
+from wardsift.sources.store import Store
+from wardsift.sources.tables import Tables, read_records, read_table
 
 
-def patient_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_timeline(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Each patient's stays and claims in order, with the gaps between them."""
     return timeline.contact_history(*read_records(spark, data_dir))
 
 
-def claims_during_stay(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_month_panel(
+    spark: SparkSession, data_dir: Tables, output_dir: str | None = None
+) -> DataFrame:
+    """Store each patient's services, spending and hospital nights for every month."""
+    months = panel.monthly_panel(*read_records(spark, data_dir), DateWindow.of(*ALL_YEARS))
+    return Store(spark, output_dir).save("patient_months", months)
+
+
+def claims_during_stay(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The physician services billed while each patient was in hospital."""
     return around_stays.services_in_hospital(*read_records(spark, data_dir))
 
 
-def post_discharge_followup(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_discharge_followup(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Each stay's first physician service within 30 days of separation."""
     return around_stays.first_followups(*read_records(spark, data_dir))
 
 
-def readmission_30d(spark: SparkSession, data_dir: str) -> DataFrame:
+def readmission_30d(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Which discharges were followed by a new admission within 30 days, transfers aside."""
     return around_stays.readmissions(read_table(spark, data_dir, "stays"))
 
 
-def episodes_of_care(spark: SparkSession, data_dir: str) -> DataFrame:
+def episodes_of_care(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Each patient's overlapping and back-to-back stays, merged into episodes."""
     return episodes.merge_episodes(read_table(spark, data_dir, "stays"))
 
 
-def washout_index_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+def washout_index_stays(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Each patient's independent stays, where only a chosen stay opens a 30-day washout."""
     return episodes.index_stays(read_table(spark, data_dir, "stays"))
 
 
-def transfer_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def transfer_chains(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """A common id for all stays that transfers connect."""
     return transfers.journey_chains(read_table(spark, data_dir, "stays"))

@@ -8,30 +8,30 @@ from wardsift.mining.lookalikes import lookalike_patients
 from wardsift.mining.networks import sharing_networks
 from wardsift.mining.patterns import care_pathways, diagnosis_sets
 from wardsift.mining.related_codes import suggest_codes
-from wardsift.sources.tables import read_records, read_table
+from wardsift.sources.tables import Tables, read_records, read_table
 
 
-def frequent_diagnosis_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_diagnosis_sets(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The combinations of two to four diagnosis categories that often occur in one stay."""
     return diagnosis_sets(read_table(spark, data_dir, "stays"))
 
 
-def frequent_care_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_care_pathways(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The sequences of two or three main diagnoses that many patients pass through."""
     return care_pathways(read_table(spark, data_dir, "stays"))
 
 
-def payee_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+def payee_networks(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The networks of physicians who share patients."""
     return sharing_networks(read_table(spark, data_dir, "claims"))
 
 
-def similar_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_patients(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Pairs of patients with nearly the same hospital diagnosis history."""
     return lookalike_patients(read_table(spark, data_dir, "stays"))
 
 
-def related_code_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def related_code_suggestions(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The best five additions to each code list in each code system."""
     stays, claims = read_records(spark, data_dir)
     return suggest_codes(stays, claims, read_table(spark, data_dir, "code_lists"))

@@ -5,24 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardsift.functions.codes import any_slot_starts_with
 from wardsift.functions.dates import DateWindow, date_literal
-from wardsift.models import phenotype, propensity, readmission, resource_weight, segments
+from wardsift.models import outcomes, phenotype, propensity, readmission, resource_weight, segments
 from wardsift.models.logistic import LogisticModel
-from wardsift.plans.definitions import COPD, STUDIED_INTERVENTION
+from wardsift.models.self_controlled import screen_triggers
+from wardsift.plans.definitions import ALL_YEARS, COPD, HEART_ATTACK, STUDIED_INTERVENTION
 from wardsift.sources.scratch import materialize
 from wardsift.sources.store import Store
-from wardsift.sources.tables import read_records, read_table
+from wardsift.sources.tables import Tables, read_records, read_table
 
 
 def readmission_risk_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, retrain: bool = False
+    spark: SparkSession, data_dir: Tables, output_dir: str | None = None, *, retrain: bool = False
 ) -> DataFrame:
     """Score the discharges of 2022 with the stored model, training it first if there is none."""
     store, name = Store(spark, output_dir), "readmission_model"
-    examples = materialize(readmission.discharge_examples(read_table(spark, data_dir, "stays")))
+    examples = readmission.discharge_examples(read_table(spark, data_dir, "stays"))
     model = LogisticModel.load(store, name)
     # Both periods end a month before their year does, so that their outcomes are known by then.
     if retrain or not model.is_trained:
+        examples = materialize(examples)
         past = examples.where(F.col("separation_date") <= date_literal("2021-11-30"))
         model = readmission.train_risk_model(past)
         model.save(store, name)
@@ -30,30 +33,48 @@ def readmission_risk_model(
     return readmission.score_discharges(recent, model)
 
 
-def resource_weight_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def resource_weight_model(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Predicted resource weights for stays without one, and for those from 2022 on as a test."""
     return resource_weight.predict_weights(read_table(spark, data_dir, "stays"), "2022-01-01")
 
 
-def claims_phenotype_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def claims_phenotype_model(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Each patient's probability of hospital-confirmed COPD, judged by their claims alone."""
     return phenotype.case_probabilities(*read_records(spark, data_dir), COPD)
 
 
-def propensity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def propensity_weights(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Weights that make stays with and without the studied intervention comparable."""
     return propensity.inverse_probability_weights(_subjects(spark, data_dir))
 
 
-def propensity_matched_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def propensity_matched_pairs(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """For each stay with the studied intervention, an untreated one about as likely to get it."""
     return propensity.matched_pairs(_subjects(spark, data_dir))
 
 
-def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_segments(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Six segments of patients, from the lightest to the heaviest users of care."""
     return segments.segment_patients(segments.care_use(*read_records(spark, data_dir)))
 
 
-def _subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+def intervention_outcome_study(
+    spark: SparkSession, data_dir: Tables, output_dir: str | None = None
+) -> DataFrame:
+    """Store and return the studied intervention's adjusted hazard ratio of readmission."""
+    store, stays = Store(spark, output_dir), read_table(spark, data_dir, "stays")
+    cohort = outcomes.outcome_cohort(stays, STUDIED_INTERVENTION, last_day=ALL_YEARS[1])
+    estimates = outcomes.hazard_ratios(store.save("outcome_cohort", cohort))
+    return store.save("hazard_ratios", estimates)
+
+
+def self_controlled_screen(spark: SparkSession, data_dir: Tables) -> DataFrame:
+    """For each code list, the rate of heart attacks in the 30 days after a claim against others."""
+    stays, claims = read_records(spark, data_dir)
+    attacks = stays.where(any_slot_starts_with(["diag_code_1"], HEART_ATTACK.stay_prefixes))
+    code_lists = read_table(spark, data_dir, "code_lists")
+    return screen_triggers(attacks, claims, code_lists, DateWindow.of(*ALL_YEARS))
+
+
+def _subjects(spark: SparkSession, data_dir: Tables) -> DataFrame:
     return propensity.treatment_subjects(read_table(spark, data_dir, "stays"), STUDIED_INTERVENTION)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,18 @@ from pyspark.sql import functions as F
 
 from wardsift.functions.ages import service_age
 from wardsift.functions.records import event_columns, money_total, valid_patient
-from wardsift.layout import CLAIM_PRESET, CLAIM_SLOTS, CLAIMS, PATIENT, STAY_PRESET, STAYS
-from wardsift.operators.code_matching import stays_on_list
+from wardsift.layout import (
+    CCI,
+    CLAIM_PRESET,
+    CLAIM_SLOTS,
+    CLAIMS,
+    ICD9,
+    ICD10,
+    PATIENT,
+    STAY_PRESET,
+    STAYS,
+)
+from wardsift.operators.code_matching import codes_on_list, stays_on_list
 from wardsift.plans.definitions import (
     AIRWAY,
     ALL_YEARS,
@@ -26,10 +36,11 @@ from wardsift.plans.definitions import (
 from wardsift.plans.extract import ClaimExtract, Extract, StayExtract
 from wardsift.plans.inspection import overview, preview
 from wardsift.plans.monthly import MONTH, store_by_month
+from wardsift.plans.recurring import deliver_study
 from wardsift.plans.requests import claim_request_report, serve_requests
-from wardsift.plans.study import CatalogTable, NamedExtract, ParquetFiles, extract_from, run_study
+from wardsift.plans.study import NamedExtract, extract_from, run_study
 from wardsift.sources.store import Store
-from wardsift.sources.tables import read_table, register_table, table_path
+from wardsift.sources.tables import CatalogTable, Tables, read_table, register_table, source_of
 
 PILOT_STUDY = {
     "stay_extract": StayExtract(*PILOT_WINDOW, age=YOUNG_ADULTS, columns=STAY_PRESET),
@@ -40,13 +51,9 @@ _STAY_BASICS = ("dad_id", PATIENT, "age_year", "admission_date", "separation_dat
 _CLAIM_BASICS = ("msp_id", PATIENT, "clnt_birth_year", "serv_dt")
 
 
-def study_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def study_run(spark: SparkSession, data_dir: Tables, output_dir: str | None = None) -> DataFrame:
     """Run and store both extracts of the pilot study, and list the records they hold."""
-    study = [
-        NamedExtract(name, ParquetFiles(table_path(data_dir, extract.dataset.name)), extract)
-        for name, extract in PILOT_STUDY.items()
-    ]
-    stored = run_study(study, Store(spark, output_dir))
+    stored = run_study(_study(data_dir, PILOT_STUDY), Store(spark, output_dir))
     listed = [
         stored[name].rows.select(
             *event_columns(extract.dataset), extract.age().cast("int").alias("age")
@@ -56,7 +63,7 @@ def study_run(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return reduce(DataFrame.unionByName, listed)
 
 
-def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_rows(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The six records with the lowest ids in each extract of the pilot study."""
 
     def first_rows(rows: DataFrame, extract: Extract) -> DataFrame:
@@ -67,7 +74,7 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return shown.select("dataset", "row_no", "record_id", PATIENT, "event_date", "first_code")
 
 
-def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_overview(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Size, column names, types and first values of each extract of the pilot study."""
 
     def described(rows: DataFrame, extract: Extract) -> DataFrame:
@@ -77,17 +84,17 @@ def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_pilot_extracts(spark, data_dir, described)
 
 
-def stay_preset(spark: SparkSession, data_dir: str) -> DataFrame:
+def stay_preset(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The stays of the pilot study, with the 65 preset columns."""
     return _run(spark, data_dir, PILOT_STUDY["stay_extract"])
 
 
-def claim_preset(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_preset(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The claims of the pilot study, with the 26 preset columns."""
     return _run(spark, data_dir, PILOT_STUDY["claim_extract"])
 
 
-def airway_stay_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def airway_stay_extract(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Working-age stays of all years with COPD, asthma or one of two interventions."""
     extract = StayExtract(
         *ALL_YEARS,
@@ -99,7 +106,7 @@ def airway_stay_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, extract)
 
 
-def airway_claim_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def airway_claim_extract(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Working-age claims for COPD or asthma in the pilot window."""
     extract = ClaimExtract(
         *PILOT_WINDOW, age=WORKING_AGE, diagnoses=AIRWAY.claim_codes, columns=CLAIM_PRESET
@@ -107,29 +114,29 @@ def airway_claim_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, extract)
 
 
-def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_table(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The study year's stays with all their columns, read from the catalog by qualified name."""
     source = CatalogTable(register_table(spark, data_dir, "stays"))
     return extract_from(spark, source, StayExtract(*STUDY_YEAR))
 
 
-def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_columns(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The billing details of young adults' claims, in a caller's own column order."""
     columns = ["expd_amt", "msp_id", "fitm", "expd_amt", "paye_num"]
     return _run(spark, data_dir, ClaimExtract(*STUDY_YEAR, age=YOUNG_ADULTS, columns=columns))
 
 
-def stay_within_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def stay_within_window(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The stays that both began and ended in the study year."""
     return _run(spark, data_dir, StayExtract(*STUDY_YEAR, columns=_STAY_BASICS))
 
 
-def claim_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_in_window(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The claims for services in the study year."""
     return _run(spark, data_dir, ClaimExtract(*STUDY_YEAR, columns=_CLAIM_BASICS))
 
 
-def valid_patient_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_patient_key(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """All stays and claims that are not test or placeholder records."""
     valid = [
         read_table(spark, data_dir, dataset.name)
@@ -140,12 +147,12 @@ def valid_patient_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, valid)
 
 
-def stay_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def stay_age_band(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The stays of young adults in all years, by stored age."""
     return _run(spark, data_dir, StayExtract(*ALL_YEARS, age=YOUNG_ADULTS, columns=_STAY_BASICS))
 
 
-def stay_age_open(spark: SparkSession, data_dir: str) -> DataFrame:
+def stay_age_open(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The cardiac stays of seniors in the study year."""
     extract = StayExtract(
         *STUDY_YEAR, age=SENIORS, diagnoses=CARDIAC.stay_prefixes, columns=_STAY_BASICS
@@ -153,19 +160,19 @@ def stay_age_open(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, extract)
 
 
-def claim_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_age_band(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The claims of all years whose patient was a young adult in the year of the service."""
     return _run(spark, data_dir, ClaimExtract(*ALL_YEARS, age=YOUNG_ADULTS, columns=_CLAIM_BASICS))
 
 
-def claim_age_open(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_age_open(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The cardiac claims of all years whose patient was a senior in the year of the service."""
     extract = ClaimExtract(*ALL_YEARS, age=SENIORS, diagnoses=CARDIAC.claim_codes)
     age = service_age().try_cast("int").alias("age")
     return _run(spark, data_dir, extract).select("msp_id", PATIENT, "serv_dt", age)
 
 
-def age_at_service(spark: SparkSession, data_dir: str) -> DataFrame:
+def age_at_service(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Every claim's service year and the patient's age as a claim extract sees it."""
     return read_table(spark, data_dir, "claims").select(
         "msp_id",
@@ -174,14 +181,14 @@ def age_at_service(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stay_diagnosis_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+def stay_diagnosis_prefix(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The stays of all years with a diagnosis on the long code list ``broad_screen``."""
     stays = _run(spark, data_dir, StayExtract(*ALL_YEARS))
     listed = stays_on_list(stays, read_table(spark, data_dir, "code_lists"), "broad_screen")
     return listed.select("dad_id", PATIENT, "admission_date", "separation_date", "diag_code_1")
 
 
-def stay_intervention_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+def stay_intervention_prefix(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The study year's stays with one of three interventions, however they were punctuated."""
     extract = StayExtract(
         *STUDY_YEAR,
@@ -191,7 +198,7 @@ def stay_intervention_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, extract)
 
 
-def stay_either_code(spark: SparkSession, data_dir: str) -> DataFrame:
+def stay_either_code(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The study year's stays with an airway diagnosis, the studied intervention, or both."""
     extract = StayExtract(
         *STUDY_YEAR,
@@ -202,7 +209,7 @@ def stay_either_code(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, extract)
 
 
-def claim_diagnosis_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_diagnosis_exact(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The claims of all years with exactly the code of asthma or COPD in any slot."""
     extract = ClaimExtract(
         *ALL_YEARS, diagnoses=AIRWAY.claim_codes, columns=_CLAIM_BASICS + CLAIM_SLOTS
@@ -211,12 +218,12 @@ def claim_diagnosis_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def materialize_extract(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Store the working-age claims of all years by month, and summarise what was stored."""
     store, name = Store(spark, output_dir), "working_age_claims"
     extract = ClaimExtract(*ALL_YEARS, age=WORKING_AGE, columns=CLAIM_PRESET)
-    store_by_month(read_table(spark, data_dir, "claims"), extract, store, name)
+    store_by_month(_run(spark, data_dir, extract), extract, store, name)
     stored = store.view(name)
     return stored.groupBy(MONTH).agg(
         F.count("*").alias("row_count"),
@@ -226,7 +233,7 @@ def materialize_extract(
 
 
 def request_batch_stays(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Store the extract of every valid stay request, and list the stays that each one got."""
     stays = read_table(spark, data_dir, "stays")
@@ -236,7 +243,7 @@ def request_batch_stays(
 
 
 def request_batch_claims(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Store the extract of every valid claim request, and report each one's status and size."""
     claims = read_table(spark, data_dir, "claims")
@@ -245,12 +252,69 @@ def request_batch_claims(
     return claim_request_report(requests, extracts)
 
 
-def _run(spark: SparkSession, data_dir: str, extract: Extract) -> DataFrame:
-    return extract.apply(read_table(spark, data_dir, extract.dataset.name))
+def warehouse_screening_study(
+    spark: SparkSession, data_dir: Tables, output_dir: str | None = None
+) -> DataFrame:
+    """Store the working-age records on the broad screening lists; the sources need no ids."""
+    lists = read_table(spark, data_dir, "code_lists")
+    circulatory = map(str, range(4000, 5000))
+    extracts = {
+        "screened_stays": StayExtract(
+            *ALL_YEARS,
+            age=WORKING_AGE,
+            diagnoses=["_J4", *codes_on_list(lists, "broad_screen", ICD10)],
+            interventions=codes_on_list(lists, "procedures_broad", CCI),
+        ),
+        "screened_claims": ClaimExtract(
+            *ALL_YEARS,
+            age=WORKING_AGE,
+            diagnoses=[*codes_on_list(lists, "broad_screen", ICD9), *circulatory],
+        ),
+    }
+    stored = run_study(_study(data_dir, extracts), Store(spark, output_dir))
+    listed = [
+        stored[name].rows.select(
+            F.lit(extract.dataset.name).alias("dataset"),
+            PATIENT,
+            F.col(extract.dataset.event_date).alias("event_date"),
+            extract.age().cast("int").alias("age"),
+        )
+        for name, extract in extracts.items()
+    ]
+    return reduce(DataFrame.unionByName, listed)
+
+
+def catalog_study_delivery(
+    spark: SparkSession, data_dir: Tables, output_dir: str | None = None
+) -> DataFrame:
+    """Deliver all requests, the cardiac archives and their cohort, and return the manifest.
+
+    The records of a data folder are entered in the catalog and read by their qualified names.
+    """
+    extracts = {
+        "stays": StayExtract(*ALL_YEARS, diagnoses=CARDIAC.stay_prefixes, columns=STAY_PRESET),
+        "claims": ClaimExtract(*ALL_YEARS, diagnoses=CARDIAC.claim_codes, columns=CLAIM_PRESET),
+    }
+    sources = data_dir
+    if not isinstance(data_dir, Mapping):
+        sources = {name: CatalogTable(register_table(spark, data_dir, name)) for name in extracts}
+    requests = read_table(spark, data_dir, "study_requests")
+    return deliver_study(_study(sources, extracts), requests, Store(spark, output_dir))
+
+
+def _study(data_dir: Tables, extracts: Mapping[str, Extract]) -> list[NamedExtract]:
+    return [
+        NamedExtract(name, source_of(data_dir, extract.dataset.name), extract)
+        for name, extract in extracts.items()
+    ]
+
+
+def _run(spark: SparkSession, data_dir: Tables, extract: Extract) -> DataFrame:
+    return extract_from(spark, source_of(data_dir, extract.dataset.name), extract)
 
 
 def _for_pilot_extracts(
-    spark: SparkSession, data_dir: str, inspect: Callable[[DataFrame, Extract], DataFrame]
+    spark: SparkSession, data_dir: Tables, inspect: Callable[[DataFrame, Extract], DataFrame]
 ) -> DataFrame:
     parts = [inspect(_run(spark, data_dir, extract), extract) for extract in PILOT_STUDY.values()]
     return reduce(DataFrame.unionByName, parts)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardsift.functions.dates import DateWindow
 from wardsift.functions.logic import holds
 from wardsift.functions.records import valid_patient
 from wardsift.plans.definitions import (
@@ -14,12 +15,13 @@ from wardsift.plans.definitions import (
     WORKING_AGE,
 )
 from wardsift.plans.extract import ClaimExtract, StayExtract
+from wardsift.quality.alerts import code_alerts
 from wardsift.quality import attrition, billing, defects
 from wardsift.sources.store import Store
-from wardsift.sources.tables import read_records, read_table
+from wardsift.sources.tables import Tables, read_records, read_table
 
 
-def stay_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+def stay_attrition(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The study flow table of the working-age airway stay extract."""
     extract = StayExtract(
         *STUDY_YEAR,
@@ -31,7 +33,7 @@ def stay_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claim_exclusion_reasons(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Why the airway claim extract keeps or drops each claim; invalid keys go to a quarantine."""
     claims = read_table(spark, data_dir, "claims")
@@ -41,26 +43,32 @@ def claim_exclusion_reasons(
     return attrition.exclusion_reasons(claims, extract)
 
 
-def window_edge_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_edge_stays(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """How many stays a one-month extract loses at its edges, for every month."""
     return attrition.edge_crossings(read_table(spark, data_dir, "stays"), *ALL_YEARS)
 
 
-def record_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_quality_report(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Counts of invalid keys, repeats, missing dates, unusable ages and malformed codes."""
     return defects.defect_counts(*read_records(spark, data_dir))
 
 
-def duplicate_billings(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_billings(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Services that were paid more than once under different claim ids."""
     return billing.repeat_billings(read_table(spark, data_dir, "claims"))
 
 
-def claim_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_reversals(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Each reversal with the claim it cancels, so that neither is counted as a visit."""
     return billing.match_reversals(read_table(spark, data_dir, "claims"))
 
 
-def payment_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_lag_triangle(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """How fast each service month gets paid, to judge when it is complete enough to extract."""
     return billing.payment_lags(read_table(spark, data_dir, "claims"))
+
+
+def weekly_code_alerts(spark: SparkSession, data_dir: Tables) -> DataFrame:
+    """The weeks in which a claim diagnosis jumps above its recent level."""
+    whole_weeks = DateWindow.of("2019-01-07", "2022-12-25")
+    return code_alerts(read_table(spark, data_dir, "claims"), whole_weeks)

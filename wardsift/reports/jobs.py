@@ -7,52 +7,52 @@ from pyspark.sql import DataFrame, SparkSession
 from wardsift.plans.definitions import ALL_YEARS
 from wardsift.reports import estimates, hospitals, physicians
 from wardsift.sources.store import Store
-from wardsift.sources.tables import read_table
+from wardsift.sources.tables import Tables, read_table
 
 
-def daily_census(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_census(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Occupied beds, admissions and separations for every hospital and day."""
     return hospitals.bed_census(read_table(spark, data_dir, "stays"), *ALL_YEARS)
 
 
-def hospital_case_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def hospital_case_mix(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Hospitals compared within each case-mix group."""
     return hospitals.case_mix(read_table(spark, data_dir, "stays"))
 
 
-def hospital_readmission_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+def hospital_readmission_ratios(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Hospitals compared by readmissions, allowing for the age and case mix of their patients."""
     return hospitals.readmission_ratios(read_table(spark, data_dir, "stays"))
 
 
-def claim_spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_spend_rollup(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Physician spending by year, specialty and fee item, with subtotals."""
     return physicians.spend_rollup(read_table(spark, data_dir, "claims"))
 
 
-def high_cost_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_cost_patients(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Each year's top five percent of patients by spending, and who was there the year before."""
     return physicians.top_spenders(read_table(spark, data_dir, "claims"))
 
 
-def continuity_of_care(spark: SparkSession, data_dir: str) -> DataFrame:
+def continuity_of_care(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Each patient's usual physician, and how concentrated their visits are."""
     return physicians.visit_continuity(read_table(spark, data_dir, "claims"))
 
 
-def approx_cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cohort_sizes(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """Roughly how many patients each claim diagnosis would yield per year."""
     return estimates.patients_per_code(read_table(spark, data_dir, "claims"))
 
 
 def approx_rolling_patients(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: Tables, output_dir: str | None = None
 ) -> DataFrame:
     """Each specialty's patients over twelve months, estimated from stored monthly sketches."""
     sketches = estimates.monthly_patient_sketches(read_table(spark, data_dir, "claims"))
     return estimates.trailing_patients(Store(spark, output_dir).save("specialty_months", sketches))
 
 
-def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_spend_quantiles(spark: SparkSession, data_dir: Tables) -> DataFrame:
     """The estimated median and upper percentiles of the amounts paid for each fee item."""
     return estimates.amount_quantiles(read_table(spark, data_dir, "claims"))
