@@ -30,6 +30,7 @@ from wardsift.sources.scratch import held
 GRAM_SIZES = range(4, 7)
 
 _HASH_BITS = 22
+_NO_GRAM = 0
 # An n-gram is a feature if its ratio is clearly not 0: this large, and significant by a G-test.
 _MIN_RATIO = 0.5
 _MIN_G_STATISTIC = 18.0
@@ -126,10 +127,11 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many of the task's texts of each class each n-gram occurs."""
     counts = np.zeros(2 << _HASH_BITS, np.int32)
     for batch in text_chunks(batches, _CHUNK_BYTES):
-        text, gram, _ = _tally(*_grams(batch["text"]))
+        hashes, offsets = _grams(batch["text"])
+        text, gram, _ = _tally(owners_of(np.diff(offsets)), hashes)
         np.add.at(counts, 2 * gram + batch["label"].to_numpy()[text], np.int32(1))
     harmless, toxic = counts[0::2], counts[1::2]
-    seen = np.flatnonzero(harmless | toxic)
+    seen = np.setdiff1d(np.flatnonzero(harmless | toxic), _NO_GRAM, assume_unique=True)
     yield pa.record_batch({"gram": seen, "harmless": harmless[seen], "toxic": toxic[seen]})
 
 
@@ -157,37 +159,39 @@ def _features(texts: pa.Array, grams: np.ndarray, ratios: np.ndarray) -> tuple[n
     """The sparse feature matrix in order, as text numbers, positions in ``grams`` and values."""
     is_known = np.zeros(1 << _HASH_BITS, bool)
     is_known[grams] = True
-    text, gram = _grams(texts)
-    known = np.flatnonzero(is_known[gram])
-    text, gram, count = _tally(text[known], gram[known])
+    hashes, offsets = _grams(texts)
+    known = np.flatnonzero(is_known.take(hashes))
+    text = np.searchsorted(offsets, known % offsets[-1], "right") - 1
+    text, gram, count = _tally(text, hashes.take(known))
     feature = np.searchsorted(grams, gram)
     return text, feature, (1 + np.log(count)) * ratios[feature]
 
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and the hash of every n-gram of the texts, in lower case between spaces."""
+    """The hashes of the n-grams by size and start, and the offsets that cut them into texts.
+
+    Texts are read in lower case and between spaces, so that n-grams see where words begin and end.
+    """
     padded = [f" {text.lower()} ".replace("\n", " ") for text in texts.to_pylist()]
     lengths = np.fromiter(map(len, padded), np.int64, len(padded))
     characters = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-    text, stops = owners_of(lengths), offsets_of(lengths)[1:]
+    offsets = offsets_of(lengths)
 
-    rolling, is_whole = np.ones(len(characters), np.uint64), np.ones(len(characters), bool)
-    owners, hashes = [], []
+    rolling = np.ones(len(characters), np.uint64)
+    hashes = np.empty((len(GRAM_SIZES), len(characters)), np.uint64)
     for size in range(1, GRAM_SIZES.stop):
         following = characters[size - 1 :]
-        rolling ^= rolling >> 29
         rolling[: len(following)] += following
         rolling *= GOLDEN
         if size in GRAM_SIZES:
-            too_late = np.minimum(lengths, size - 1)
-            is_whole[ranges(stops - too_late, too_late)] = False
-            owners.append(text[is_whole])
-            hashes.append((rolling[is_whole] >> (64 - _HASH_BITS)).view(np.int64))
-    return np.concatenate(owners), np.concatenate(hashes)
+            own, too_late = hashes[size - GRAM_SIZES.start], np.minimum(lengths, size - 1)
+            np.right_shift(rolling, 64 - _HASH_BITS, out=own)
+            own[ranges(offsets[1:] - too_late, too_late)] = _NO_GRAM
+    return hashes.view(np.int64), offsets
 
 
 def _tally(text: np.ndarray, gram: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct pairs of a text and an n-gram in order, and how often each occurs."""
-    pairs = np.sort(text << _HASH_BITS | gram)
+    pairs = np.sort(text << _HASH_BITS | gram, axis=None)
     heads, counts = runs(pairs)
     return *np.divmod(pairs[heads], 1 << _HASH_BITS), counts
