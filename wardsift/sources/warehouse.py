@@ -55,17 +55,12 @@ class SqlConditions:
     def any_starts_with(self, slots: Sequence[str], prefixes: Sequence[str]) -> str:
         """Whether a slot starts with a prefix: a list per length, and ``LIKE`` for wildcards."""
         special = [own for own in prefixes if own[-1:] in ("", " ") or "%" in own or "_" in own]
-        patterns = [self._dialect.compileValue(f"{own.replace('!', '!!')}%") for own in special]
         by_length = groupby(sorted(sorted(set(prefixes) - set(special)), key=len), len)
         lists = [(size, values) for size, own in by_length for values in self._lists(own)]
 
         def matches(slot: str) -> str:
-            # On a bare column, a database may turn a pattern into a range and pad its bounds.
-            terms = [f"{{fn CONCAT({slot}, '')}} LIKE {own} ESCAPE '!'" for own in patterns]
-            for size, values in lists:
-                # Not every database lets a substring reach beyond the end of its text.
-                padded = f"{{fn CONCAT({slot}, '{' ' * size}')}}"
-                terms.append(f"{{fn SUBSTRING({padded}, 1, {size})}} IN ({values})")
+            terms = [self._like(slot, prefix) for prefix in special]
+            terms += [f"{_substring(slot, 1, size)} IN ({values})" for size, values in lists]
             return f"({slot} IS NOT NULL AND {self.any_of(terms)})"
 
         return self.any_of([matches(self.name(slot)) for slot in slots])
@@ -77,11 +72,33 @@ class SqlConditions:
         middle = len(terms) // 2
         return f"({self.any_of(terms[:middle])} OR {self.any_of(terms[middle:])})"
 
+    def _like(self, slot: str, prefix: str) -> str:
+        def like(pattern: str) -> str:
+            # On a bare column, a database may turn a pattern into a range and pad its bounds.
+            escaped = self._dialect.compileValue(f"{pattern.replace('!', '!!')}%")
+            return f"{{fn CONCAT({slot}, '')}} LIKE {escaped} ESCAPE '!'"
+
+        if "_" not in prefix:
+            return like(prefix)
+        # Some databases take a character above U+FFFF for two. Where one may stand in the place
+        # of an underscore, the row is let through for Spark to decide.
+        widened = like(prefix.replace("_", "_%"))
+        if "_" in prefix.partition("%")[2]:
+            return widened
+        places = [place for place, char in enumerate(prefix, 1) if char == "_"]
+        is_wide = self.any_of([f"{_substring(slot, place, 1)} > '\ud7ff'" for place in places])
+        return f"({like(prefix)} OR {widened} AND {is_wide})"
+
     def _lists(self, values: Iterable[str]) -> list[str]:
         literals = map(self._dialect.compileValue, values)
         return [", ".join(some) for some in batched(literals, _IN_LIST_VALUES)]
 
 
+def _substring(column: str, start: int, length: int) -> str:
+    """Part of a padded text, since not every database lets it reach beyond the end."""
+    return f"{{fn SUBSTRING({{fn CONCAT({column}, '{' ' * (start + length)}')}}, {start}, {length})}}"
+
+
 @dataclass(frozen=True)
 class WarehouseView:
     """A schema-qualified view behind a JDBC URL.
