@@ -24,7 +24,7 @@ from wardsift.llm.kernels.tokens import TextEncoder
 from wardsift.llm.kernels.wavelet import WaveletTree
 from wardsift.llm.kernels.words import Words, text_slices
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85  　a1#é漢'", "'s", "  ", "longerword", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85  　a1#.é漢'", "'s", "  ", "longerword", "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1)
 NUMBER_LISTS = st.lists(st.lists(st.sampled_from([0, 0, 1, 5]), max_size=250), min_size=1, max_size=4)
 
@@ -98,7 +98,7 @@ def encoders(request):
 def test_encoding_distinct_words_gives_the_ids_of_whole_texts(encoders, texts):
     encoder, tokenizer = encoders
     expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
-    ids, counts = encoder.encode(pa.array(texts, pa.string()))
+    ((_, ids, counts),) = encoder.encode(pa.array(texts, pa.string()))
     assert (list(ids), list(counts)) == (sum(expected, []), list(map(len, expected)))
 
 

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from wardsift.llm.documents import annotate, readable_text
 from wardsift.llm.kernels import statistics
 from wardsift.llm.kernels.arrays import offsets_of, owners_of, sums
-from wardsift.llm.kernels.tokens import TOKENISE_BYTES, spell_out
-from wardsift.llm.kernels.words import Words, text_chunks, text_slices
+from wardsift.llm.kernels.tokens import TOKENISE_BYTES, distinct_parts, spell
+from wardsift.llm.kernels.words import Words, text_chunks
 from wardsift.llm.vocabularies import broadcast_vocabulary
 from wardsift.sources.scratch import materialize
 
@@ -168,12 +168,12 @@ class _Meter:
         )
 
     def measure(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        tokens, n_tokens, n_multilingual = self._tokenise(batch["text"])
-        token_offsets = offsets_of(n_tokens)
-        for part in text_slices(batch["text"]):
-            rows, counts = batch[part], n_tokens[part]
-            words = Words(rows["text"])
-            own = tokens[token_offsets[part.start] : token_offsets[part.stop]]
+        distinct, chunks = distinct_parts(batch["text"], _split_words)
+        in_pieces = spell(distinct, self.pieces.encode)
+        in_ranks = spell(distinct, lambda some: map(self.multilingual.encode_ordinary, some))
+        for chunk in chunks:
+            rows, (own, counts) = batch[chunk.rows], chunk.tokens(in_pieces)
+            words, n_multilingual = Words(rows["text"]), chunk.tokens(in_ranks)[1]
             characters, some = statistics.word_characters(words), np.maximum(counts, 1)
             yield pa.record_batch(
                 {
@@ -187,19 +187,16 @@ class _Meter:
                     "script": _main_scripts(rows["text"]),
                     "n_tokens": counts,
                     "chars_per_token": characters / some,
-                    "chars_per_multilingual_token": characters / n_multilingual[part].clip(1),
+                    "chars_per_multilingual_token": characters / n_multilingual.clip(1),
                     "byte_fallback_share": sums(self.is_byte[own], offsets_of(counts)) / some,
                     "token_entropy": statistics.entropies(own, counts),
                 }
             )
 
-    def _tokenise(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        words = Words(texts)
-        distinct, offsets = words.strings().dictionary_encode(), words.offsets
-        del words
-        encode = self.multilingual.encode_ordinary
-        n_multilingual = spell_out(distinct, offsets, lambda some: list(map(encode, some)))[1]
-        return *spell_out(distinct, offsets, self.pieces.encode), n_multilingual
+
+def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    words = Words(texts)
+    return words.strings(), words.offsets
 
 
 def _main_scripts(texts: pa.Array) -> pa.Array:

@@ -7,7 +7,7 @@ import string
 import numpy as np
 
 from wardsift.llm.kernels.arrays import offsets_of, owners_of, runs, salted, sums
-from wardsift.llm.kernels.words import Words, hash_bytes, hash_windows
+from wardsift.llm.kernels.words import Words, bytes_among, hash_bytes, hash_windows
 
 # Characters that are common in markup and rare in prose.
 SYMBOLS = "#*$%&|<>"
@@ -43,8 +43,7 @@ def word_characters(words: Words) -> np.ndarray:
 
 def characters_among(words: Words, ascii_characters: str) -> np.ndarray:
     """How many of each text's characters are among the given ones."""
-    flags = bytes(chr(byte) in ascii_characters for byte in range(256))
-    found = np.flatnonzero(np.frombuffer(words.content.tobytes().translate(flags), bool))
+    found = np.flatnonzero(bytes_among(words.content, ascii_characters.encode()))
     return np.diff(np.searchsorted(found, words.text_offsets))
 
 

@@ -3,72 +3,145 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+import os
+import string
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from wardsift.llm.kernels.arrays import sums
-from wardsift.llm.kernels.words import cut_bytes, utf8
+from wardsift.llm.kernels.arrays import as_lists, offsets_of, runs, sums
+from wardsift.llm.kernels.words import bytes_among, cut_bytes, text_slices, utf8
 
-Encode = Callable[[list[str]], list[list[int]]]
+# Splits texts into UTF-8 parts, and gives the offsets that cut these into texts again.
+Split = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
-# The larger a chunk of text, the smaller the share of its words that are distinct.
-TOKENISE_BYTES = 12 << 20
-_ENCODED_AT_ONCE = 2_000
+# The larger a batch of text, the smaller the share of its words that are distinct.
+TOKENISE_BYTES = 20 << 20
 
+_TOKEN_LISTS = pa.list_(pa.uint32())
+_JOINED_BYTES = 1 << 10
+# The first bytes of all control and white space characters of Unicode.
+_MAYBE_WHITE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
-def spell_out(
-    parts: pa.DictionaryArray, offsets: np.ndarray, encode: Encode
-) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of UTF-8 ``parts`` laid end to end, and how many lie between the ``offsets``."""
-    distinct, kind = parts.dictionary.cast(pa.large_string()), pa.large_list(pa.uint32())
-    blocks = [
-        pa.array(encode(distinct.slice(first, _ENCODED_AT_ONCE).to_pylist()), kind)
-        for first in range(0, len(distinct), _ENCODED_AT_ONCE)
-    ]
-    spelled = pa.chunked_array(blocks, kind).combine_chunks().take(parts.indices)
-    return spelled.flatten().to_numpy(), sums(spelled.value_lengths().to_numpy(), offsets)
+
+class Chunk(NamedTuple):
+    """Some ``rows`` of a batch: the numbers of their parts, and the offsets that cut them up."""
+
+    rows: slice
+    parts: pa.Array
+    offsets: np.ndarray
+
+    def tokens(self, spellings: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """The texts' tokens laid end to end, and how many each has."""
+        spelled = spellings.take(self.parts)
+        return spelled.flatten().to_numpy(), sums(spelled.value_lengths().to_numpy(), self.offsets)
+
+
+def distinct_parts(texts: pa.Array, split: Split) -> tuple[pa.Array, list[Chunk]]:
+    """The distinct parts of one or more texts, and the texts in terms of them.
+
+    Most repeats are found within small chunks, whose hash tables stay in the processor's cache.
+    """
+    slices, numbered, offsets = list(text_slices(texts)), [], []
+    for rows in slices:
+        parts, cuts = split(texts[rows])
+        numbered.append(parts.dictionary_encode())
+        offsets.append(cuts)
+    numbered = pa.chunked_array(numbered).unify_dictionaries().chunks
+    # Arrow would otherwise keep the memory of its hash tables for the worker's next task.
+    pa.default_memory_pool().release_unused()
+    chunks = map(Chunk, slices, (own.indices for own in numbered), offsets)
+    return numbered[0].dictionary.cast(pa.large_string()), list(chunks)
+
+
+def spell(parts: pa.Array, encode: Callable[[list[str]], Iterable[list[int]]]) -> pa.ListArray:
+    """The tokens of each part, holding only a few as Python objects at a time."""
+    blocks = (list(encode(parts[some].to_pylist())) for some in text_slices(parts, 1 << 14))
+    arrays = [pa.array(block, _TOKEN_LISTS) for block in blocks]
+    return pa.chunked_array(arrays, _TOKEN_LISTS).combine_chunks()
 
 
 class TextEncoder:
     """Gives exactly the ids of a ``tokenizers`` definition, without adding special tokens."""
 
     def __init__(self, definition: bytes) -> None:
+        # A task has one core, on which the library's own threads would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the texts laid end to end, and how many each has."""
-        content, offsets = utf8(texts)
-        is_cut = np.zeros(len(content) + 1, bool)
-        if self._splits_at_spaces():
-            is_cut[: len(content) - 1] = (content[:-1] == 0x20) & _never_white()[content[1:]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        parts = cut_bytes(content, cuts).dictionary_encode()
-        return spell_out(parts, np.searchsorted(cuts, offsets), self._encode_parts)
-
-    def _encode_parts(self, parts: list[str]) -> list[list[int]]:
-        encodings = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        self.token_bytes = _bytes_per_token(json.loads(definition))
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For consecutive slices of the texts, their ids laid end to end and how many each has."""
+        if self.token_bytes is None:
+            distinct, chunks = distinct_parts(texts, _whole_texts)
+            spellings = spell(distinct, self._encode)
+        else:
+            distinct, chunks = distinct_parts(texts, _split_between_tokens)
+            spellings = self._spell_joined(distinct)
+        for chunk in chunks:
+            yield chunk.rows, *chunk.tokens(spellings)
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
-    def _splits_at_spaces(self) -> bool:
-        """Whether the space before a word always begins a token, as in plain byte-level BPE."""
-        splitter, added = self.tokenizer.pre_tokenizer, self.tokenizer.get_added_tokens_decoder()
-        settings = json.loads(splitter.__getstate__()) if splitter else {}
-        return (
-            self.tokenizer.normalizer is None
-            and settings.get("type") == "ByteLevel"
-            and settings["use_regex"]
-            and not any(" " in own.content or own.lstrip or own.rstrip for own in added.values())
-        )
-
-
-def _never_white() -> np.ndarray:
-    """For each byte, whether no white space character of Unicode begins with it."""
-    safe = np.arange(256) > 0x20
-    safe[[0xC2, 0xE1, 0xE2, 0xE3]] = False
-    return safe
+    def _spell_joined(self, parts: pa.Array) -> pa.ListArray:
+        """Encode many parts as one text where that changes no token, and cut the ids by bytes."""
+        content, offsets = utf8(parts)
+        starts = offsets[:-1]
+        opens_text = ~_space_before_word(content)[starts] | (np.diff(offsets) == 1)
+        opens_text[runs(starts // _JOINED_BYTES)[0]] = True
+        joined = cut_bytes(content, np.append(starts[opens_text], len(content)))
+        ids = spell(joined.cast(pa.large_string()), self._encode).flatten()
+        token_offsets = offsets_of(self.token_bytes[ids.to_numpy()])
+        return as_lists(ids, np.diff(np.searchsorted(token_offsets, offsets)))
+
+
+def _bytes_per_token(definition: dict) -> np.ndarray | None:
+    """The length of each token, if the tokenizer is plain byte-level BPE with its usual split."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    added = definition["added_tokens"]
+    contents = pa.array([token["content"] for token in added], pa.string())
+    is_plain = (
+        definition["normalizer"] is None
+        and (splitter.get("type"), splitter.get("use_regex", True)) == ("ByteLevel", True)
+        and not splitter["add_prefix_space"]
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and len(_split_between_tokens(contents)[0]) == len(added)
+        and all(token["content"] == token["content"].strip() for token in added)
+    )
+    if not is_plain:
+        return None
+    lengths = {number: len(token) for token, number in model["vocab"].items()}
+    lengths |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.bincount(list(lengths), list(lengths.values())).astype(np.int32)
+
+
+def _whole_texts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    return cut_bytes(*utf8(texts)), np.arange(len(texts) + 1)
+
+
+def _split_between_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut where byte-level BPE always does: at a word's leading space, and at punctuation."""
+    content, offsets = utf8(texts)
+    is_cut = _space_before_word(content)
+    follows_letter = bytes_among(content[:-1], string.ascii_letters.encode())
+    is_cut[1:-1] |= follows_letter & bytes_among(content[1:], b".,:;!?\"')#*$%&")
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return cut_bytes(content, cuts), np.searchsorted(cuts, offsets)
+
+
+def _space_before_word(content: np.ndarray) -> np.ndarray:
+    """For each byte and the end, whether a space or line break precedes other text there."""
+    flags = np.zeros(len(content) + 1, bool)
+    flags[:-2] = bytes_among(content[:-1], b" \n") & ~bytes_among(content[1:], _MAYBE_WHITE)
+    return flags

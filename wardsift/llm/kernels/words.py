@@ -46,6 +46,12 @@ def cut_bytes(content: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def bytes_among(content: np.ndarray, wanted: bytes) -> np.ndarray:
+    """Whether each byte is one of the wanted ones."""
+    flags = bytes(byte in wanted for byte in range(256))
+    return np.frombuffer(content.tobytes().translate(flags), bool)
+
+
 class Words:
     """The words of a column of texts, numbered through all texts.
 

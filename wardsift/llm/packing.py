@@ -237,18 +237,22 @@ def _cut_into_pieces(
 ) -> Iterator[pa.RecordBatch]:
     encoder = TextEncoder(definition.value)
     for batch in text_chunks(batches, TOKENISE_BYTES):
-        ids, counts = encoder.encode(batch["text"])
-        ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False)
-        full_pieces, in_first = np.divmod(counts, capacity)
-        row, piece = owners_of(full_pieces + 1), ranges(0, full_pieces + 1)
-        stop = in_first[row] + 1 + piece * capacity
-        length = np.minimum(stop, capacity)
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(row),
-                "piece": piece.astype(np.int32),
-                "start": stop - length,
-                "length": length,
-                "ids": cut_bytes(ids.view(np.uint8), 4 * offsets_of(length)).cast(pa.binary()),
-            }
-        )
+        for rows, ids, counts in encoder.encode(batch["text"]):
+            ended = np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False)
+            yield _pieces(batch["doc_id"][rows], ended, counts + 1, capacity)
+
+
+def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int) -> pa.RecordBatch:
+    pieces = -(-counts // capacity)
+    row, piece = owners_of(pieces), ranges(0, pieces)
+    stop = counts[row] - (pieces[row] - 1 - piece) * capacity
+    length = np.minimum(stop, capacity)
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(row),
+            "piece": piece.astype(np.int32),
+            "start": stop - length,
+            "length": length,
+            "ids": cut_bytes(ids.view(np.uint8), 4 * offsets_of(length)).cast(pa.binary()),
+        }
+    )
