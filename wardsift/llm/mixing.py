@@ -96,10 +96,13 @@ def sampling_rates(docs: DataFrame, mixture: Mixture, tokens: Column) -> DataFra
 
     rate = F.least("scale", F.lit(float(mixture.max_copies)))
     cells = _with_goals(arranged(cells), mixture).withColumn("scale", F.lit(float(mixture.budget)))
+    sweep = [_rescaled(no, dimension, rate) for no, dimension in enumerate(mixture.targets)]
     for _ in range(_MAX_JOBS):
         cells = arranged(cells)
         for _ in range(_SWEEPS_PER_JOB):
-            cells = _sweep(cells.withColumn("last_rate", rate), mixture, rate)
+            cells = cells.withColumn("last_rate", rate)
+            for scale in sweep:
+                cells = cells.withColumn("scale", scale)
         cells = materialize(cells)
         if cells.where(F.abs(rate - F.col("last_rate")) > _TOLERANCE * rate).isEmpty():
             break
@@ -140,13 +143,15 @@ def _weight(target: Target, value: Column, size: Column) -> Column:
     return F.coalesce(*listed, F.lit(0.0))
 
 
-def _sweep(cells: DataFrame, mixture: Mixture, rate: Column) -> DataFrame:
-    """Scale the cells to the goals of each dimension in turn."""
-    for no, dimension in enumerate(mixture.targets):
-        drawn = _group_total(F.col("tokens") * rate, dimension)
-        correction = F.coalesce(F.try_divide(F.col("goals")[no], drawn), F.lit(1.0))
-        cells = cells.withColumn("scale", F.least(F.col("scale") * correction, F.lit(_MAX_SCALE)))
-    return cells
+def _rescaled(no: int, dimension: str, rate: Column) -> Column:
+    """A cell's scale after moving its group of one dimension towards its goal."""
+    tokens, scale = F.col("tokens") * rate, F.col("scale")
+    drawn = _group_total(tokens, dimension)
+    shortfall = F.col("goals")[no] - drawn
+    # Cells at the limit cannot give more, so the others must make up a shortfall alone.
+    growing = _group_total(F.when(scale == rate, tokens), dimension)
+    change = F.try_divide(shortfall, F.when(shortfall > 0, growing).otherwise(drawn))
+    return F.least(scale * (1 + F.zeroifnull(change)), F.lit(_MAX_SCALE))
 
 
 def _copies(rate: Column, seed: int) -> Column:
