@@ -21,7 +21,9 @@ def embeddings(spark, rows, extra=()):
 def test_links_and_components_equal_those_of_all_pairs(spark, search):
     noise = np.random.default_rng(3).normal
     single = noise(size=(1_000, 32))
-    twins, cluster = single[:200] + noise(0, 0.17, (200, 32)), single[-1] + noise(0, 0.12, (400, 32))
+    twins, cluster = single[:200] + noise(0, 0.17, (200, 32)), single[-1] + noise(
+        0, 0.12, (400, 32)
+    )
     chain = single[-2] + noise(0, 0.1, (60, 32)).cumsum(axis=0)
     vectors = np.vstack([single, 3 * twins, cluster, chain, cluster[:2].repeat(20, 0)])
     vectors = vectors.astype(np.float32).astype(np.float64)

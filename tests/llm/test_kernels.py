@@ -26,7 +26,9 @@ from wardsift.llm.kernels.words import Words, text_slices
 
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x85  　a1#.é漢'", "'s", "  ", "longerword", "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1)
-NUMBER_LISTS = st.lists(st.lists(st.sampled_from([0, 0, 1, 5]), max_size=250), min_size=1, max_size=4)
+NUMBER_LISTS = st.lists(
+    st.lists(st.sampled_from([0, 0, 1, 5]), max_size=250), min_size=1, max_size=4
+)
 
 
 def flat(lists):

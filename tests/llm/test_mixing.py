@@ -29,7 +29,9 @@ def test_all_three_marginals_hold_together(spark):
         lang = chance.choice(["en", "en", "en", "fr"] if source == "hot" else ["en", "fr"])
         text = chance.choice(["court ", "word ", "word "]) * chance.randint(1, 30)
         rows.append((doc_id, text, lang, source))
-    docs = documents(spark, rows).withColumns({"topic": keyword_topic("text"), "tokens": word_count()})
+    docs = documents(spark, rows).withColumns(
+        {"topic": keyword_topic("text"), "tokens": word_count()}
+    )
     mixture = Mixture({"source": 0.0, "lang": {"en": 1, "fr": 1, "absent": 9}, "topic": 1.0}, 0.4)
     drawn = draw_copies(docs, mixture, F.col("tokens"))
     found = drawn.collect()
@@ -40,7 +42,9 @@ def test_all_three_marginals_hold_together(spark):
         "topic": shares(found, "topic", lambda row: 1),
     }
     for dimension, target in wanted.items():
-        assert shares(found, dimension, lambda row: row.sampling_rate) == pytest.approx(target, 1e-3)
+        assert shares(found, dimension, lambda row: row.sampling_rate) == pytest.approx(
+            target, 1e-3
+        )
         assert shares(found, dimension, lambda row: row.copies) == pytest.approx(target, abs=0.03)
     expected_tokens = sum(row.tokens * row.sampling_rate for row in found)
     assert expected_tokens == pytest.approx(0.4 * sum(row.tokens for row in found), 1e-3)

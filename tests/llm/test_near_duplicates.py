@@ -52,7 +52,9 @@ def test_classes_equal_those_of_all_pairs(spark, crowded_bucket):
 def test_short_texts_null_ids_repeated_rows_and_clashing_columns(spark):
     text, extra = sentence(1, 60), ["doc", "node", "keeper", "kept"]
     rows = [(1, None), (2, ""), (3, " \n"), (4, "a b"), (5, "a\tb "), (6, "b a")]
-    rows += [(None, text), (8, text), (8, text), (9, f"{text} more"), (None, "no id"), (8, "same id")]
+    rows += [
+        (None, text), (8, text), (8, text), (9, f"{text} more"), (None, "no id"), (8, "same id")
+    ]
     docs = documents(spark, rows, extra)
     kept = drop_near_duplicates(docs)
     found = kept.collect()

@@ -15,10 +15,14 @@ from wardsift.llm.substrings import remove_repeated_substrings
 
 def kept_words(texts, window):
     split = [words_in(text) for text in texts]
-    windows = [[tuple(own[at : at + window]) for at in range(len(own) - window + 1)] for own in split]
+    windows = [
+        [tuple(own[at : at + window]) for at in range(len(own) - window + 1)] for own in split
+    ]
     counts = Counter(one for own in windows for one in own)
     for words, own in zip(split, windows):
-        gone = {at + step for at, one in enumerate(own) if counts[one] > 1 for step in range(window)}
+        gone = {
+            at + step for at, one in enumerate(own) if counts[one] > 1 for step in range(window)
+        }
         yield [word for at, word in enumerate(words) if at not in gone], len(gone)
 
 

@@ -215,7 +215,9 @@ class _LinkFinder:
     def _recall(self, queries: np.ndarray, beam: int) -> float:
         """The share of its links that a query finds, averaged over the queries that have any."""
         true = np.count_nonzero(queries @ self.vectors.T >= self.search.threshold, axis=1)
-        found = sum(np.bincount(own, minlength=len(queries)) for own, _ in self.links(queries, beam))
+        found = sum(
+            np.bincount(own, minlength=len(queries)) for own, _ in self.links(queries, beam)
+        )
         return float(np.mean(found[true > 0] / true[true > 0])) if true.any() else 1.0
 
     def _tilted(self, vectors: np.ndarray) -> np.ndarray:

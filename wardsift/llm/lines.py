@@ -122,7 +122,9 @@ def _extended_matches(positions: DataFrame, min_run: int, reach: int) -> DataFra
         .agg(F.min(place).alias("source"), F.count("*").alias("positions"))
         .where(F.col("positions") > 1)
     )
-    agrees = F.zip_with("around", "source.around", lambda own, other: (own == other).eqNullSafe(True))
+    agrees = F.zip_with(
+        "around", "source.around", lambda own, other: (own == other).eqNullSafe(True)
+    )
 
     def leading(flags: Column) -> Column:
         return (F.array_position(F.array_append(flags, False), False) - 1).cast("int")

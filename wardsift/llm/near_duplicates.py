@@ -98,7 +98,8 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """For each ``doc``, the ``keeper`` and the ``class_size`` of its class."""
     # Equal texts are one node of the graph, named by their hash.
-    texts = docs.select(document_key().alias("doc"), "text").withColumn("node", F.col("doc.text_hash"))
+    key = document_key()
+    texts = docs.select(key.alias("doc"), "text", key.text_hash.alias("node"))
     schema = texts.drop("text").schema.toDDL() + ", weight double, buckets array<long>"
     signed = materialize(texts.mapInArrow(partial(_sign, likeness=likeness), schema))
     candidates = materialize(_candidates(signed, texts))
@@ -184,12 +185,12 @@ def _pairs_across_families(members: DataFrame, likeness: Likeness) -> DataFrame:
     outsiders = hopeful.where(F.col("family") != F.col("main_family")).select(
         "bucket", F.struct("node", "family", "weight", "overlap").alias("other")
     )
-    overlap = F.least("overlap", "other.overlap")
+    overlap, nodes = F.least("overlap", "other.overlap"), ("node", "other.node")
     return (
         tiled_join(outsiders, hopeful, "bucket", "node")
         .where(F.col("family") != F.col("other.family"))
         .where(likeness.is_enough(overlap, F.col("weight"), F.col("other.weight")))
-        .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
+        .select(F.least(*nodes).alias("a"), F.greatest(*nodes).alias("b"))
         .distinct()
     )
 
@@ -252,5 +253,7 @@ def _list_shingles(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.
 
 def _keep_alike(batches: Iterable[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
     for batch in text_chunks(batches):
-        sides = (shingle_sets(batch[side], likeness.shingle_words) for side in ("text", "other_text"))
+        sides = (
+            shingle_sets(batch[side], likeness.shingle_words) for side in ("text", "other_text")
+        )
         yield batch.select(["a", "b"]).filter(similarities(*sides) >= likeness.threshold)

@@ -62,16 +62,17 @@ def token_pieces(
         raise ValueError("capacity must be positive")
     definition = broadcast_vocabulary(docs.sparkSession, tokenizer)
     cut = partial(_cut_into_pieces, definition=definition, capacity=capacity, end_id=end_id)
-    return docs.select(F.col("doc_id").cast("long"), readable_text()).mapInArrow(cut, _PIECE_COLUMNS)
+    texts = docs.select(F.col("doc_id").cast("long"), readable_text())
+    return texts.mapInArrow(cut, _PIECE_COLUMNS)
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give every row a ``sequence_id`` and an ``offset`` there, using few sequences.
 
-    A ``length`` outside 1 to ``capacity`` is an error. Sequences are filled without holes,
-    longest piece first. Ties, including repeated rows, go by a hash of the place in the
-    input, and an empty table gives an empty one. Other columns pass through, unless they are named
-    like a result column, which replaces them.
+    A ``length`` outside 1 to ``capacity`` is an error. Sequences are filled without holes, longest
+    piece first. Ties, including repeated rows, go by a hash of the place in the input, and an empty
+    table gives an empty one. Other columns pass through, unless they are named like a result
+    column, which replaces them.
     """
     piece_id = unused_name(pieces, "piece_id")
     numbered = materialize(pieces.withColumn(piece_id, F.monotonically_increasing_id()))
@@ -242,7 +243,9 @@ def _cut_into_pieces(
             yield _pieces(batch["doc_id"][rows], ended, counts + 1, capacity)
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int) -> pa.RecordBatch:
+def _pieces(
+    doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int
+) -> pa.RecordBatch:
     pieces = -(-counts // capacity)
     row, piece = owners_of(pieces), ranges(0, pieces)
     stop = counts[row] - (pieces[row] - 1 - piece) * capacity

@@ -42,6 +42,8 @@ def outside(items: Column, spans: Column) -> Column:
     def between_spans(items: Column) -> Column:
         starts = F.array_prepend(spans["stop"], 0)
         stops = F.array_append(spans["start"], F.size(items))
-        return F.zip_with(starts, stops, lambda start, stop: F.slice(items, start + 1, stop - start))
+        return F.zip_with(
+            starts, stops, lambda start, stop: F.slice(items, start + 1, stop - start)
+        )
 
     return F.flatten(once(items, between_spans))

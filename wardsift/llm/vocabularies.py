@@ -16,7 +16,9 @@ def broadcast_vocabulary(spark: SparkSession, file: str) -> Broadcast[bytes]:
     """The content of a local file; a relative path is looked up in ``$TOKENIZER_DIR``."""
     path = Path(os.environ.get(FOLDER_VARIABLE, ""), file)
     if not path.is_file():
-        raise FileNotFoundError(f"no vocabulary {path}: give its full path or set {FOLDER_VARIABLE}")
+        raise FileNotFoundError(
+            f"no vocabulary {path}: give its full path or set {FOLDER_VARIABLE}"
+        )
     if path.stat().st_size > _MAX_BYTES:
         raise ValueError(f"{path} is too large to be a vocabulary")
     return spark.sparkContext.broadcast(path.read_bytes())
