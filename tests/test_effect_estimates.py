@@ -38,7 +38,10 @@ def test_follow_up_starts_at_the_first_discharge_home(spark):
 
 
 def test_hazard_ratios_maximise_the_partial_likelihood(spark, store, sample_dir):
-    found = {row.term: row for row in intervention_outcome_study(spark, sample_dir, store.folder).collect()}
+    found = {
+        row.term: row
+        for row in intervention_outcome_study(spark, sample_dir, store.folder).collect()
+    }
     cohort = store.read("outcome_cohort").toPandas()
     terms, days = cohort[list(TERMS)].to_numpy(), cohort.followup_days.to_numpy()
     at_risk = days >= days[cohort.event, None]
@@ -48,7 +51,8 @@ def test_hazard_ratios_maximise_the_partial_likelihood(spark, store, sample_dir)
         return np.sum(scores[cohort.event] - np.log(at_risk @ np.exp(scores))) - slopes @ slopes / 2
 
     def slope_of(function, at):
-        return np.array([function(at + step) - function(at - step) for step in np.eye(4) / 1e3]) * 500
+        rises = [function(at + step) - function(at - step) for step in 0.001 * np.eye(4)]
+        return np.array(rises) / 0.002
 
     best = np.log([found[term].hazard_ratio for term in TERMS])
     curvature = slope_of(lambda at: slope_of(objective, at), best)
@@ -68,7 +72,9 @@ def test_risk_days_count_once_and_only_while_observed(spark, tmp_path):
     visits = [(1, day(0)), (1, day(10)), (2, "2018-12-02"), (3, "2022-12-31"), (4, day(0))]
     data_dir = write_tables(
         tmp_path,
-        stays=[stay(no, on, None, key, diag_code_1="I21") for no, (key, on) in enumerate(attacks * 2)],
+        stays=[
+            stay(no, on, None, key, diag_code_1="I21") for no, (key, on) in enumerate(attacks * 2)
+        ],
         claims=[claim(no, on, key, diag_cd_2="487") for no, (key, on) in enumerate(visits * 2)],
         code_lists=entries(("flu", "icd9", "487"), ("rare", "icd9", "1"), ("stays", "icd10", "I")),
     )

@@ -135,12 +135,14 @@ def test_a_code_taken_off_its_list_is_suggested_back(spark, sample_dir):
 
 def test_stay_codes_taken_off_their_lists_are_suggested_back(spark):
     def history(key):
-        codes = ("J440", "J431", "1GZ31", "1GJ50") if key <= 40 else ("I210", "I251", "1IJ50", "3IP10")
+        codes = ("J440 J431 1GZ31 1GJ50" if key <= 40 else "I210 I251 1IJ50 3IP10").split()
         slots = ("diag_code_1", "diag_code_2", "interv_code_1", "interv_code_2")
         return stay(key, patient=key, **dict(zip(slots, codes)))
 
     stays = frame(spark, "stays", [history(key) for key in range(1, 121)])
-    lists = frame(spark, "code_lists", entries(("lung", "icd10", "J44"), ("lung", "cci", "1.GZ.31")))
+    lists = frame(
+        spark, "code_lists", entries(("lung", "icd10", "J44"), ("lung", "cci", "1.GZ.31"))
+    )
     suggested = suggest_codes(stays, frame(spark, "claims", []), lists, per_system=1).collect()
     by_system = {row.code_system: row.code for row in suggested}
     assert "J431".startswith(by_system["icd10"]) and "1GJ50".startswith(by_system["cci"])

@@ -76,17 +76,25 @@ def test_a_rerun_from_files_equals_a_clean_run_from_the_catalog(
 
     names = ["stays", "claims", "claim_revisions", "study_requests"]
     clean = Store(spark, str(tmp_path / "clean"))
-    job(spark, {own: CatalogTable(register_table(spark, later_dir, own)) for own in names}, clean.folder)
+    job(
+        spark,
+        {own: CatalogTable(register_table(spark, later_dir, own)) for own in names},
+        clean.folder,
+    )
     for name in products:
         assert_same_rows(stored(store, name), stored(clean, name))
     assert rows_of(stored(store, products[0])) != before
 
 
 def test_a_refresh_with_other_codes_starts_the_extract_afresh(spark, store):
-    claims = frame(spark, "claims", [claim(1, MAY[0], diag_cd="493"), claim(2, MAY[0], diag_cd="410")])
+    claims = frame(
+        spark, "claims", [claim(1, MAY[0], diag_cd="493"), claim(2, MAY[0], diag_cd="410")]
+    )
     revisions = frame(spark, "claim_revisions", [])
     for code, expected in (("493", [1]), ("410", [2])):
-        changes = refresh_extract(claims, revisions, ClaimExtract(*YEAR, diagnoses=code), store, "own")
+        changes = refresh_extract(
+            claims, revisions, ClaimExtract(*YEAR, diagnoses=code), store, "own"
+        )
         assert (changes.count(), values(stored(store, "own"), "msp_id")) == (0, expected)
 
 

@@ -71,7 +71,9 @@ def test_extracts_need_different_names(spark, store, data_dir):
 
 @pytest.mark.parametrize("other", ["a_preview", "A_overview"])
 def test_an_extract_cannot_take_the_name_of_a_derived_table(spark, store, data_dir, other):
-    study = [replace(part, name=name) for part, name in zip(study_of(spark, data_dir), [other, "a"])]
+    study = [
+        replace(part, name=name) for part, name in zip(study_of(spark, data_dir), [other, "a"])
+    ]
     with pytest.raises(ValueError, match="different names"):
         run_study(study, store)
     assert store.version(other) == 0

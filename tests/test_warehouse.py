@@ -41,7 +41,8 @@ SETUP = [
         "patient_master_key" BIGINT, "serv_dt" DATE, "batch" INT)""",
     'INSERT INTO "health"."no ids" VALUES '
     + ", ".join(
-        f"({no + 1}, '2021-{no // 24 + 1:02}-{no % 24 + 1:02}', {-no or 'NULL'})" for no in range(96)
+        f"({no + 1}, '2021-{no // 24 + 1:02}-{no % 24 + 1:02}', {-no or 'NULL'})"
+        for no in range(96)
     ),
 ]
 

@@ -75,7 +75,9 @@ def validate_claim_rules(
     day = F.col("event_date")
     history = Window.partitionBy("list_name", PATIENT, "dataset").orderBy(day)
     completed = [
-        F.when(~is_stay & (F.datediff(day, F.lag(day, days - 1).over(history)) <= within_days), days)
+        F.when(
+            ~is_stay & (F.datediff(day, F.lag(day, days - 1).over(history)) <= within_days), days
+        )
         for days in min_days
     ]
     evidence = (

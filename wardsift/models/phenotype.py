@@ -58,7 +58,9 @@ def _learnt_probability(training: DataFrame, categories: list[str]) -> Column:
     log_odds = fitted.intercept + age * F.col("age") + log_claims * F.col("log_claims")
     if categories:
         slope_of = F.map_from_arrays(F.lit(categories), F.lit(slopes))
-        log_odds = F.aggregate("categories", log_odds, lambda s, own: s + F.zeroifnull(slope_of[own]))
+        log_odds = F.aggregate(
+            "categories", log_odds, lambda s, own: s + F.zeroifnull(slope_of[own])
+        )
     return 1 / (1 + F.exp(-log_odds))
 
 

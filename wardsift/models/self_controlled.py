@@ -62,7 +62,9 @@ def screen_triggers(
         patients.groupBy("list_name", F.col("risk_days").alias("exposed"))
         .agg(*totals)
         .groupBy("list_name")
-        .agg(*totals, F.sort_array(F.collect_list(F.struct("exposed", "event_days"))).alias("cells"))
+        .agg(
+            *totals, F.sort_array(F.collect_list(F.struct("exposed", "event_days"))).alias("cells")
+        )
         .withColumn("rate_ratio", F.exp(_best_log_ratio((observed.end - observed.start).days + 1)))
     )
     names = code_lists.where(F.col("code_system") == ICD9).select("list_name").distinct()

@@ -102,7 +102,9 @@ def _shared_buckets(distinct: DataFrame, min_jaccard: float, first: int, limit:
             .where("is_no_gain")
             .select("parent")
         )
-        settled += [placed.where(count <= limit), attach(crowded, unsplit.toDF("bucket"), ["bucket"])]
+        settled += [
+            placed.where(count <= limit), attach(crowded, unsplit.toDF("bucket"), ["bucket"])
+        ]
         placed, depth = materialize(attach(parts, unsplit, ["parent"], "anti")), depth + 1
     return reduce(DataFrame.union, (part.select(members) for part in [*settled, placed]))
 

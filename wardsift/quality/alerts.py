@@ -21,7 +21,9 @@ def code_alerts(
     """
     week = F.date_sub("serv_dt", F.weekday("serv_dt")).alias("week_start")
     counts = (
-        slot_codes(claims.where(valid_patient() & window.contains("serv_dt")), [ICD9], PATIENT, week)
+        slot_codes(
+            claims.where(valid_patient() & window.contains("serv_dt")), [ICD9], PATIENT, week
+        )
         .groupBy("code", "week_start")
         .agg(F.count_distinct(PATIENT).alias("patient_count"))
     )

@@ -96,7 +96,8 @@ class SqlConditions:
 
 def _substring(column: str, start: int, length: int) -> str:
     """Part of a padded text, since not every database lets it reach beyond the end."""
-    return f"{{fn SUBSTRING({{fn CONCAT({column}, '{' ' * (start + length)}')}}, {start}, {length})}}"
+    padding = " " * (start + length)
+    return f"{{fn SUBSTRING({{fn CONCAT({column}, '{padding}')}}, {start}, {length})}}"
 
 
 @dataclass(frozen=True)

@@ -85,7 +85,9 @@ class StreamRunner:
             if batch_id > expected:
                 raise ValueError(mismatch)
             if batch_id == expected:
-                handle(batch, {"batch_id": batch_id, "query_id": query_id(), "arguments": arguments})
+                handle(
+                    batch, {"batch_id": batch_id, "query_id": query_id(), "arguments": arguments}
+                )
             else:
                 # Spark expects even a replayed batch to run, because that updates its state.
                 batch.write.format("noop").mode("append").save()
