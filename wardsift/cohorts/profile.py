@@ -10,7 +10,7 @@ from wardsift.functions.ages import age_group
 from wardsift.functions.dates import DateLike, DateWindow, date_literal
 from wardsift.functions.records import valid_patient
 from wardsift.layout import CLAIM_SLOTS, CLAIMS, ICD9, PATIENT, STAYS
-from wardsift.operators.code_matching import exact_hits, slot_codes
+from wardsift.operators.code_matching import exact_hits
 from wardsift.operators.records import distinct_records
 from wardsift.operators.temporal import totals_between, with_recent_labels
 from wardsift.plans.definitions import Disease
