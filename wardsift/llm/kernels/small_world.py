@@ -101,7 +101,12 @@ class SmallWorld:
             yield first + query, node
 
     def _search_layer(
-        self, layer: np.ndarray, queries: np.ndarray, entry: np.ndarray, cosine: np.ndarray, beam: int
+        self,
+        layer: np.ndarray,
+        queries: np.ndarray,
+        entry: np.ndarray,
+        cosine: np.ndarray,
+        beam: int,
     ) -> tuple[np.ndarray, np.ndarray]:
         """Expand each query's best unexpanded node until its beam holds none."""
         nodes = np.repeat(entry, beam, axis=1)
