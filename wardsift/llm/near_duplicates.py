@@ -165,29 +165,32 @@ def _central_pairs(candidates: DataFrame) -> DataFrame:
 def _pairs_across_families(members: DataFrame, likeness: Likeness) -> DataFrame:
     """All pairs of different families that share a bucket and that no bound rules out."""
     traits = ["weight", "centrality", "family"]
-    unfinished = materialize(_in_mixed_buckets(_entries(members, *traits), "family"))
-    is_crowded = F.col("size") > likeness.crowded_bucket
-    crowd = members.join(unfinished.where(is_crowded), "node", "semi")
-    entries = materialize(
-        unfinished.where(~is_crowded)
-        .select("bucket", "node", *traits, F.col("weight").alias("overlap"))
-        .unionByName(_rare_shingle_entries(crowd.select("node", *traits, "text"), likeness))
-    )
+    in_main_family = F.col("family") == F.col("main_family")
+    unfinished = _in_mixed_buckets(_entries(members, *traits), "family", _main_family())
+    unfinished, is_crowded = materialize(unfinished), F.col("size") > likeness.crowded_bucket
 
-    lightest = F.min("weight").alias("lightest")
-    main_family = F.max(F.struct("centrality", "family")).family.alias("main_family")
-    hopeful = materialize(
-        _in_mixed_buckets(entries, "family", lightest, main_family).where(
-            likeness.is_enough(F.col("overlap"), F.col("weight"), F.col("lightest"))
-        )
-    )
-    # One of every such pair lies outside the family at the centre of the bucket.
-    outsiders = hopeful.where(F.col("family") != F.col("main_family")).select(
-        "bucket", F.struct("node", "family", "weight", "overlap").alias("other")
+    # A family at the centre of all its crowded buckets need not search: the others will find it.
+    roles = unfinished.where(is_crowded).groupBy("family")
+    roles = roles.agg(F.bool_and(in_main_family).alias("is_passive"))
+    crowd = members.join(unfinished.where(is_crowded), "node", "semi")
+    rarest, passive = _rare_shingle_entries(
+        attach(crowd.select("node", *traits, "text"), roles, ["family"]), likeness
     )
+    small = unfinished.where(~is_crowded).withColumn("overlap", F.col("weight"))
+    searching = rarest.unionByName(small.drop("size"))
+
+    def meeting(with_passive: Column | bool) -> Column:
+        return F.xxhash64("bucket", F.lit(with_passive)).alias("meeting")
+
+    # Searching texts meet the passive ones. Of two searching ones, one is not in the main family.
+    profile = ["node", "family", "weight", "overlap"]
+    meetings = F.explode(F.array_distinct(F.array(meeting(True), meeting(in_main_family))))
+    visitors = searching.select(meetings.alias("meeting"), F.struct(*profile).alias("other"))
+    hosts = searching.select(meeting(False), *profile)
+    hosts = hosts.union(passive.select(meeting(True), *profile))
     overlap, nodes = F.least("overlap", "other.overlap"), ("node", "other.node")
     return (
-        tiled_join(outsiders, hopeful, "bucket", "node")
+        tiled_join(visitors, hosts, "meeting", "node")
         .where(F.col("family") != F.col("other.family"))
         .where(likeness.is_enough(overlap, F.col("weight"), F.col("other.weight")))
         .select(F.least(*nodes).alias("a"), F.greatest(*nodes).alias("b"))
@@ -195,21 +198,34 @@ def _pairs_across_families(members: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
-def _rare_shingle_entries(crowd: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each text under its rarest shingles, with the most it can ``overlap`` from there on.
+def _rare_shingle_entries(crowd: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
+    """Searching texts under their rarest shingles, and passive ones under those searched for.
 
-    Of the shingles that two texts share, the rarest bounds their overlap by the weight of all
+    Of the shingles that two texts share, the rarest bounds their ``overlap`` by the weight of all
     that are no rarer. Shingles of a single family cannot add to an overlap with another one.
     """
     schema = crowd.drop("text").schema.toDDL() + ", bucket long, occurrences long"
-    shingles = crowd.mapInArrow(partial(_list_shingles, size=likeness.shingle_words), schema)
+    listing = partial(_list_shingles, size=likeness.shingle_words)
+    shingles = materialize(crowd.repartition("node").mapInArrow(listing, schema))
+
+    overlap, weight = F.col("overlap"), F.col("weight")
     common_first = Window.partitionBy("node").orderBy(F.desc("size"), "bucket")
-    return (
-        _in_mixed_buckets(shingles, "family")
+    rarest = materialize(
+        _in_mixed_buckets(shingles, "family", F.min(weight).alias("lightest"))
+        .where(~F.col("is_passive"))
         .withColumn("overlap", F.sum("occurrences").over(common_first))
-        .where(F.col("overlap") >= _SLACK * likeness.threshold * F.col("weight"))
-        .drop("size", "occurrences")
+        .where(overlap >= _SLACK * likeness.threshold * weight)
+        .where(likeness.is_enough(overlap, weight, F.col("lightest")))
+        .drop("size", "lightest", "occurrences", "is_passive")
     )
+    searched = rarest.groupBy("bucket").agg(_main_family())
+    passive = materialize(attach(shingles.where("is_passive"), searched, ["bucket"], "semi"))
+    return attach(rarest, searched, ["bucket"]), passive.withColumn("overlap", weight)
+
+
+def _main_family() -> Column:
+    """Aggregate: the family of a bucket's most central text."""
+    return F.max(F.struct("centrality", "family")).family.alias("main_family")
 
 
 def _verified(pairs: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
