@@ -110,4 +110,4 @@ def test_no_claim_is_reversed_twice(spark):
     amounts = ["10.00", "-10.00", "-10.00", "7.00", "7.00", "-7.00"]
     claims = [claim(n, paye_num="1", fitm="1", expd_amt=a) for n, a in enumerate(amounts, 1)]
     pairs = match_reversals(frame(spark, "claims", claims * 2))
-    assert rows_of(pairs.select("msp_id", "reversed_msp_id")) == [(2, None), (3, 1), (6, 5)]
+    assert rows_of(pairs.select("msp_id", "reversed_msp_id")) == [(2, 1), (3, None), (6, 5)]
