@@ -15,7 +15,7 @@ from wardsift.journeys.jobs import patient_timeline
 from wardsift.operators.components import connected_components
 from wardsift.operators.joins import attach, broadcast_or_salt, tiled_join, with_group_values
 from wardsift.operators.ordering import earlier_rows, with_preceding
-from wardsift.operators.similarity import similar_pairs
+from wardsift.operators.similarity import bucketed_sets, shared_buckets, similar_pairs
 from wardsift.reports.jobs import high_cost_patients
 from wardsift.sources.tables import small_table
 
@@ -130,3 +130,13 @@ def test_similar_sets_against_all_pairs(spark):
     assert len(found) == len(set(found)) >= 0.98 * len(expected) > 100
     assert set(found) <= expected
     assert rows_of(similar_pairs(small_table(spark, table), 0.7, crowded_bucket=3)) == found
+
+
+def test_items_that_all_sets_hold_leave_no_bucket_crowded(spark):
+    draw, common = random.Random(4_000), list(range(12))
+    items = [common + sorted(draw.sample(range(12, 5_000), 8)) for _ in range(4_000)]
+    sets = small_table(spark, pd.DataFrame({"owner": range(len(items)), "items": items}))
+    placed = shared_buckets(bucketed_sets(sets, bands=4, items_per_band=4), 0.7, first=4, limit=32)
+    sizes = [size for _, size in placed.groupBy("bucket").count().collect()]
+    assert max(sizes) <= 32
+    assert sum(size * (size - 1) // 2 for size in sizes) < 10 * len(items)

@@ -3,12 +3,12 @@
 A band shuffles the vocabulary and puts each set in the bucket named by its first few items (a
 bottom-k MinHash). Sets meet only if they share all of these, so a very common item cannot fill a
 bucket alone. As the sets grow in number, buckets get crowded all the same. These are split by one
-more item at a time, in a way that separates no similar sets.
+more item at a time, rarest first, in a way that separates no similar sets.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,13 +33,8 @@ def similar_pairs(
     pair of sets of eight or more items with similarity 0.7 is missed at most 0.3% of the time.
     """
     sets = materialize(sets)
-    distinct = materialize(
-        sets.groupBy("items")
-        .agg(F.min("owner").alias("set_id"), F.count("*").alias("owners"))
-        .withColumns({"size": F.size("items"), "bits": _item_bits()})
-        .withColumn("buckets", _buckets(bands, items_per_band))
-    )
-    placed = _shared_buckets(distinct, min_jaccard, items_per_band, crowded_bucket)
+    distinct = bucketed_sets(sets, bands, items_per_band)
+    placed = shared_buckets(distinct, min_jaccard, items_per_band, crowded_bucket)
     similar = _verified(_candidates(placed, min_jaccard), distinct, min_jaccard)
     equal = distinct.where(F.col("owners") > 1).select("set_id", "set_id", "size", F.lit(1.0))
     set_pairs = materialize(similar.union(equal))
@@ -49,33 +44,28 @@ def similar_pairs(
     return _owner_pairs(set_pairs, materialize(owners.select("set_id", "owner")))
 
 
-def _shuffled(band: Column) -> Column:
-    return F.sort_array(F.transform("items", lambda item: F.xxhash64(band, item)))
-
-
-def _buckets(bands: int, items_per_band: int) -> Column:
-    def bucket(band: Column) -> Column:
-        return F.xxhash64(F.slice(_shuffled(band), 1, items_per_band))
-
-    return F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), bucket)
-
-
-def _item_bits() -> Column:
-    """A 64-bit picture of a set. Two pictures differ in no more bits than the sets do in items."""
-    no_bits = F.lit(0).cast("bigint")
-    return F.aggregate("items", no_bits, lambda bits, item: bits.bitwiseOR(bit(F.hash(item))))
+def bucketed_sets(sets: DataFrame, bands: int, items_per_band: int) -> DataFrame:
+    """Each distinct set once, named by its first owner, with one of its ``buckets`` per band."""
+    return materialize(
+        sets.groupBy("items")
+        .agg(F.min("owner").alias("set_id"), F.count("*").alias("owners"))
+        .withColumns({"size": F.size("items"), "bits": _item_bits()})
+        .withColumn("buckets", _buckets(bands, items_per_band))
+    )
 
 
-def _shared_buckets(distinct: DataFrame, min_jaccard: float, first: int, limit: int) -> DataFrame:
+def shared_buckets(distinct: DataFrame, min_jaccard: float, first: int, limit: int) -> DataFrame:
     """The sets in each bucket of several, after splitting the buckets of more than ``limit``.
 
-    A set can lack only so many items of a similar one, so the next item that they share is among
-    its next few. It moves on to a bucket for each of these, and also to one for the sets whose
-    items shared so far could be all. A split is made only if it at least halves the pairs, which
-    leaves a family of really similar sets together and bounds the number of steps.
+    A set can lack only so many items of a similar one, so the rarest further item that they share
+    is among its few rarest. It moves on to a bucket for each of these, and also to one for the sets
+    whose items shared so far could be all. A split is made only if it at least halves the pairs,
+    which leaves a family of really similar sets together and bounds the number of steps.
     """
     members, count = ["set_id", "size", "bits", "bucket"], F.col("count")
     needed, passed = F.ceil(F.col("size") * min_jaccard - 1e-9).cast("int"), F.col("passed")
+    in_order = F.array_union(_lowest_hashes(F.col("band"), first), _item_hashes(F.col("band")))
+    ranked_sets = cache(lambda: _rarest_first(distinct))
 
     def in_company(entries: DataFrame) -> DataFrame:
         sizes = entries.groupBy("bucket").count().where(count > 1)
@@ -85,7 +75,7 @@ def _shared_buckets(distinct: DataFrame, min_jaccard: float, first: int, limit:
     placed, depth, settled = in_company(entries.withColumn("passed", F.lit(first))), first, []
     while not (crowded := placed.where(count > limit)).isEmpty():
         choices = F.greatest(F.col("size") - needed - (passed - depth) + 1, F.lit(0))
-        items = F.slice(_shuffled(F.col("band")), passed + 1, choices)
+        items = F.slice(in_order, passed + 1, choices)
         items = F.when(needed <= depth, F.array_append(items, None)).otherwise(items)
         moved = {
             "parent": F.col("bucket"),
@@ -93,7 +83,7 @@ def _shared_buckets(distinct: DataFrame, min_jaccard: float, first: int, limit:
             "bucket": F.xxhash64("bucket", "item"),
             "passed": F.nvl2("item", passed + F.col("skipped") + 1, "size"),
         }
-        parts = attach(crowded, distinct.select("set_id", "items"), ["set_id"])
+        parts = attach(crowded, ranked_sets(), ["set_id"])
         parts = parts.select("*", F.posexplode(items).alias("skipped", "item")).withColumns(moved)
         parts = in_company(parts.drop("items", "skipped", "item", "count"))
         unsplit = (
@@ -109,6 +99,35 @@ def _shared_buckets(distinct: DataFrame, min_jaccard: float, first: int, limit:
     return reduce(DataFrame.union, (part.select(members) for part in [*settled, placed]))
 
 
+def _item_hashes(band: Column) -> Column:
+    return F.transform("items", lambda item: F.xxhash64(band, item))
+
+
+def _lowest_hashes(band: Column, count: int) -> Column:
+    return F.slice(F.sort_array(_item_hashes(band)), 1, count)
+
+
+def _buckets(bands: int, items_per_band: int) -> Column:
+    def bucket(band: Column) -> Column:
+        return F.xxhash64(_lowest_hashes(band, items_per_band))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), bucket)
+
+
+def _item_bits() -> Column:
+    """A 64-bit picture of a set. Two pictures differ in no more bits than the sets do in items."""
+    no_bits = F.lit(0).cast("bigint")
+    return F.aggregate("items", no_bits, lambda bits, item: bits.bitwiseOR(bit(F.hash(item))))
+
+
+def _rarest_first(distinct: DataFrame) -> DataFrame:
+    """Each set's ``items`` in rising order of the number of sets that hold them."""
+    held = distinct.select("set_id", F.explode("items").alias("item"))
+    counted = attach(held, held.groupBy("item").count(), ["item"])
+    ordered = F.sort_array(F.collect_list(F.struct("count", "item")))
+    return materialize(counted.groupBy("set_id").agg(ordered["item"].alias("items")))
+
+
 def _candidates(placed: DataFrame, min_jaccard: float) -> DataFrame:
     """Sets that share a bucket, unless their sizes or bits already prove them too different."""
     left, right = (_side(placed, side, keep="bucket") for side in "ab")
