@@ -10,7 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -97,6 +97,9 @@ def encoders(request):
 
 @settings(deadline=None, max_examples=300)
 @given(texts=TEXTS)
+@example(texts=["a\n\n", "a"])
+@example(texts=["a\n\n<|endoftext|>"])
+@example(texts=["  a\n", " \n<|endoftext|>"])
 def test_encoding_distinct_words_gives_the_ids_of_whole_texts(encoders, texts):
     encoder, tokenizer = encoders
     expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]

@@ -6,6 +6,7 @@ import json
 import os
 import string
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -75,6 +76,9 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.token_bytes = _bytes_per_token(json.loads(definition))
+        # White space before an added token counts as the end of a text, not as leading a word.
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.no_word = _MAYBE_WHITE + b"".join(token.content.encode()[:1] for token in added)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For consecutive slices of the texts, their ids laid end to end and how many each has."""
@@ -82,7 +86,8 @@ class TextEncoder:
             distinct, chunks = distinct_parts(texts, _whole_texts)
             spellings = spell(distinct, self._encode)
         else:
-            distinct, chunks = distinct_parts(texts, _split_between_tokens)
+            split = partial(_split_between_tokens, no_word=self.no_word)
+            distinct, chunks = distinct_parts(texts, split)
             spellings = self._spell_joined(distinct)
         for chunk in chunks:
             yield chunk.rows, *chunk.tokens(spellings)
@@ -95,7 +100,7 @@ class TextEncoder:
         """Encode many parts as one text where that changes no token, and cut the ids by bytes."""
         content, offsets = utf8(parts)
         starts = offsets[:-1]
-        opens_text = ~_space_before_word(content)[starts] | (np.diff(offsets) == 1)
+        opens_text = ~_space_before_word(content, offsets, self.no_word)[starts]
         opens_text[runs(starts // _JOINED_BYTES)[0]] = True
         joined = cut_bytes(content, np.append(starts[opens_text], len(content)))
         ids = spell(joined.cast(pa.large_string()), self._encode).flatten()
@@ -115,7 +120,7 @@ def _bytes_per_token(definition: dict) -> np.ndarray | None:
         and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
         and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        and len(_split_between_tokens(contents)[0]) == len(added)
+        and len(_split_between_tokens(contents, _MAYBE_WHITE)[0]) == len(added)
         and all(token["content"] == token["content"].strip() for token in added)
     )
     if not is_plain:
@@ -129,10 +134,10 @@ def _whole_texts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return cut_bytes(*utf8(texts)), np.arange(len(texts) + 1)
 
 
-def _split_between_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _split_between_tokens(texts: pa.Array, no_word: bytes) -> tuple[pa.Array, np.ndarray]:
     """Cut where byte-level BPE always does: at a word's leading space, and at punctuation."""
     content, offsets = utf8(texts)
-    is_cut = _space_before_word(content)
+    is_cut = _space_before_word(content, offsets, no_word)
     follows_letter = bytes_among(content[:-1], string.ascii_letters.encode())
     is_cut[1:-1] |= follows_letter & bytes_among(content[1:], b".,:;!?\"')#*$%&")
     is_cut[offsets] = True
@@ -140,8 +145,12 @@ def _split_between_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return cut_bytes(content, cuts), np.searchsorted(cuts, offsets)
 
 
-def _space_before_word(content: np.ndarray) -> np.ndarray:
-    """For each byte and the end, whether a space or line break precedes other text there."""
+def _space_before_word(content: np.ndarray, offsets: np.ndarray, no_word: bytes) -> np.ndarray:
+    """For each byte and the end, whether a space or line break there leads a word of its text.
+
+    A word is anything that does not begin with one of the bytes ``no_word``.
+    """
     flags = np.zeros(len(content) + 1, bool)
-    flags[:-2] = bytes_among(content[:-1], b" \n") & ~bytes_among(content[1:], _MAYBE_WHITE)
+    flags[:-2] = bytes_among(content[:-1], b" \n") & ~bytes_among(content[1:], no_word)
+    flags[offsets - 1] = False
     return flags
