@@ -59,11 +59,46 @@ def test_small_sources_are_repeated_up_to_the_limit_and_unlisted_ones_dropped(sp
     sample = mix(docs, mixture, word_count())
     found = sample.collect()
     drawn = Counter(row.source for row in found)
-    assert (drawn["rare"], drawn["small"], drawn["spam"]) == (6, 20, 0)
+    assert (drawn["rare"], drawn["spam"]) == (6, 0)
+    # Of the 60 documents wanted, the 54 that the rare source cannot give are shared equally.
+    planned = draw_copies(docs, mixture, word_count()).collect()
+    rates = {"rare": 3, "small": 2.7, "large": 0.27, "spam": 0}
+    assert {row.source: row.sampling_rate for row in planned} == pytest.approx(rates)
+    assert Counter(row.doc_id for row in found) == Counter({r.doc_id: r.copies for r in planned})
     assert sample.columns == docs.columns
     assert_untouched(found, ["copy", "cell", "rate", "copies"])
 
 
+def two_way_corpus(spark):
+    sizes = {"tiny": (3, 1), "small": (20, 10), "news": (40, 26), "web": (80, 20)}
+    cells = []
+    for source, (english, french) in sizes.items():
+        cells += [("en", source)] * english + [("fr", source)] * french
+    rows = [(no, "word", *cell) for no, cell in enumerate(cells)]
+    return documents(spark, rows).withColumn("tokens", word_count())
+
+
+@pytest.mark.parametrize("order", [("source", "lang"), ("lang", "source")], ids="-".join)
+def test_sources_that_run_out_in_turn_leave_their_share_to_the_others(spark, order):
+    targets = {"source": 0.0, "lang": {"en": 2, "fr": 1}}
+    mixture = Mixture({dimension: targets[dimension] for dimension in order}, budget=0.5)
+    found = draw_copies(two_way_corpus(spark), mixture, F.col("tokens")).collect()
+    assert sum(row.sampling_rate for row in found) == pytest.approx(100, 1e-3)
+    wanted = {
+        "source": {"tiny": 0.04, "small": 0.3, "news": 0.33, "web": 0.33},
+        "lang": {"en": 2 / 3, "fr": 1 / 3},
+    }
+    for dimension, target in wanted.items():
+        expected = shares(found, dimension, lambda row: row.sampling_rate)
+        assert expected == pytest.approx(target, 1e-3)
+
+
+def test_the_sample_falls_short_if_all_wanted_sources_run_out(spark):
+    mixture = Mixture({"source": {"tiny": 1, "small": 1}}, budget=0.5)
+    found = mix(two_way_corpus(spark), mixture, F.col("tokens")).collect()
+    assert Counter(row.source for row in found) == {"tiny": 4, "small": 30}
+
+
 def test_odd_texts_null_ids_and_repeated_rows(spark):
     rows = [*enumerate(ODD_TEXTS), (20, None, None, "wordless"), *[(None, "a"), (30, "b")] * 3]
     docs = documents(spark, [*rows, (40, "word " * 100_000)], ["copies"])

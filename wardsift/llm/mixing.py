@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,7 +39,8 @@ class Mixture:
     """Target token shares by column, for a sample of ``budget`` times the corpus's tokens.
 
     No document is drawn more than ``max_copies`` times. A group too small for its target is
-    drawn that often throughout, and the other groups make up for it as far as they can.
+    drawn that often throughout, and the other groups of its dimension share the rest by their
+    weights. If all groups with a weight are too small, the sample falls short of the budget.
     """
 
     targets: Mapping[str, Target]
@@ -117,25 +119,46 @@ def _group_total(value: Column, dimension: str) -> Column:
 
 def _with_goals(cells: DataFrame, mixture: Mixture) -> DataFrame:
     """Add ``goals``: for each dimension, the tokens that the cell's group should yield."""
-    tokens = F.col("tokens")
-    sizes = [_group_total(tokens, dimension) for dimension in mixture.targets]
-    cells = cells.withColumn("sizes", F.array(*sizes))
-
+    sizes = [_group_total(F.col("tokens"), dimension) for dimension in mixture.targets]
     weights = [
         _weight(target, F.col("cell")[dimension], F.col("sizes")[no])
         for no, (dimension, target) in enumerate(mixture.targets.items())
     ]
-    # Weighting by a cell's part of its group counts each group once.
-    parts = [weight * F.try_divide(tokens, F.col("sizes")[no]) for no, weight in enumerate(weights)]
-    corpus, *weight_sums = cells.agg(F.sum(tokens), *map(F.sum, parts)).first()
-    if corpus and not all(weight_sums):
-        raise ValueError("the targets of some dimension give weight to no value of the corpus")
-
-    wanted = mixture.budget * (corpus or 0.0)
-    goals = [weight * wanted / (total or 1.0) for weight, total in zip(weights, weight_sums)]
+    cells = cells.withColumn("sizes", F.array(*sizes)).withColumn("weights", F.array(*weights))
+    goals = [F.col("weights")[no] * level for no, level in enumerate(_levels(cells, mixture))]
     return cells.select("cell", "tokens", F.array(*goals).alias("goals"))
 
 
+def _levels(cells: DataFrame, mixture: Mixture) -> list[float]:
+    """For each dimension, the tokens per unit of weight at which its groups fill the sample.
+
+    A group that runs out gives all it has, which raises the level for the others. All dimensions
+    thus ask for the same total, without which raking would favour the last one.
+    """
+    tokens, levels = F.col("tokens"), [0.0] * len(mixture.targets)
+    supply = mixture.max_copies * tokens
+    offered = (F.sum(F.when(F.col("weights")[no] > 0, supply)) for no in range(len(levels)))
+    corpus, *supplies = cells.agg(F.sum(tokens), *offered).first()
+    if not corpus:
+        return levels
+    if not all(supplies):
+        raise ValueError("the targets of some dimension give weight to no value of the corpus")
+    wanted = min(mixture.budget * corpus, *supplies)
+
+    def raised(no: int, level: float) -> Column:
+        size, weight = F.col("sizes")[no], F.col("weights")[no]
+        runs_out = weight * level > mixture.max_copies * size
+        rest = wanted - F.zeroifnull(F.sum(F.when(runs_out, supply)))
+        # Weighting by a cell's part of its group counts each group once.
+        sharing = F.sum(F.when(~runs_out, weight * F.try_divide(tokens, size)))
+        return F.greatest(F.try_divide(rest, sharing), F.lit(level))
+
+    while True:
+        before, levels = levels, list(cells.agg(*starmap(raised, enumerate(levels))).first())
+        if all(new <= old * (1 + _TOLERANCE) for old, new in zip(before, levels)):
+            return levels
+
+
 def _weight(target: Target, value: Column, size: Column) -> Column:
     if not isinstance(target, Mapping):
         return F.pow(size, float(target))
