@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
-Every stage takes the documents that the one before it kept. All but the last return the columns
-they were given, extra ones included. Null and empty texts, null ids, repeated rows and empty tables
-have the results that each stage's operator states.
+Every stage takes the documents that the one before it kept, reads their texts whole however long
+they are, and turns an empty table into an empty one. All but the last return the columns they were
+given. Extra ones pass through unchanged whatever their names, and so do nulls in any column.
 
     spark-submit --conf spark.checkpoint.dir=... corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -27,13 +27,22 @@ from wardsift.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the data folder's labelled documents finds toxic."""
+    """Drop the documents that a model of the data folder's labelled documents finds toxic.
+
+    Only the text counts, so repeated rows share their fate and ids may be null. A score of exactly
+    one half is toxic. Null and empty texts get the model's bias, and without labels all rows stay.
+    """
     scored = score_toxicity(_boxed(docs, "text"), jobs.toxicity_model(spark, sf_dir))
     return _unboxed(scored.where(F.col("predicted") == 0))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of lines, drop the documents that this empties, and renew n_chars."""
+    """Delete repeated runs of lines, drop the documents that this empties, and renew n_chars.
+
+    A run stays in the document of the smallest id, a null id first; different texts with one id go
+    by their hash. Repeated rows are one document and all get its result. Null, empty and blank
+    texts stay, and ``n_chars`` changes only where the text does.
+    """
     cleaned = remove_repeated_lines(_boxed(docs, "doc_id", "text"))
     is_changed = F.col("n_removed_lines") > 0
     if "n_chars" in docs.columns:
@@ -43,19 +52,34 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates."""
+    """Keep one document of each class of near duplicates.
+
+    That is the one of the smallest id, a null id last; different texts with one id go by their
+    hash. A similarity of exactly 0.8 links. Of repeated rows one stays, and so does one of all the
+    null, empty and blank texts.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample the documents to the target shares of sources, languages and topics."""
+    """Sample the documents to the target shares of sources, languages and topics.
+
+    A null source or language is a group of its own. The draw is a hash of the id, null or not, so
+    repeated rows stay or go together. Null and empty texts weigh nothing, and are drawn at the rate
+    of their source and language in the general topic.
+    """
     boxed = _boxed(docs, "doc_id", "text", "source", "lang")
     tagged = boxed.withColumn("topic", keyword_topic("text"))
     return _unboxed(mix(tagged, jobs.TRAINING_MIXTURE, jobs.word_count()))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids in pieces, each with its place in a sequence of 2,048 tokens."""
+    """The documents' token ids in pieces, each with its place in a sequence of 2,048 tokens.
+
+    Every row is packed, also a repeated one or one with a null id. A null or empty text is the end
+    id alone, and a long one is cut. Pieces of equal length are placed in the order of a hash.
+    Columns other than ``doc_id`` and ``text`` are ignored.
+    """
     return pack(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
     )
