@@ -65,19 +65,9 @@ def train_toxicity_model(
     contradictory labels are ignored. If no n-gram tells the classes apart, every text gets the
     smoothed share of toxic examples; without any example, that is just below one half.
     """
-    examples = labelled_texts(docs, labels, column, max_rows).drop("doc_id")
-    total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    grams, ratios = _log_count_ratios(examples, total - toxic, toxic)
-    if not len(grams):
-        return ToxicityModel(grams, ratios, ratios, prior_log_odds(toxic, total + 0.01))
-
-    chosen = docs.sparkSession.sparkContext.broadcast((grams, ratios))
-    schema = StructType().add("label", "integer").add("features", VectorUDT())
-    # Standardising the features would undo their scaling.
-    regression = LogisticRegression(regParam=penalty / total, standardization=False, maxIter=40)
-    with held(examples.mapInArrow(partial(_vectorise, chosen=chosen), schema)) as vectors:
-        fitted = regression.fit(vectors.coalesce(docs.sparkSession.sparkContext.defaultParallelism))
-    return ToxicityModel(grams, ratios, fitted.coefficients.toArray(), fitted.intercept)
+    # Finding the sample takes a pass over the whole corpus, so it is set aside once.
+    with held(labelled_texts(docs, labels, column, max_rows).drop("doc_id")) as examples:
+        return _fit(examples, penalty)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -93,6 +83,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_scores(docs, lambda texts: ToxicityModel(*shared.value).probabilities(texts))
 
 
+def _fit(examples: DataFrame, penalty: float) -> ToxicityModel:
+    total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    grams, ratios = _log_count_ratios(examples, total - toxic, toxic)
+    if not len(grams):
+        return ToxicityModel(grams, ratios, ratios, prior_log_odds(toxic, total + 0.01))
+
+    context = examples.sparkSession.sparkContext
+    chosen = context.broadcast((grams, ratios))
+    schema = StructType().add("label", "integer").add("features", VectorUDT())
+    # Standardising the features would undo their scaling.
+    regression = LogisticRegression(regParam=penalty / total, standardization=False, maxIter=40)
+    with held(examples.mapInArrow(partial(_vectorise, chosen=chosen), schema)) as vectors:
+        fitted = regression.fit(vectors.coalesce(context.defaultParallelism))
+    return ToxicityModel(grams, ratios, fitted.coefficients.toArray(), fitted.intercept)
+
+
 def _log_count_ratios(examples: DataFrame, *class_sizes: int) -> tuple[np.ndarray, np.ndarray]:
     """The telling n-grams, and the log of their share among toxic texts over that among others."""
     if not all(class_sizes):
