@@ -37,9 +37,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of lines, drop the documents that this empties, and renew n_chars.
+    """Delete repeated lines, drop the documents that this empties, and renew n_chars.
 
-    A run stays in the document of the smallest id, a null id first; different texts with one id go
+    A line stays in the document of the smallest id, a null id first; different texts with one id go
     by their hash. Repeated rows are one document and all get its result. Null, empty and blank
     texts stay, and ``n_chars`` changes only where the text does.
     """

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, assert_untouched, documents
+from tests.llm.corpus import ODD_TEXTS, assert_untouched, document_table, documents, sentence
 from tests.support import assert_matches_sql
 from wardsift.llm.documents import WHITESPACE
 from wardsift.llm.jobs import line_dedup
@@ -54,5 +55,14 @@ def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 
 
+def test_the_job_deletes_repeats_of_one_and_two_lines(spark, tmp_path):
+    long = sentence("long", 125)
+    texts = [f"{long}\na\nb", long, "a\n\nb", f"c\n{long}\nd", "e\na\nb\nf", "g\ng"]
+    pq.write_table(document_table(list(enumerate(texts))), tmp_path / "documents.parquet")
+    rows = sorted(line_dedup(spark, str(tmp_path)).collect())
+    assert [row.text for row in rows] == [texts[0], "", "", "c\nd", "e\nf", "g"]
+    assert [row.n_removed_lines for row in rows] == [0, 1, 2, 1, 2, 1]
+
+
 def test_the_job_returns_what_its_sql_states(spark, sample_dir):
     assert_matches_sql(line_dedup(spark, sample_dir), line_dedup, sample_dir)

@@ -34,6 +34,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     rows += [(no, f"{sentence(no, 40)} zorgface") for no in range(200, 240)]
     rows += [(300, footer), (301, f"own line\n{footer}"), (302, footer)]
     rows += [(400, article), (400, article), (401, f"{article} more"), (None, article)]
+    rows += [(401, f"{article} more"), (402, f"{article} again")]
     rows += [(500, None, None, None), (501, ""), (502, sentence("long", 3_000), "en", "hot")]
     data = data_folder(tmp_path, rows, {no: int(no >= 200) for no in range(150, 230)})
 
@@ -47,9 +48,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
         return {row[0] for row in before} - {row[0] for row in after}
 
     assert dropped(rows, harmless) == set(range(200, 240))
-    assert dropped(harmless, trimmed) == {302}
+    assert dropped(harmless, trimmed) == {302, 400}
     assert [(row.text, row.n_chars) for row in trimmed if row.doc_id == 301] == [("own line", 8)]
-    assert dropped(trimmed, distinct) == {401, None, 501}
+    assert dropped(trimmed, distinct) == {402, None, 501}
     assert len(distinct) == len({row.doc_id for row in distinct})
     assert set(mixed) < set(distinct)
     rare, hot = (sum(row.source == source for row in mixed) for source in ("rare", "hot"))

@@ -64,6 +64,12 @@ def test_a_run_of_lines_stays_only_at_its_first_place(kept_by):
     assert sorted(len(row.text) for row in rows if row.doc_id == 40) == [3, 9]
 
 
+def test_a_single_line_stays_only_at_its_first_place(kept_by):
+    more = [(30, "a\nb"), (31, "a\nb"), (32, "own\nb"), (33, TWICE[1])]
+    rows = kept_by(corpus_pipeline.dedup_lines, more)
+    assert texts(rows) == texts([*ROWS, (30, "a\nb"), (32, "own")])
+
+
 def test_one_row_stays_of_repeated_rows_and_of_texts_without_words(kept_by):
     at_the_threshold = [(30, sentence("tie", 84)), (31, sentence("tie", 104))]
     rows = kept_by(corpus_pipeline.dedup_documents, at_the_threshold)

@@ -43,7 +43,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the runs of three or more lines that have occurred before."""
+    """Each text without the lines that have occurred before."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_removed_lines", "text")
 

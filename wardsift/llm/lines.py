@@ -1,10 +1,11 @@
-"""Deleting runs of lines that have occurred before, found by winnowing.
+"""Deleting lines, or runs of lines, that have occurred before, found by winnowing.
 
 Winnowing (Schleimer, Wilkerson and Aiken, SIGMOD 2003) hashes every few consecutive lines and
 keeps the smallest hash of each window as a fingerprint. Two equal runs that fill a window are
 guaranteed to share one. Each position of a fingerprint is joined to its earliest position only,
 never to all others, and the match is extended both ways over the line hashes that travel with it.
 These reach as far as the next fingerprints, so the matches of a long run overlap and cover it.
+With the default window of one line, every line is a fingerprint, so no repeat is too short to find.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from wardsift.operators.joins import attach
 from wardsift.sources.scratch import materialize
 
 
-def remove_repeated_lines(docs: DataFrame, min_run: int = 3, gram_lines: int = 2) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_run: int = 1, gram_lines: int = 1) -> DataFrame:
     """Delete every run of ``min_run`` or more lines that also starts at an earlier place.
 
+    By default a line thus stays only at its first place, however short it or its document is.
     Earlier means a smaller ``doc_id``, or a line further up in the same document. Lines are
     compared by a 64-bit hash, without their outer white space. Blank lines neither count nor
     interrupt a run, and go only from between two deleted lines. A fingerprint spans

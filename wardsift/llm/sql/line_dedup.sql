@@ -3,21 +3,11 @@ WITH lines AS (
     trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content
   FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
 ),
-runs AS (
-  SELECT doc_id, line_no, list(content) OVER (
-    PARTITION BY doc_id ORDER BY line_no ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING
-  ) AS run
-  FROM lines
-  WHERE content <> ''
-),
-starts AS (
-  SELECT *, len(run) = 3 AND row_number() OVER (PARTITION BY run ORDER BY doc_id, line_no) > 1 AS is_later
-  FROM runs
-),
 repeats AS (
   SELECT doc_id, line_no,
-    bool_or(is_later) OVER (PARTITION BY doc_id ORDER BY line_no ROWS 2 PRECEDING) AS is_repeat
-  FROM starts
+    row_number() OVER (PARTITION BY content ORDER BY doc_id, line_no) > 1 AS is_repeat
+  FROM lines
+  WHERE content <> ''
 ),
 judged AS (
   SELECT *, coalesce(
