@@ -78,6 +78,13 @@ def test_about_as_few_sequences_as_placing_one_piece_at_a_time(spark, lengths):
     assert_untouched(rows, ["piece_id", "size"])
 
 
+def test_the_last_pieces_share_a_sequence_however_many_are_full(spark):
+    lengths = [2_048] * 2_000 + [1_000] + [100] * 7
+    rows = pack(pieces_of(spark, lengths)).collect()
+    assert sorted(row.length for row in rows) == sorted(lengths)
+    assert filled_sequences(rows, 2048) == 2_001
+
+
 @pytest.mark.parametrize("length", [None, 0, 2049])
 def test_a_piece_that_fits_no_sequence_is_refused(spark, length):
     with pytest.raises(ValueError, match="between 1 and 2048"):

@@ -38,8 +38,6 @@ SEQUENCE_TOKENS = 2048
 
 _PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids binary"
 _GAP, _WAITING, _PLACED = range(3)
-# The last few pieces are placed in one step once that costs at most this share of sequences.
-_FINISHING_SHARE = 0.002
 
 
 def token_pieces(
@@ -84,7 +82,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     )
     placed, opened = [state.limit(0)], 0
     while (census := _Census.of(state, capacity)).waiting.any():
-        wanted = census.sequences_to_open(tolerated=_FINISHING_SHARE * opened)
+        wanted = census.sequences_to_open()
         fresh = pieces.sparkSession.range(opened, opened + wanted)
         gaps = fresh.select(F.lit(_GAP), F.lit(None).cast("long"), "id", F.lit(capacity))
         census.gaps[capacity] += wanted
@@ -141,23 +139,20 @@ class _Census:
     def longest(self) -> int:
         return int(np.flatnonzero(self.waiting)[-1])
 
-    def sequences_to_open(self, tolerated: float) -> int:
+    def sequences_to_open(self) -> int:
         """A lower bound on the further sequences for the pieces above half the longest size.
 
-        The shorter pieces are left out, so that they are still there to fill the new gaps. But if
-        at most ``tolerated`` more sequences let this step place every piece, these are included.
+        The shorter pieces are left out, so that they are still there to fill the new gaps.
         """
         capacity, sizes = len(self.gaps) - 1, np.arange(len(self.gaps))
-        places = self.gaps * np.maximum(sizes // self.longest, 1)
-        needed = enough = 0
+        needed = 0
         for size in np.flatnonzero(self.waiting):
-            pieces = self.waiting[size:].sum()
-            enough = max(enough, (pieces - places[size:].sum()) / (capacity // self.longest))
             if 2 * size > self.longest:
+                pieces = self.waiting[size:].sum()
                 by_tokens = (self.waiting - self.gaps)[size:] @ sizes[size:] / capacity
                 by_count = (pieces - self.gaps @ (sizes // size)) / (capacity // size)
                 needed = max(needed, by_tokens, by_count)
-        return math.ceil(enough if enough <= needed + tolerated else needed)
+        return math.ceil(needed)
 
     def offers_by_gap_size(self) -> np.ndarray:
         """How many pieces a gap of each size may take in this step.
