@@ -61,6 +61,20 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_steps(frame):
+    """The operators that really ran in an action on this DataFrame, with their metrics."""
+    waiting = [frame._jdf.queryExecution().executedPlan()]
+    while waiting:
+        step = waiting.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            waiting.append(step.plan())
+        else:
+            yield step
+            waiting += map(step.children().apply, range(step.children().size()))
+
+
 @contextmanager
 def settings(spark, changed):
     """Change session settings for the length of a ``with`` block."""

@@ -9,6 +9,7 @@ from wardsift.functions.dates import DateWindow, date_literal, month_start
 from wardsift.functions.records import MONEY_TOTAL, completed_stay, dated_record
 from wardsift.layout import CLAIMS, PATIENT, STAYS
 from wardsift.operators.records import distinct_records
+from wardsift.operators.sizing import ROWS_PER_TASK, task_count
 from wardsift.operators.temporal import with_run_start
 
 _FIGURES = {
@@ -17,15 +18,20 @@ _FIGURES = {
     "admissions": "bigint",
     "hospital_nights": "int",
 }
+# A month's claims are summed in this many parts, so that a placeholder key's do not share a task.
+_LANES = 16
 
 
-def monthly_panel(stays: DataFrame, claims: DataFrame, window: DateWindow) -> DataFrame:
+def monthly_panel(
+    stays: DataFrame, claims: DataFrame, window: DateWindow, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Claims, spending, admissions and nights in hospital for the months of ``window``.
 
     A patient has a row for every month from their first record to their last, also without care.
-    A night within overlapping stays counts once.
+    A night within overlapping stays counts once. Both tables are counted first, and patients are
+    dealt to one task per ``rows_per_task`` records.
     """
-    month, one = F.col("month"), F.lit(1)
+    month, tasks = F.col("month"), task_count(stays, claims, rows_per_task=rows_per_task)
     first, last = (month_start(date_literal(day)) for day in (window.start, window.end))
 
     def months_between(start: Column, end: Column) -> Column:
@@ -33,13 +39,18 @@ def monthly_panel(stays: DataFrame, claims: DataFrame, window: DateWindow) -> Da
         return F.explode(F.when(start <= end, F.sequence(start, end, F.expr("INTERVAL 1 MONTH"))))
 
     billed = distinct_records(claims.where(dated_record(CLAIMS)), CLAIMS, "serv_dt", "expd_amt")
-    services = billed.withColumns(
-        {"month": month_start("serv_dt"), "claim_count": one, "expd_total": F.col("expd_amt")}
+    lane = F.pmod(F.hash(CLAIMS.record_id), F.lit(_LANES))
+    services = (
+        billed.withColumns({"month": month_start("serv_dt"), "lane": lane})
+        .repartition(tasks, PATIENT, month, "lane")
+        .groupBy(PATIENT, month, "lane")
+        .agg(F.count("*").alias("claim_count"), F.sum("expd_amt").alias("expd_total"))
     )
     spans = (
         distinct_records(stays.where(completed_stay()), STAYS, "admission_date", "separation_date")
         .groupBy(PATIENT, "admission_date")
         .agg(F.count("*").alias("admissions"), F.max("separation_date").alias("end"))
+        .repartition(tasks, PATIENT)
     )
     in_month = F.datediff(F.least("end", F.add_months(month, 1)), F.greatest("run_start", month))
     nights = (
@@ -53,6 +64,7 @@ def monthly_panel(stays: DataFrame, claims: DataFrame, window: DateWindow) -> Da
     active = (
         services.unionByName(admissions, allowMissingColumns=True)
         .unionByName(nights, allowMissingColumns=True)
+        .repartition(tasks, PATIENT)
         .groupBy(PATIENT, month)
         .agg(*(F.sum(name).alias(name) for name in _FIGURES))
     )
