@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, executed_steps, settings
@@ -10,6 +12,7 @@ from wardsift.functions.dates import DateWindow
 from wardsift.journeys.jobs import patient_month_panel
 from wardsift.journeys.panel import monthly_panel
 from wardsift.plans.definitions import ALL_YEARS
+from wardsift.reports.jobs import claim_spend_rollup
 from wardsift.sources.tables import read_records
 
 
@@ -27,3 +30,17 @@ def test_the_panel_takes_more_tasks_for_more_records(spark, tmp_path):
     windows = [step for step in executed_steps(panel) if step.nodeName() == "Window"]
     assert {step.outputPartitioning().numPartitions() for step in windows} == {tasks}
     assert max(admissions for _, admissions in shares) < 100
+
+
+def test_subtotals_are_exact_without_a_copy_of_each_claim_per_level(spark, tmp_path):
+    services = product(range(1, 101), ["2020-12-31", "2021-01-01"], [None, "00"], [None, "", "1"])
+    claims = [
+        claim(no, served, patient, clm_spec=specialty, fitm=item, paid_serv=1, expd_amt="1.25")
+        for no, (patient, served, specialty, item) in enumerate(services)
+        if no % 17 > 6
+    ]
+    data_dir = write_tables(tmp_path, claims=claims + claims[:20])
+    totals = claim_spend_rollup(spark, data_dir)
+    assert_matches_sql(totals, claim_spend_rollup, data_dir)
+    metrics = [step.metrics().get("numOutputRows") for step in executed_steps(totals)]
+    assert max(rows.get().value() for rows in metrics if rows.isDefined()) == len(claims) + 20

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import accumulate
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,18 +20,28 @@ from wardsift.sources.scratch import materialize
 def spend_rollup(claims: DataFrame) -> DataFrame:
     """Claims, patients, services and spending by year, specialty and fee item, with subtotals.
 
-    ``detail_level`` is the number of these columns that a row is grouped by.
+    ``detail_level`` is the number of these columns that a row is grouped by. Subtotals are added
+    up from the finest groups, so no claim is copied once per level.
     """
     levels = ["service_year", "clm_spec", "fitm"]
-    measures = [
-        F.count("*").alias("claim_count"),
-        F.count_distinct(PATIENT).alias("patient_count"),
+    once = _yearly_claims(claims, "clm_spec", "fitm", "paid_serv", "expd_amt")
+    spending = once.groupBy(*levels).agg(
+        F.count("*").alias("claims"),
+        F.sum("paid_serv").alias("paid_serv"),
+        F.sum("expd_amt").alias("expd_amt"),
+    )
+    dated = claims.where(dated_record(CLAIMS)).withColumn("service_year", F.year("serv_dt"))
+    finest = spending.unionByName(_new_patients(dated, levels), allowMissingColumns=True)
+
+    detail = len(levels) - F.bit_count(F.grouping_id())
+    patients = F.array(*(F.sum(F.col("new_patients")[depth]) for depth in range(len(levels) + 1)))
+    totals = finest.rollup(*levels).agg(
+        F.zeroifnull(F.sum("claims")).alias("claim_count"),
+        F.zeroifnull(patients[detail]).alias("patient_count"),
         F.zeroifnull(F.sum("paid_serv")).alias("paid_services"),
         money_total().alias("expd_total"),
-    ]
-    detail = (len(levels) - F.bit_count(F.grouping_id())).alias("detail_level")
-    once = _yearly_claims(claims, "clm_spec", "fitm", "paid_serv", "expd_amt")
-    totals = once.rollup(*levels).agg(*measures, detail)
+        detail.alias("detail_level"),
+    )
     return totals.select("detail_level", *totals.columns[:-1])
 
 
@@ -77,6 +91,20 @@ def visit_continuity(claims: DataFrame, min_visits: int = 3) -> DataFrame:
     return patients.where(F.col("visit_count") >= min_visits)
 
 
+def _new_patients(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Patient counts for the groups of all ``levels`` that add up to exact subtotals.
+
+    Element ``n`` of ``new_patients`` is for subtotals by the first ``n`` levels: it counts a
+    patient only in the first of their groups within the subtotal. The window runs on a patient's
+    distinct groups, however many records they have.
+    """
+    keys, in_order = [PATIENT, *levels], Window.partitionBy(PATIENT).orderBy(*levels)
+    changed = [~F.lag(key).over(in_order).eqNullSafe(F.col(key)) for key in keys]
+    marked = rows.select(keys).distinct().withColumn("is_new", F.array(*accumulate(changed, or_)))
+    counts = [F.count_if(F.col("is_new")[depth]) for depth in range(len(keys))]
+    return marked.groupBy(*levels).agg(F.array(*counts).alias("new_patients"))
+
+
 def _yearly_claims(claims: DataFrame, *columns: str) -> DataFrame:
     year = F.year("serv_dt").alias("service_year")
     return distinct_records(claims.where(dated_record(CLAIMS)), CLAIMS, year, *columns)
